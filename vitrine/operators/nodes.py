@@ -148,7 +148,8 @@ def parse_nodes(
             "overrides",
             F.lit(None).cast("array<struct<field:string,rank:int,selector:string>>"),
         )
-    pages = spread_partitions(pages)
+    if not pages.isStreaming:
+        pages = spread_partitions(pages)
     keep = [f for f in pages.schema.fields if f.name not in ("html", "overrides")]
     out_schema = T.StructType(keep + [T.StructField("nodes", T.ArrayType(NODE_TYPE))])
     keep_names = [f.name for f in keep]

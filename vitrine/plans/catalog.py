@@ -427,3 +427,4 @@ def violations(categories, products, specs, images) -> DataFrame:
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return violations(t.catalog_categories, t.catalog_products, t.catalog_specs, t.catalog_images)
+REFERENCE_SQL: dict[str, str] = {}

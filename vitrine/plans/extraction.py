@@ -35,10 +35,10 @@ def good_pages(t: Tables) -> DataFrame:
     return t.crawl_pages.filter((F.col("status_code") == 200) & F.col("html").isNotNull())
 
 
-def parsed_pages(t: Tables, fields, outer=(), first_only=FIRST_ONLY, pages=None, with_code=False):
+def parsed_pages(t: Tables, fields, outer=(), first_only=FIRST_ONLY, pages=None, with_code=False, keep=()):
     """Parse each distinct good page once for ``fields``; adds ``nodes`` and ``base``."""
     src = good_pages(t) if pages is None else pages
-    cols = ["page_id", "url", "host", "fetched_at", "html"]
+    cols = ["page_id", "url", "host", "fetched_at", "html", *keep]
     if with_code:
         src = src.withColumn("raw_code", F.regexp_extract("html", X.CODE_PATTERN, 1))
         cols.append("raw_code")
@@ -46,6 +46,11 @@ def parsed_pages(t: Tables, fields, outer=(), first_only=FIRST_ONLY, pages=None,
     return LK.with_base(parsed.dropDuplicates(["page_id"]), t.crawl_sites)
 
 
+def parse_nodes_stream(t: Tables, pages: DataFrame, fields) -> DataFrame:
+    """Parse a stream of good pages for ``fields`` (all matches), keeping ``ingested_at``."""
+    return parsed_pages(t, fields, first_only=(), pages=pages, keep=("ingested_at",))
+
+
 def parsed_product_candidates(t: Tables) -> DataFrame:
     """Good pages parsed for product links and product fields, checkpointed."""
     parsed = parsed_pages(t, PRODUCT_PARSE, outer=("full_desc",), with_code=True)
@@ -319,3 +324,58 @@ def page_metadata(spark: SparkSession, root: str) -> DataFrame:
         "page_id", X.meta_title().alias("meta_title"), X.meta_desc().alias("meta_desc"),
         X.canonical_url(F.col("url")).alias("canonical_url"),
     )
+
+
+# ---------------------------------------------------------------- sources
+
+QUARANTINE_REASONS = ("status", "empty_body", "not_html")
+
+
+def classify_pages(pages: DataFrame) -> DataFrame:
+    """Distinct stored rows with ``reason`` (NULL for a valid HTML response) and ``html_chars``."""
+    ct = F.lower(F.col("content_type"))
+    reason = (
+        F.when(F.col("status_code") != 200, "status")
+        .when(F.col("html").isNull() | (F.col("html") == ""), "empty_body")
+        .when(F.col("content_type").isNotNull() & ~ct.startswith("text/html"), "not_html")
+    )
+    small = pages.select(
+        "page_id", "session_id", "url", "host", "fetched_at", "ingested_at", "status_code", "content_type",
+        F.length("html").cast("int").alias("html_chars"), reason.alias("reason"),
+    )
+    return small.dropDuplicates(["page_id"])
+
+
+def read_pages(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Valid HTML responses once each; the rest are written to a quarantine folder with a reason."""
+    import os
+    import uuid
+
+    from vitrine.plans.sizing import checkpoint_dir
+
+    t = Tables(spark, root)
+    rows = classify_pages(t.crawl_pages).checkpoint(eager=True)
+    path = quarantine or os.path.join(checkpoint_dir(spark), f"quarantine-{uuid.uuid4().hex}")
+    rows.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(path)
+    return rows.filter(F.col("reason").isNull()).select("page_id", "url", "host", "fetched_at", "html_chars")
+
+
+def read_html_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored pages from a folder tree of UTF-8 ``.html`` files.
+
+    ``url`` is the file's path below ``folder`` and ``page_id`` a stable hash
+    of it; ``fetched_at`` is the file's modification time.
+    """
+    df = (
+        spark.read.option("wholetext", True).option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.html").text(folder)
+        .select(F.col("value").alias("html"), F.col("_metadata.file_path").alias("path"),
+                F.col("_metadata.file_modification_time").alias("mtime"))
+    )
+    tail = folder.rstrip("/").split("/")[-1] + "/"
+    url = F.substring_index("path", tail, -1)
+    return df.select(
+        F.xxhash64("path").alias("page_id"), url.alias("url"), F.lit("local").alias("host"),
+        F.col("mtime").cast("timestamp_ntz").alias("fetched_at"), F.lit(200).alias("status_code"),
+        F.lit("text/html").alias("content_type"), "html",
+    )

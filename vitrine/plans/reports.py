@@ -370,3 +370,4 @@ def host_crawl_health(spark: SparkSession, root: str) -> DataFrame:
         F.avg("response_time").alias("mean_response"),
         F.max("response_time").alias("max_response"),
     )
+REFERENCE_SQL: dict[str, str] = {}

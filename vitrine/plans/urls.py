@@ -97,3 +97,4 @@ def scope_urls(spark: SparkSession, root: str) -> DataFrame:
         "host", "kind", "url",
         in_scope(F.col("url"), F.col("include_patterns"), F.col("exclude_patterns")).alias("in_scope"),
     )
+REFERENCE_SQL: dict[str, str] = {}
