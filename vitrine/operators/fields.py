@@ -194,13 +194,17 @@ def _ld_code(text: Column) -> Column:
 CODE_PATTERN = r"(?iU)(?:productId|product_id|sku|itemId)[\"']?\s*[:=]\s*[\"']?([\p{L}\p{N}_]+)"
 
 
-def product_code(html: Column) -> Column:
-    """JSON-LD code, else the raw-HTML pattern, else a meta tag, else ""."""
+def raw_code(html: Column) -> Column:
+    """First match of the product-code pattern in the raw HTML ("" when none)."""
+    return F.regexp_extract(html, CODE_PATTERN, 1)
+
+
+def product_code(raw: Column) -> Column:
+    """JSON-LD code, else the raw-HTML pattern match ``raw``, else a meta tag, else ""."""
     ld = F.try_element_at(
         F.filter(F.transform(all_matches("ld_json"), lambda n: _ld_code(n["text"])), lambda c: c.isNotNull()),
         F.lit(1),
     )
-    raw = F.regexp_extract(html, CODE_PATTERN, 1)
     meta = F.try_element_at(
         F.filter(
             F.transform(first_matches("meta_code"), lambda n: n["attrs"]["content"]),

@@ -40,7 +40,7 @@ def parsed_pages(t: Tables, fields, outer=(), first_only=FIRST_ONLY, pages=None,
     src = good_pages(t) if pages is None else pages
     cols = ["page_id", "url", "host", "fetched_at", "html", *keep]
     if with_code:
-        src = src.withColumn("raw_code", F.regexp_extract("html", X.CODE_PATTERN, 1))
+        src = src.withColumn("raw_code", X.raw_code(F.col("html")))
         cols.append("raw_code")
     parsed = parse_nodes(src.select(*cols), t.selector_profiles, fields, outer, first_only)
     return LK.with_base(parsed.dropDuplicates(["page_id"]), t.crawl_sites)
