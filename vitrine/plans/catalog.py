@@ -427,4 +427,34 @@ def violations(categories, products, specs, images) -> DataFrame:
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return violations(t.catalog_categories, t.catalog_products, t.catalog_specs, t.catalog_images)
-REFERENCE_SQL: dict[str, str] = {}
+
+CATALOG_COUNTS_SQL = """
+SELECT 'products' AS entity, count(*) AS n FROM catalog_products
+UNION ALL
+SELECT 'categories' AS entity, count(*) AS n FROM catalog_categories
+"""
+
+ACTIVE_CATEGORIES_SQL = """
+SELECT category_id, name, url, level, parent_id FROM catalog_categories WHERE is_active
+"""
+
+RECENT_PRODUCTS_SQL = """
+SELECT row_number() OVER (ORDER BY crawled_at DESC, url, product_id) AS rank, product_id, url, name, crawled_at
+FROM catalog_products ORDER BY crawled_at DESC, url, product_id LIMIT 5
+"""
+
+LATEST_PAGE_PER_URL_SQL = """
+WITH good AS (
+  SELECT url, page_id, fetched_at,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM crawl_pages WHERE status_code = 200 AND html IS NOT NULL),
+cnt AS (SELECT url, count(DISTINCT page_id) AS fetches FROM crawl_pages GROUP BY url)
+SELECT g.url, g.page_id, g.fetched_at, c.fetches FROM good g JOIN cnt c USING (url) WHERE g.rn = 1
+"""
+
+REFERENCE_SQL = {
+    "catalog_counts": CATALOG_COUNTS_SQL,
+    "active_categories": ACTIVE_CATEGORIES_SQL,
+    "recent_products": RECENT_PRODUCTS_SQL,
+    "latest_page_per_url": LATEST_PAGE_PER_URL_SQL,
+}

@@ -58,6 +58,20 @@ def listing_urls(categories: DataFrame, sites: DataFrame) -> DataFrame:
     return pages.select("category_id", "category_url", "host", F.col("page").cast("int").alias("page"), url.alias("url"))
 
 
+LISTING_PAGE_URLS_SQL = r"""
+WITH c AS (
+  SELECT category_id, url, lower(regexp_extract(url, '^[^/?#]*//(?:[^@/?#]*@)?([^:/?#]*)', 1)) AS host
+  FROM catalog_categories WHERE is_active),
+b AS (SELECT c.*, coalesce(s.max_pages_per_category, 50) AS bound FROM c LEFT JOIN crawl_sites s ON s.host = c.host),
+p AS (SELECT category_id, url, unnest(range(1, bound + 1)) AS page FROM b)
+SELECT category_id, CAST(page AS INTEGER) AS page,
+       CASE WHEN page = 1 THEN url WHEN contains(url, '?') THEN url || '&page=' || page ELSE url || '?page=' || page END AS url
+FROM p
+"""
+
+REFERENCE_SQL = {"listing_page_urls": LISTING_PAGE_URLS_SQL}
+
+
 def listing_page_urls(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return listing_urls(t.catalog_categories, t.crawl_sites).select("category_id", "page", "url")

@@ -370,4 +370,45 @@ def host_crawl_health(spark: SparkSession, root: str) -> DataFrame:
         F.avg("response_time").alias("mean_response"),
         F.max("response_time").alias("max_response"),
     )
-REFERENCE_SQL: dict[str, str] = {}
+
+FLATTEN_CHILDREN_SQL = """
+SELECT p.product_id,
+  coalesce((SELECT string_agg(s.spec_key || ': ' || coalesce(s.spec_value, 'None'), '; '
+                              ORDER BY s.position, s.spec_key NULLS FIRST, s.spec_value NULLS FIRST)
+            FROM catalog_specs s WHERE s.product_id = p.product_id), '') AS specifications,
+  coalesce((SELECT string_agg(i.image_url, '; ' ORDER BY i.position, i.image_url)
+            FROM catalog_images i WHERE i.product_id = p.product_id), '') AS image_urls
+FROM catalog_products p
+"""
+
+EXPORT_SELECTION_SQL = """
+SELECT row_number() OVER (ORDER BY crawled_at DESC, url, product_id) AS rank, product_id, url, crawled_at
+FROM catalog_products
+"""
+
+RUN_SUMMARY_SQL = r"""
+WITH r AS (SELECT DISTINCT session_id, url, status_code, response_time, error_message, crawled_at FROM fetch_log)
+SELECT session_id, count(*) AS attempts, count(DISTINCT url) AS urls,
+       count(*) FILTER (WHERE status_code BETWEEN 200 AND 399) AS ok,
+       count(*) FILTER (WHERE status_code IS NULL OR status_code >= 400 OR error_message IS NOT NULL) AS errors,
+       count(*) FILTER (WHERE regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)', 1) = '/robots.txt') AS robots,
+       min(crawled_at) AS first_at, max(crawled_at) AS last_at
+FROM r GROUP BY session_id
+"""
+
+HOST_CRAWL_HEALTH_SQL = r"""
+WITH r AS (SELECT DISTINCT session_id, url, status_code, response_time, error_message, crawled_at FROM fetch_log)
+SELECT lower(regexp_extract(url, '^[^/?#]*//(?:[^@/?#]*@)?([^:/?#]*)', 1)) AS host, CAST(crawled_at AS DATE) AS day,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE status_code IS NULL OR status_code >= 400) AS failures,
+       count(*) FILTER (WHERE lower(error_message) LIKE '%timeout%') AS timeouts,
+       avg(response_time) AS mean_response, max(response_time) AS max_response
+FROM r GROUP BY 1, 2
+"""
+
+REFERENCE_SQL = {
+    "flatten_children": FLATTEN_CHILDREN_SQL,
+    "export_selection": EXPORT_SELECTION_SQL,
+    "run_summary": RUN_SUMMARY_SQL,
+    "host_crawl_health": HOST_CRAWL_HEALTH_SQL,
+}

@@ -97,4 +97,11 @@ def scope_urls(spark: SparkSession, root: str) -> DataFrame:
         "host", "kind", "url",
         in_scope(F.col("url"), F.col("include_patterns"), F.col("exclude_patterns")).alias("in_scope"),
     )
-REFERENCE_SQL: dict[str, str] = {}
+
+URL_SLUGS_SQL = r"""
+SELECT url,
+       coalesce(list_filter(string_split(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)', 1), '/'), lambda x: x <> '')[-1], '') AS slug
+FROM (SELECT DISTINCT url FROM crawl_pages WHERE url IS NOT NULL)
+"""
+
+REFERENCE_SQL = {"url_slugs": URL_SLUGS_SQL}

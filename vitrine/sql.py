@@ -1,7 +1,10 @@
-"""Reference SQL for the jobs whose results plain SQL can state (DuckDB dialect)."""
+"""Reference SQL (DuckDB dialect) for the jobs whose results plain SQL can state.
 
-from vitrine.plans import catalog, reports, urls
+Each statement reads the input tables registered as views under their names.
+"""
+
+from vitrine.plans import catalog, replay, reports, urls
 
 
 def queries() -> dict[str, str]:
-    return {**urls.REFERENCE_SQL, **catalog.REFERENCE_SQL, **reports.REFERENCE_SQL}
+    return {**urls.REFERENCE_SQL, **catalog.REFERENCE_SQL, **reports.REFERENCE_SQL, **replay.REFERENCE_SQL}
