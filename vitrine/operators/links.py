@@ -22,10 +22,10 @@ CRUMB_SKIP = ("", "Home", "Trang chủ", ">")
 FEATURED_DEFAULT_NAME = "Featured Product"
 
 
-def with_base(pages: DataFrame, sites: DataFrame, max_sites: int = 100_000) -> DataFrame:
+def with_base(pages: DataFrame, sites: DataFrame) -> DataFrame:
     """Add ``base``: the site's ``base_url`` for the page's host, else the page URL's origin."""
     s = broadcast_if_small(
-        sites.select("host", F.col("base_url").alias("_site_base")).dropDuplicates(["host"]), max_sites
+        sites.select("host", F.col("base_url").alias("_site_base")).dropDuplicates(["host"])
     )
     return (
         pages.join(s, "host", "left")

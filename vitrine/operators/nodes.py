@@ -141,7 +141,7 @@ def parse_nodes(
     first_only_fields = frozenset(first_only_fields)
     if profiles is not None:
         P.validate_overrides(profiles)
-        ov = broadcast_if_small(P.host_overrides(profiles), max_rows=50_000)
+        ov = broadcast_if_small(P.host_overrides(profiles))
         pages = pages.join(ov, "host", "left")
     else:
         pages = pages.withColumn(

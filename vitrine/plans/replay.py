@@ -33,7 +33,6 @@ from vitrine.sources.catalog import CatalogStore, scratch_store
 from vitrine.sources.tables import Tables
 
 DEFAULT_PAGE_BOUND = 50
-MAX_BROADCAST_IDS = 2_000_000
 
 
 def site_of(url_col) -> F.Column:
@@ -42,7 +41,7 @@ def site_of(url_col) -> F.Column:
 
 def listing_urls(categories: DataFrame, sites: DataFrame) -> DataFrame:
     """``category_id, category_url, host, page, url`` for pages 1..bound of active categories."""
-    s = broadcast_if_small(sites.select(F.col("host").alias("site_host"), "max_pages_per_category"), 1_000_000)
+    s = broadcast_if_small(sites.select(F.col("host").alias("site_host"), "max_pages_per_category"))
     cats = categories.filter(F.col("is_active")).select("category_id", F.col("url").alias("category_url"))
     cats = cats.withColumn("host", site_of(F.col("category_url")))
     cats = cats.join(s, cats["host"] == s["site_host"], "left")
@@ -79,7 +78,7 @@ def listing_page_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def pages_by_id(t: Tables, ids: DataFrame) -> DataFrame:
     """Good stored pages with the given ``page_id``s (ids broadcast when their count allows)."""
-    ids = broadcast_if_small(ids.select("page_id").distinct(), MAX_BROADCAST_IDS)
+    ids = broadcast_if_small(ids.select("page_id").distinct())
     return E.good_pages(t).join(ids, "page_id", "left_semi")
 
 
@@ -87,7 +86,7 @@ def blocked_urls(t: Tables, urls: DataFrame) -> DataFrame:
     """URLs of ``host, url`` rows that robots rules forbid on sites that check robots."""
     sites = t.crawl_sites.filter("robots_check").select("host").distinct()
     checked = RB.check_urls(urls.select("host", "url").distinct().join(
-        broadcast_if_small(sites, 1_000_000), "host", "left_semi"), RB.parse_rules(t.robots_files))
+        broadcast_if_small(sites), "host", "left_semi"), RB.parse_rules(t.robots_files))
     return checked.filter(~F.col("allowed")).select("url")
 
 
@@ -156,7 +155,7 @@ def budget(walked: DataFrame, seen_obs: DataFrame, seen: DataFrame, sites: DataF
     """Taken listing pages per site: a page is taken when the saved count before it is under budget."""
     saved = seen.join(seen_obs.filter("has_name").select("url"), "url", "left_semi").groupBy(
         "category_id", "page").agg(F.count(F.lit(1)).alias("saved"))
-    s = broadcast_if_small(sites.select(F.col("host"), "max_products"), 1_000_000)
+    s = broadcast_if_small(sites.select(F.col("host"), "max_products"))
     pages = walked.select("category_id", "host", "page").join(saved, ["category_id", "page"], "left").join(s, "host", "left")
     pages = pages.withColumn("saved", F.coalesce("saved", F.lit(0)).cast("bigint"))
     w = Window.partitionBy("host").orderBy("category_id", "page").rowsBetween(Window.unboundedPreceding, -1)
@@ -313,7 +312,7 @@ def crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
     cands = cands.groupBy("url").agg(F.min("k").alias("k")).withColumn("host", site_of(F.col("url")))
     good = C.latest_good_pages(t).select("url")
     due = cands.join(good, "url", "left_anti")
-    sites = broadcast_if_small(t.crawl_sites.select("host", "include_patterns", "exclude_patterns"), 1_000_000)
+    sites = broadcast_if_small(t.crawl_sites.select("host", "include_patterns", "exclude_patterns"))
     due = due.join(sites, "host").filter(in_scope(F.col("url"), F.col("include_patterns"), F.col("exclude_patterns")))
     checked = RB.check_urls(due.select("host", "url", "k"), RB.parse_rules(t.robots_files))
     return checked.filter("allowed").select(

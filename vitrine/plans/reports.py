@@ -56,7 +56,7 @@ def denormalize(products, categories, specs, images) -> DataFrame:
         F.col("category_id").alias("_cid"),
         F.struct(F.col("category_id").alias("id"), "name", "url").alias("category"),
     ).dropDuplicates(["_cid"])
-    cats = broadcast_if_small(cats, 1_000_000)
+    cats = broadcast_if_small(cats)
     out = (
         products.join(cats, products["category_id"] == cats["_cid"], "left").drop("_cid")
         .join(spec_lists(specs), "product_id", "left")
@@ -187,7 +187,7 @@ def products_csv_rows(t: Tables, pattern=None, limit=None) -> DataFrame:
     flat = flatten(sel, t.catalog_specs, t.catalog_images)
     cats = broadcast_if_small(
         t.catalog_categories.select(F.col("category_id").alias("_cid"), F.col("name").alias("category_name"))
-        .dropDuplicates(["_cid"]), 1_000_000)
+        .dropDuplicates(["_cid"]))
     df = sel.join(flat, "product_id", "left").join(cats, sel["category_id"] == cats["_cid"], "left")
     return df.select(
         "rank",

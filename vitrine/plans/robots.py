@@ -83,9 +83,9 @@ def rule_lists(rules: DataFrame) -> DataFrame:
     )
 
 
-def check_urls(urls: DataFrame, rules: DataFrame, max_hosts: int = 1_000_000) -> DataFrame:
+def check_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``allowed`` and ``rule_path`` (the deciding rule, NULL if none) to ``host, url`` rows."""
-    lists = broadcast_if_small(rule_lists(rules), max_hosts)
+    lists = broadcast_if_small(rule_lists(rules))
     target = percent_decode(U.path_and_query(F.col("url")))
     joined = urls.join(lists, "host", "left").withColumn("_t", target)
     hit = F.try_element_at(F.filter("rules", lambda r: F.col("_t").startswith(r["dpath"])), F.lit(1))
@@ -104,7 +104,7 @@ def robots_allowed(spark: SparkSession, root: str) -> DataFrame:
 def robots_violations(spark: SparkSession, root: str) -> DataFrame:
     """Stored pages fetched although robots rules disallow them, for sites that check robots."""
     t = Tables(spark, root)
-    sites = broadcast_if_small(t.crawl_sites.filter("robots_check").select("host").distinct(), 1_000_000)
+    sites = broadcast_if_small(t.crawl_sites.filter("robots_check").select("host").distinct())
     pages = t.crawl_pages.select("page_id", "host", "url", "fetched_at").dropDuplicates(["page_id"])
     pages = pages.join(sites, "host", "left_semi")
     checked = check_urls(pages, parse_rules(t.robots_files))

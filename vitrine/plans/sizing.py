@@ -12,14 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
-    The count runs on the small side only (a profile, a site list, a rule
-    table); larger inputs are returned unchanged and joined by shuffle.
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (an upper bound from file sizes; no job runs)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its estimated size is at most ``max_bytes``.
+
+    The estimate comes from the optimized plan's statistics (file sizes
+    scaled by the projected columns), so the check costs no job.  Larger
+    inputs are returned unchanged and joined by shuffle, with adaptive
+    skew handling.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def spread_partitions(df: DataFrame) -> DataFrame:

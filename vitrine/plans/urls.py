@@ -56,7 +56,7 @@ def same_site_links(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     links = resolve_links(spark, root)
     page_host = t.crawl_pages.select("page_id", "host").dropDuplicates(["page_id"])
-    sites = broadcast_if_small(t.crawl_sites.select("host", "base_url"), 100_000)
+    sites = broadcast_if_small(t.crawl_sites.select("host", "base_url"))
     return (
         links.join(page_host, "page_id")
         .join(sites, "host")
@@ -89,7 +89,7 @@ def scope_urls(spark: SparkSession, root: str) -> DataFrame:
     ).dropDuplicates(["host", "url"])
     stored = (
         t.crawl_pages.select("host", "url").filter(F.col("url").isNotNull()).distinct()
-        .join(broadcast_if_small(sites, 100_000), "host")
+        .join(broadcast_if_small(sites), "host")
         .select("host", F.lit("stored").alias("kind"), "url", "include_patterns", "exclude_patterns")
     )
     both = seeds.unionByName(stored)

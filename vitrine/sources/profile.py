@@ -133,6 +133,9 @@ def host_overrides(profiles: DataFrame) -> DataFrame:
     )
 
 
+_VALIDATED: set = set()
+
+
 def validate_overrides(profiles: DataFrame, max_rows: int = 100_000) -> None:
     """Compile every distinct override selector on the driver, failing fast.
 
@@ -140,8 +143,13 @@ def validate_overrides(profiles: DataFrame, max_rows: int = 100_000) -> None:
     bounded by ``max_rows`` so that a runaway profile table cannot flood the
     driver.
     """
+    key = tuple(sorted(profiles.inputFiles()))
+    if key and key in _VALIDATED:
+        return
     texts = profiles.select(F.trim("selector").alias("s")).distinct().limit(max_rows + 1).collect()
     if len(texts) > max_rows:
         raise ValueError("selector profile has too many distinct selectors")
     for row in texts:
         compile_selector(row["s"])
+    if key:
+        _VALIDATED.add(key)
