@@ -114,3 +114,20 @@ def test_listing_walk_stops_after_empty_page(spark, table_dir):
     assert walked[2].links == 0 and walked[2].has_next is False
     seen = R.unseen_links(spark, root).collect()
     assert [(r.url, r.page, r.position) for r in seen] == [("https://shop.example/tivi/p1", 1, 1)]
+
+
+def test_budget_takes_a_page_whole_when_under_budget(spark):
+    walked = spark.createDataFrame(
+        [(c, "h", p) for c, p in [(1, 1), (1, 2), (2, 1), (2, 2)]], "category_id bigint, host string, page int")
+    seen = spark.createDataFrame(
+        [(f"u{c}{p}{i}", c, p) for c, p in [(1, 1), (1, 2), (2, 1), (2, 2)] for i in range(20)],
+        "url string, category_id bigint, page int")
+    obs = seen.select("url", F.lit(True).alias("has_name"))
+    sites = spark.createDataFrame([("h", 5)], "host string, max_products int")
+    got = sorted((r.category_id, r.page, r.saved, r.saved_before) for r in R.budget(walked, obs, seen, sites).collect())
+    assert got == [(1, 1, 20, 0)]
+    unlimited = spark.createDataFrame([("h", None)], "host string, max_products int")
+    got = sorted((r.category_id, r.page, r.saved_before) for r in R.budget(walked, obs, seen, unlimited).collect())
+    assert got == [(1, 1, 0), (1, 2, 20), (2, 1, 40), (2, 2, 60)]
+    zero = spark.createDataFrame([("h", 0)], "host string, max_products int")
+    assert R.budget(walked, obs, seen, zero).count() == 0

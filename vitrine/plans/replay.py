@@ -152,14 +152,29 @@ def product_observations_for(t: Tables, seen: DataFrame, respect_robots: bool) -
 
 
 def budget(walked: DataFrame, seen_obs: DataFrame, seen: DataFrame, sites: DataFrame) -> DataFrame:
-    """Taken listing pages per site: a page is taken when the saved count before it is under budget."""
+    """Taken listing pages per site: a page is taken when the saved count before it is under budget.
+
+    The running count is computed in two levels so that no task sorts all of
+    a large site's pages: a running sum over each site's per-category totals
+    gives every category its offset, and a running sum over the pages of one
+    category (at most the page bound) adds the rest.
+    """
     saved = seen.join(seen_obs.filter("has_name").select("url"), "url", "left_semi").groupBy(
         "category_id", "page").agg(F.count(F.lit(1)).alias("saved"))
-    s = broadcast_if_small(sites.select(F.col("host"), "max_products"))
-    pages = walked.select("category_id", "host", "page").join(saved, ["category_id", "page"], "left").join(s, "host", "left")
+    pages = walked.select("category_id", "host", "page").join(saved, ["category_id", "page"], "left")
     pages = pages.withColumn("saved", F.coalesce("saved", F.lit(0)).cast("bigint"))
-    w = Window.partitionBy("host").orderBy("category_id", "page").rowsBetween(Window.unboundedPreceding, -1)
-    pages = pages.withColumn("saved_before", F.coalesce(F.sum("saved").over(w), F.lit(0)).cast("bigint"))
+    per_cat = pages.groupBy("host", "category_id").agg(F.sum("saved").alias("cat_saved"))
+    before = Window.partitionBy("host").orderBy("category_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_cat.select(
+        "category_id", F.coalesce(F.sum("cat_saved").over(before), F.lit(0)).alias("cat_offset")
+    )
+    in_cat = Window.partitionBy("category_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    pages = pages.join(offsets, "category_id").withColumn(
+        "saved_before",
+        (F.col("cat_offset") + F.coalesce(F.sum("saved").over(in_cat), F.lit(0))).cast("bigint"),
+    )
+    s = broadcast_if_small(sites.select(F.col("host"), "max_products"))
+    pages = pages.join(s, "host", "left")
     taken = F.col("max_products").isNull() | (F.col("saved_before") < F.col("max_products"))
     return pages.filter(taken).select("host", "category_id", "page", "saved", "saved_before")
 
