@@ -131,3 +131,14 @@ def test_budget_takes_a_page_whole_when_under_budget(spark):
     assert got == [(1, 1, 0), (1, 2, 20), (2, 1, 40), (2, 2, 60)]
     zero = spark.createDataFrame([("h", 0)], "host string, max_products int")
     assert R.budget(walked, obs, seen, zero).count() == 0
+
+
+def test_previous_row_across_split_key(spark):
+    from vitrine.operators.sequence import with_previous
+
+    rows = [("hot", i, float(i)) for i in range(200)] + [("a", 0, 1.0), ("a", 1, 2.0), ("b", 5, 9.0)]
+    df = spark.createDataFrame(rows, "k string, t int, v double")
+    got = {(r.k, r.t): (None if r._prev is None else r._prev.v) for r in with_previous(df, "k", ["t"], ["v"], 7).collect()}
+    assert got[("hot", 0)] is None and got[("a", 0)] is None and got[("b", 5)] is None
+    assert all(got[("hot", i)] == float(i - 1) for i in range(1, 200))
+    assert got[("a", 1)] == 1.0

@@ -1,18 +1,20 @@
 """History jobs: change detection, price history, crawl log, rejects and selector usage.
 
-A product's observations are ordered with a window partitioned by url, so
-each url's sequence is sorted on its own; the prior catalog row is put in
-front of that sequence as its first element.
+A product's observations form a sequence per url ordered by (crawled_at,
+page_id), with the prior catalog row in front.  The previous row is found
+with :func:`vitrine.operators.sequence.with_previous`, which splits a url
+with very many observations over several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import urls as U
 from vitrine.operators import fields as X
 from vitrine.operators.products import product_link_keys
+from vitrine.operators.sequence import with_previous
 from vitrine.plans import catalog as C
 from vitrine.plans import extraction as E
 from vitrine.sources import profile as P
@@ -33,14 +35,13 @@ def with_prior(obs: DataFrame, catalog_products: DataFrame, cols) -> DataFrame:
     return p.join(o.select("url").distinct(), "url", "left_semi").unionByName(o)
 
 
-def sequence_window():
-    return Window.partitionBy("url").orderBy("src", "crawled_at", "page_id")
+SEQUENCE = ("src", "crawled_at", "page_id")
 
 
 def changes(obs: DataFrame, catalog_products: DataFrame) -> DataFrame:
     rows = with_prior(obs, catalog_products, ["hash_content"])
-    prev = F.lag("hash_content").over(sequence_window())
-    labelled = rows.withColumn("previous_hash", prev).filter(~F.col("is_prior"))
+    rows = with_previous(rows, "url", SEQUENCE, ["hash_content"])
+    labelled = rows.withColumn("previous_hash", F.col("_prev.hash_content")).filter(~F.col("is_prior"))
     change = (
         F.when(F.col("previous_hash").isNull(), "new")
         .when(F.col("previous_hash") != F.col("hash_content"), "changed")
@@ -57,10 +58,8 @@ def detect_changes(spark: SparkSession, root: str) -> DataFrame:
 def price_rows(obs: DataFrame, catalog_products: DataFrame) -> DataFrame:
     """Observations whose prices differ from the preceding row (prior row first), with old prices."""
     rows = with_prior(obs, catalog_products, list(PRICE_COLS))
-    w = sequence_window()
-    prev = F.lag(F.struct(*PRICE_COLS)).over(w)
-    has_prev = F.lag("src").over(w).isNotNull()
-    rows = rows.withColumn("_prev", prev).withColumn("_has_prev", has_prev)
+    rows = with_previous(rows, "url", SEQUENCE, [*PRICE_COLS, "src"])
+    rows = rows.withColumn("_has_prev", F.col("_prev").isNotNull())
     same = F.lit(True)
     for c in PRICE_COLS:
         same = same & F.col(c).eqNullSafe(F.col("_prev")[c])
