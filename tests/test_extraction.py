@@ -40,6 +40,13 @@ P4 = (
     '<tr><td>Empty</td><td></td></tr></table></div></body></html>'
 )
 OTHER = "<html><body><h1>About our shop</h1></body></html>"
+HOME = (
+    '<html><body><div class="list-cates"><a href="/tivi"><img alt="x"></a><a href="/tivi">Tivi</a>'
+    '<a href="/tu-lanh" title="Tủ lạnh">Xem thêm</a><a href="/may-giat">Máy   giặt</a>'
+    '<a href="/may-giat-2">Máy giặt</a><a href="/tin-tuc">News</a><a href="/ab">AB</a></div>'
+    '<div class="hot-products"><a href="/tivi/item-1"></a><a href="/tivi/item-1">X</a><a href="/tivi">no</a></div>'
+    '</body></html>'
+)
 
 
 def page(pid, path, html, status=200):
@@ -57,6 +64,7 @@ def root(tmp_path_factory, spark):
             page(1, "/tivi", LISTING), page(2, "/tivi/item-1", P1), page(3, "/tivi/item-2", P2),
             page(4, "/tivi/item-3/?utm_source=x", P3), page(5, "/tivi/item-4", P4), page(6, "/about", OTHER),
             page(7, "/tivi/item-1", None, status=503), page(7, "/tivi/item-1", None, status=503),
+            page(8, "/", HOME),
         ],
         "crawl_sites": [(1, "shop.example", "https://shop.example/", ["/"], [".*"], [], None, None,
                          "CatalogBot/1.0", False, T0)],
@@ -137,7 +145,7 @@ def test_page_kinds(spark, root):
 
 def test_read_pages_keeps_valid_once(spark, root):
     ids = sorted(r.page_id for r in E.read_pages(spark, root).collect())
-    assert ids == [1, 2, 3, 4, 5, 6]
+    assert ids == [1, 2, 3, 4, 5, 6, 8]
 
 
 def test_rejected_pages_have_reasons(spark, root):
@@ -145,3 +153,16 @@ def test_rejected_pages_have_reasons(spark, root):
 
     got = {r.page_id: r.reason for r in rejected_product_pages(spark, root).collect()}
     assert got == {3: "no_name", 7: "status"}
+
+
+def test_category_links_first_url_then_first_label(spark, root):
+    rows = E.category_links(spark, root).orderBy("position").collect()
+    assert [(r.position, r.name, r.url) for r in rows] == [
+        (1, "Tủ lạnh", "https://shop.example/tu-lanh"), (2, "Máy giặt", "https://shop.example/may-giat")]
+    assert {r.selector_used for r in rows} == {".list-cates a[href]"}
+
+
+def test_featured_products_keep_duplicates(spark, root):
+    rows = E.featured_products(spark, root).orderBy("position").collect()
+    assert [(r.position, r.name, r.url) for r in rows] == [
+        (1, "Featured Product", "https://shop.example/tivi/item-1"), (2, "X", "https://shop.example/tivi/item-1")]

@@ -38,17 +38,19 @@ def keep_first_per_key(df: DataFrame, column: str, key) -> DataFrame:
     """Keep the elements of array ``column`` whose key did not occur earlier, in order.
 
     Sort-based (n log n) and per row: tag each element with its index, sort
-    by (key, index), keep the first of each key, then restore the order.
-    The sorted array is its own column so it is computed once per row.
+    by (key, index), pair every element with its predecessor (``zip_with``
+    against the array shifted by one), keep those whose key differs from
+    the predecessor's, then restore the original order.
     """
     tagged = F.transform(column, lambda a, i: F.struct(key(a).alias("k"), i.alias("i"), a.alias("v")))
     df = df.withColumn("_sorted", F.array_sort(tagged))
+    elem = df.schema["_sorted"].dataType.elementType.simpleString()
+    shifted = F.concat(F.array(F.lit(None).cast(elem)), F.col("_sorted"))
+    pairs = F.zip_with("_sorted", shifted, lambda c, p: F.struct(c.alias("c"), p.alias("p")))
     firsts = F.filter(
-        "_sorted",
-        lambda e, j: (j == 0)
-        | ~F.equal_null(F.element_at(F.col("_sorted"), F.greatest(j, F.lit(1)))["k"], e["k"]),
+        pairs, lambda x: x["c"].isNotNull() & (x["p"].isNull() | ~F.equal_null(x["p"]["k"], x["c"]["k"]))
     )
-    back = F.array_sort(F.transform(firsts, lambda e: F.struct(e["i"].alias("i"), e["v"].alias("v"))))
+    back = F.array_sort(F.transform(firsts, lambda e: F.struct(e["c"]["i"].alias("i"), e["c"]["v"].alias("v"))))
     return df.withColumn(column, F.transform(back, lambda e: e["v"])).drop("_sorted")
 
 

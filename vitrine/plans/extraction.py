@@ -235,15 +235,16 @@ def home_category_links(parsed: DataFrame) -> DataFrame:
 def category_links(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated, labelled category links of each home page."""
     t = Tables(spark, root)
-    parsed = parsed_pages(t, ("category_links",), first_only=())
+    homes = good_pages(t).filter(LK.is_home_url(F.col("url")))
+    parsed = parsed_pages(t, ("category_links",), first_only=(), pages=homes)
     return home_category_links(parsed).select("page_id", "position", "name", "url", "selector_used")
 
 
 def featured_products(spark: SparkSession, root: str) -> DataFrame:
     """Featured product links of home-page promotion blocks, duplicates kept."""
     t = Tables(spark, root)
-    parsed = parsed_pages(t, ("featured_links",), first_only=())
-    home = parsed.filter(LK.is_home_url(F.col("url")))
+    homes = good_pages(t).filter(LK.is_home_url(F.col("url")))
+    home = parsed_pages(t, ("featured_links",), first_only=(), pages=homes)
     return home.select("page_id", F.posexplode(LK.featured_rows()).alias("pos", "c")).select(
         "page_id", (F.col("pos") + 1).cast("int").alias("position"), F.col("c.name").alias("name"),
         F.col("c.url").alias("url"),
