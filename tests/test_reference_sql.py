@@ -20,6 +20,8 @@ JOBS = {
     "run_summary": reports.run_summary,
     "host_crawl_health": reports.host_crawl_health,
     "listing_page_urls": replay.listing_page_urls,
+    "stale_products": reports.stale_products,
+    "brand_price_summary": reports.brand_price_summary,
 }
 
 

@@ -412,3 +412,62 @@ REFERENCE_SQL = {
     "run_summary": RUN_SUMMARY_SQL,
     "host_crawl_health": HOST_CRAWL_HEALTH_SQL,
 }
+
+
+# ------------------------------------------------------- catalog upkeep
+
+
+def stale_products(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog products whose URL has no good stored response in this crawl, with days unseen.
+
+    ``days_unseen`` counts calendar days from the product's ``last_seen_at``
+    to the latest fetch of the crawl; these are the candidates to re-fetch
+    or deactivate.
+    """
+    t = Tables(spark, root)
+    good = t.crawl_pages.filter((F.col("status_code") == 200) & F.col("html").isNotNull()).select("url").distinct()
+    latest = t.crawl_pages.agg(F.max("fetched_at").alias("t")).first()["t"]
+    unseen = t.catalog_products.join(good, "url", "left_anti")
+    return unseen.select(
+        "product_id", "url", "last_seen_at",
+        F.datediff(F.lit(latest).cast("timestamp_ntz").cast("date"), F.col("last_seen_at").cast("date"))
+        .cast("int").alias("days_unseen"),
+    )
+
+
+def brand_price_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand of the catalog: products, priced products, and effective price range and mean.
+
+    The effective price is the promotional price when there is one, else
+    the regular price; products without a brand are grouped under ``""``.
+    """
+    t = Tables(spark, root)
+    eff = F.coalesce("price_promo", "price_regular")
+    return t.catalog_products.groupBy(F.coalesce("brand", F.lit("")).alias("brand")).agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count(eff).alias("priced"),
+        F.min(eff).alias("min_price"),
+        F.avg(eff).alias("mean_price"),
+        F.max(eff).alias("max_price"),
+    )
+
+
+STALE_PRODUCTS_SQL = """
+WITH good AS (SELECT DISTINCT url FROM crawl_pages WHERE status_code = 200 AND html IS NOT NULL),
+latest AS (SELECT max(fetched_at) AS t FROM crawl_pages)
+SELECT p.product_id, p.url, p.last_seen_at,
+       CAST(date_diff('day', CAST(p.last_seen_at AS DATE), CAST(l.t AS DATE)) AS INTEGER) AS days_unseen
+FROM catalog_products p, latest l
+WHERE NOT EXISTS (SELECT 1 FROM good g WHERE g.url = p.url)
+"""
+
+BRAND_PRICE_SUMMARY_SQL = """
+SELECT coalesce(brand, '') AS brand, count(*) AS products,
+       count(coalesce(price_promo, price_regular)) AS priced,
+       min(coalesce(price_promo, price_regular)) AS min_price,
+       avg(coalesce(price_promo, price_regular)) AS mean_price,
+       max(coalesce(price_promo, price_regular)) AS max_price
+FROM catalog_products GROUP BY 1
+"""
+
+REFERENCE_SQL.update({"stale_products": STALE_PRODUCTS_SQL, "brand_price_summary": BRAND_PRICE_SUMMARY_SQL})
