@@ -163,13 +163,14 @@ def crawl_log(spark: SparkSession, root: str) -> DataFrame:
     return store.read("crawl_logs")
 
 
-USAGE_FIELDS = tuple(f for f in P.SCALAR_FIELDS if f != "category_title")
-
-
 def selector_fallback_usage(spark: SparkSession, root: str) -> DataFrame:
-    """Per host, field and selector rank: how many product pages took their value from it."""
+    """Per host, field and selector rank: how many product pages took their value from it.
+
+    Every scalar field is counted; a page with no accepted value for a field
+    counts under rank 0 with no selector.
+    """
     t = Tables(spark, root)
-    parsed = E.parsed_product_candidates(t)
+    parsed = E.parsed_pages(t, E.PRODUCT_PARSE + ("category_title",), outer=("full_desc",)).checkpoint(eager=True)
     pages = E.only_product_pages(parsed, product_link_keys(parsed))
     entries = F.array(*[
         F.struct(
@@ -179,7 +180,7 @@ def selector_fallback_usage(spark: SparkSession, root: str) -> DataFrame:
                 F.filter(X.first_matches(f), lambda n: n["selector_rank"] == X.scalar(f)["rank"]), F.lit(1)
             )["selector"].alias("selector"),
         )
-        for f in USAGE_FIELDS
+        for f in P.SCALAR_FIELDS
     ])
     rows = pages.select("page_id", "host", F.inline(entries))
     return rows.groupBy("host", "field", "selector_rank").agg(
