@@ -82,26 +82,38 @@ def pages_by_id(t: Tables, ids: DataFrame) -> DataFrame:
     return E.good_pages(t).join(ids, "page_id", "left_semi")
 
 
-def blocked_urls(t: Tables, urls: DataFrame) -> DataFrame:
+def blocked_urls(t: Tables, urls: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """URLs of ``host, url`` rows that robots rules forbid on sites that check robots."""
     sites = t.crawl_sites.filter("robots_check").select("host").distinct()
+    rules = RB.parse_rules(t.robots_files) if rules is None else rules
     checked = RB.check_urls(urls.select("host", "url").distinct().join(
-        broadcast_if_small(sites), "host", "left_semi"), RB.parse_rules(t.robots_files))
+        broadcast_if_small(sites), "host", "left_semi"), rules)
     return checked.filter(~F.col("allowed")).select("url")
 
 
-def resolve_pages(t: Tables, urls: DataFrame, respect_robots: bool) -> DataFrame:
+class Lookups:
+    """Per-run lookup tables shared by the steps of a replay: latest good page per URL, robots rules."""
+
+    def __init__(self, t: Tables, checkpoint: bool = False):
+        self.latest = C.latest_good_pages(t).select("url", "page_id")
+        self.rules = RB.parse_rules(t.robots_files)
+        if checkpoint:
+            self.latest = self.latest.checkpoint(eager=True)
+            self.rules = self.rules.checkpoint(eager=True)
+
+
+def resolve_pages(t: Tables, urls: DataFrame, respect_robots: bool, lookups: Lookups | None = None) -> DataFrame:
     """``url -> page_id`` of the latest good fetch; robots-blocked URLs count as missing."""
-    latest = C.latest_good_pages(t).select("url", "page_id")
-    found = urls.select("url", "host").distinct().join(latest, "url")
+    lookups = lookups or Lookups(t)
+    found = urls.select("url", "host").distinct().join(lookups.latest, "url")
     if respect_robots:
-        found = found.join(blocked_urls(t, urls), "url", "left_anti")
+        found = found.join(blocked_urls(t, urls, lookups.rules), "url", "left_anti")
     return found.select("url", "page_id")
 
 
-def walk(t: Tables, lu: DataFrame, respect_robots: bool = False) -> DataFrame:
+def walk(t: Tables, lu: DataFrame, respect_robots: bool = False, lookups: Lookups | None = None) -> DataFrame:
     """Visited listing pages: ``category_id, category_url, host, page, url, page_id, links, link_urls, has_next``."""
-    found = resolve_pages(t, lu, respect_robots)
+    found = resolve_pages(t, lu, respect_robots, lookups)
     parsed = E.parsed_pages(t, ("product_links", "next_page", "page_numbers"), pages=pages_by_id(t, found))
     info = parsed.select("page_id", LK.product_link_urls().alias("link_urls"), LK.has_next().alias("has_next"))
     rows = lu.join(found, "url", "left").join(info, "page_id", "left")
@@ -143,9 +155,11 @@ def unseen_links(spark: SparkSession, root: str) -> DataFrame:
     return seen.select("url", "category_id", "category_url", "page", "position")
 
 
-def product_observations_for(t: Tables, seen: DataFrame, respect_robots: bool) -> DataFrame:
+def product_observations_for(
+    t: Tables, seen: DataFrame, respect_robots: bool, lookups: Lookups | None = None
+) -> DataFrame:
     """Observations of the latest good page of each seen product URL (nameless ones flagged)."""
-    found = resolve_pages(t, seen, respect_robots)
+    found = resolve_pages(t, seen, respect_robots, lookups)
     parsed = E.parsed_pages(t, E.PRODUCT_PARSE, outer=("full_desc",), pages=pages_by_id(t, found), with_code=True)
     obs = observe(parsed.join(found.select("page_id"), "page_id", "left_semi"))
     return obs.join(seen.select("url", "category_id", "category_url", "page", "position"), "url")
@@ -186,9 +200,10 @@ class ProductCrawl:
         self.t = t
         cats = t.catalog_categories if categories is None else categories
         self.lu = listing_urls(cats, t.crawl_sites)
-        self.walked = walk(t, self.lu, respect_robots).checkpoint(eager=True)
+        lookups = Lookups(t, checkpoint=True)
+        self.walked = walk(t, self.lu, respect_robots, lookups).checkpoint(eager=True)
         self.seen = first_seen(self.walked).checkpoint(eager=True)
-        self.obs = product_observations_for(t, self.seen, respect_robots).checkpoint(eager=True)
+        self.obs = product_observations_for(t, self.seen, respect_robots, lookups).checkpoint(eager=True)
         self.taken = budget(self.walked, self.obs, self.seen, t.crawl_sites)
         taken_pages = self.taken.select("category_id", "page")
         saved = self.obs.filter("has_name").join(taken_pages, ["category_id", "page"], "left_semi")
