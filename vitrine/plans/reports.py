@@ -215,10 +215,10 @@ def export_products_csv(spark: SparkSession, root: str, out: str | None = None,
                                          "crawled_at string, rows_written bigint")
     back = spark.read.options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("quoteAll",)}).option(
         "multiLine", True).schema(", ".join(f"{c} string" for c in EXPORT_CSV_COLUMNS)).csv(path)
-    return back.select(
-        F.col("id").cast("bigint").alias("id"), "name", "url", "category_name", "price_regular",
-        "specifications", "image_urls", "crawled_at", F.lit(n).alias("rows_written"),
-    )
+    # Every field is text in the file; an empty field reads back as "".
+    text_of = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in
+               ("name", "url", "category_name", "price_regular", "specifications", "image_urls", "crawled_at")]
+    return back.select(F.col("id").cast("bigint").alias("id"), *text_of, F.lit(n).alias("rows_written"))
 
 
 def write_sorted(rows: DataFrame, path: str, fmt: str, options: dict) -> int:
