@@ -20,10 +20,8 @@ from vitrine.operators.products import OBSERVATION_COLUMNS, observe, only_produc
 from vitrine.sources import profile as P
 from vitrine.sources.tables import Tables
 
-NODE_FIELDS = tuple(P.PROFILE_FIELDS) + (
-    "featured_links", "page_numbers", "category_title", "product_count", "short_desc", "full_desc",
-    "availability", "warranty", "shipping", "meta_title", "meta_description", "canonical_link",
-)
+# Fields listed by select_nodes: the profile fields plus the fixed scalar fields.
+NODE_FIELDS = tuple(P.PROFILE_FIELDS) + tuple(f for f in P.SCALAR_FIELDS if f not in P.PROFILE_FIELDS)
 FIRST_ONLY = frozenset(P.SCALAR_FIELDS) | {
     "rating", "meta_title", "meta_description", "canonical_link", "meta_code", "next_page",
 } | set(P.MARKER_FIELDS)

@@ -85,8 +85,8 @@ def by_category(products: DataFrame, categories: DataFrame, pattern: str) -> Dat
     return products.join(cats, products["category_id"] == cats["_cid"], "left_semi")
 
 
-def filter_by_category(spark: SparkSession, root: str, pattern: str = "a") -> DataFrame:
-    """Products whose category name contains ``pattern`` (default ``a``)."""
+def filter_by_category(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
+    """Products whose category name contains ``pattern``; the empty default keeps every categorized product."""
     t = Tables(spark, root)
     return by_category(t.catalog_products, t.catalog_categories, pattern).select(
         "product_id", "url", "name", "category_id"
@@ -203,22 +203,25 @@ def products_csv_rows(t: Tables, pattern=None, limit=None) -> DataFrame:
     )
 
 
+def write_products_csv(spark: SparkSession, root: str, out: str, pattern=None, limit=None) -> int:
+    """Write selected products as CSV (19 columns, header, CRLF); returns the number of rows written."""
+    return write_sorted(products_csv_rows(Tables(spark, root), pattern, limit), out, "csv", CSV_OPTIONS)
+
+
 def export_products_csv(spark: SparkSession, root: str, out: str | None = None, pattern=None, limit=None):
-    """Write selected products as CSV (19 columns, header, CRLF) and return them read back."""
-    t = Tables(spark, root)
-    rows = products_csv_rows(t, pattern, limit)
+    """Write selected products as CSV and return them read back (no rows when nothing was written)."""
     path = _out_dir(spark, out, "products-csv")
-    n = write_sorted(rows, path, "csv", CSV_OPTIONS)
+    n = write_products_csv(spark, root, path, pattern, limit)
     if n == 0:
         return spark.createDataFrame([], "id bigint, name string, url string, category_name string, "
                                          "price_regular string, specifications string, image_urls string, "
-                                         "crawled_at string, rows_written bigint")
+                                         "crawled_at string")
     back = spark.read.options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("quoteAll",)}).option(
         "multiLine", True).schema(", ".join(f"{c} string" for c in EXPORT_CSV_COLUMNS)).csv(path)
     # Every field is text in the file; an empty field reads back as "".
     text_of = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in
                ("name", "url", "category_name", "price_regular", "specifications", "image_urls", "crawled_at")]
-    return back.select(F.col("id").cast("bigint").alias("id"), *text_of, F.lit(n).alias("rows_written"))
+    return back.select(F.col("id").cast("bigint").alias("id"), *text_of)
 
 
 def write_sorted(rows: DataFrame, path: str, fmt: str, options: dict) -> int:
