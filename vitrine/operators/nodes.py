@@ -190,13 +190,3 @@ def _arrow_schema(in_schema, keep_names):
     ])
     fields = [in_schema.field(n) for n in keep_names]
     return pa.schema(fields + [pa.field("nodes", pa.list_(node))])
-
-
-def field_nodes(field: str, container_rank=None):
-    """Column: the nodes of one field (optionally of one container rank)."""
-    if container_rank is None:
-        return F.filter("nodes", lambda n: n["field"] == F.lit(field))
-    return F.filter(
-        "nodes",
-        lambda n: (n["field"] == F.lit(field)) & (n["container_rank"] == F.lit(container_rank)),
-    )

@@ -209,6 +209,13 @@ class ProductCrawl:
         saved = self.obs.filter("has_name").join(taken_pages, ["category_id", "page"], "left_semi")
         self.saved_obs = saved
 
+    def limited_to(self, urls: DataFrame) -> "ProductCrawl":
+        """The same crawl with only the saved products whose url is in ``urls``."""
+        part = object.__new__(ProductCrawl)
+        part.__dict__.update(self.__dict__)
+        part.saved_obs = self.saved_obs.join(urls, "url", "left_semi")
+        return part
+
     def merged(self, prior: DataFrame | None = None) -> DataFrame:
         prior = self.t.catalog_products if prior is None else prior
         obs = self.saved_obs.select(*OBSERVATION_COLUMNS, "category_url")
@@ -363,10 +370,7 @@ def resume_product_crawl(spark: SparkSession, root: str, stop_after: int = 3) ->
     crawl = ProductCrawl(t)
     ranked = crawl.saved_obs.select("url", "category_id", "page", "position")
     first_part = ranked.orderBy("category_id", "page", "position").limit(stop_after).select("url")
-    partial = ProductCrawl.__new__(ProductCrawl)
-    partial.__dict__.update(crawl.__dict__)
-    partial.saved_obs = crawl.saved_obs.join(first_part, "url", "left_semi")
-    write_crawl(partial, store)
+    write_crawl(crawl.limited_to(first_part), store)
     done = crawl.saved_obs.join(first_part, "url", "left_semi").select("url")
     done.write.mode("errorifexists").parquet(f"{store.path}/progress")
     progress = spark.read.parquet(f"{store.path}/progress")

@@ -93,11 +93,6 @@ PRODUCT_FIELDS = (
     "shipping", "meta_title", "meta_description", "canonical_link", "ld_json", "meta_code",
     "spec_items",
 )
-LISTING_FIELDS = (
-    "product_links", "next_page", "page_numbers", "breadcrumb_items", "category_title",
-    "product_count",
-)
-HOME_FIELDS = ("category_links", "featured_links")
 MARKER_FIELDS = tuple(f for f in FIXED_SELECTORS if f.startswith("marker_"))
 SCALAR_FIELDS = (
     "name", "price_regular", "price_promo", "price_old", "discount_percent", "brand",
