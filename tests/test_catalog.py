@@ -142,3 +142,18 @@ def test_previous_row_across_split_key(spark):
     assert got[("hot", 0)] is None and got[("a", 0)] is None and got[("b", 5)] is None
     assert all(got[("hot", i)] == float(i - 1) for i in range(1, 200))
     assert got[("a", 1)] == 1.0
+
+
+def test_resumed_crawl_writes_what_one_run_writes(spark, sf001, tmp_path):
+    from vitrine.sources.catalog import CatalogStore
+
+    once = CatalogStore(spark, str(tmp_path / "once"))
+    resumed = CatalogStore(spark, str(tmp_path / "resumed"))
+    a = R.crawl_products(spark, sf001, store=once)
+    b = R.resume_product_crawl(spark, sf001, stop_after=2, store=resumed)
+    cols = ["url", "category_url", "name", "price_regular", "hash_content"]
+    assert sorted(a.select(*cols).collect()) == sorted(b.select(*cols).collect())
+    for name in ("products", "product_specs", "product_images", "price_history", "crawl_logs"):
+        x = once.read(name).collect()
+        y = resumed.read(name).collect()
+        assert sorted(x, key=repr) == sorted(y, key=repr), name

@@ -357,7 +357,9 @@ def crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def resume_product_crawl(spark: SparkSession, root: str, stop_after: int = 3) -> DataFrame:
+def resume_product_crawl(
+    spark: SparkSession, root: str, stop_after: int = 3, store: CatalogStore | None = None
+) -> DataFrame:
     """Run the product crawl, stop after ``stop_after`` saved products, then resume to the end.
 
     The first run writes its saved products and a checkpoint table of the
@@ -366,7 +368,7 @@ def resume_product_crawl(spark: SparkSession, root: str, stop_after: int = 3) ->
     tables equal those of one uninterrupted run.
     """
     t = Tables(spark, root)
-    store = scratch_store(spark, "resume")
+    store = store or scratch_store(spark, "resume")
     crawl = ProductCrawl(t)
     ranked = crawl.saved_obs.select("url", "category_id", "page", "position")
     first_part = ranked.orderBy("category_id", "page", "position").limit(stop_after).select("url")
