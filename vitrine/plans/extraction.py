@@ -33,20 +33,33 @@ def good_pages(t: Tables) -> DataFrame:
     return t.crawl_pages.filter((F.col("status_code") == 200) & F.col("html").isNotNull())
 
 
-def parsed_pages(t: Tables, fields, outer=(), first_only=FIRST_ONLY, pages=None, with_code=False, keep=()):
-    """Parse each distinct good page once for ``fields``; adds ``nodes`` and ``base``."""
+def parsed_pages(
+    t: Tables, fields, outer=(), first_only=FIRST_ONLY, pages=None, with_code=False, keep=(), dedupe=True
+):
+    """Parse each distinct good page once for ``fields``; adds ``nodes`` and ``base``.
+
+    Copies of a page (same ``page_id``) are removed after parsing, on the
+    node rows, so raw HTML is not shuffled for it.
+    """
     src = good_pages(t) if pages is None else pages
     cols = ["page_id", "url", "host", "fetched_at", "html", *keep]
     if with_code:
         src = src.withColumn("raw_code", X.raw_code(F.col("html")))
         cols.append("raw_code")
     parsed = parse_nodes(src.select(*cols), t.selector_profiles, fields, outer, first_only)
-    return LK.with_base(parsed.dropDuplicates(["page_id"]), t.crawl_sites)
+    if dedupe:
+        parsed = parsed.dropDuplicates(["page_id"])
+    return LK.with_base(parsed, t.crawl_sites)
 
 
 def parse_nodes_stream(t: Tables, pages: DataFrame, fields) -> DataFrame:
-    """Parse a stream of good pages for ``fields`` (all matches), keeping ``ingested_at``."""
-    return parsed_pages(t, fields, first_only=(), pages=pages, keep=("ingested_at",))
+    """Parse a stream of good pages for ``fields`` (all matches), keeping ``ingested_at``.
+
+    Copies are not removed here: that would keep every page id in stream
+    state forever.  Consumers aggregate with operations that copies do not
+    change (a minimum per URL).
+    """
+    return parsed_pages(t, fields, first_only=(), pages=pages, keep=("ingested_at",), dedupe=False)
 
 
 def parsed_product_candidates(t: Tables) -> DataFrame:
