@@ -15,17 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.plans.sizing import checkpointed
+
 
 def with_previous(df: DataFrame, key: str, order, values, partitions: int | None = None) -> DataFrame:
     """Add ``_prev`` (struct of ``values`` of the previous row, NULL for the first) per ``key``."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [key, *order]
-    s = (
-        df.repartitionByRange(n, *sort_cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    s = checkpointed(df.repartitionByRange(n, *sort_cols).withColumn("_pid", F.spark_partition_id()))
     piece = Window.partitionBy("_pid", key).orderBy(*order)
     vals = F.struct(*values)
     local = s.withColumn("_prev", F.lag(vals).over(piece)).withColumn("_rn", F.row_number().over(piece))

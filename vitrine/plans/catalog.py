@@ -14,6 +14,7 @@ from vitrine.functions import urls as U
 from vitrine.operators.products import OBSERVATION_COLUMNS
 from vitrine.plans import extraction as E
 from vitrine.sources.catalog import scratch_store
+from vitrine.plans.sizing import checkpointed
 from vitrine.sources.tables import Tables
 
 # Columns merged from observations, latest non-null value first.
@@ -160,7 +161,7 @@ def canonical_duplicates(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").alias("n"),
         F.array_sort(F.collect_list("url")).alias("urls"),
         F.min_by(
-            "url", F.struct(-F.unix_micros(F.col("crawled_at").cast("timestamp")), F.col("url"))
+            "url", F.struct(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' - crawled_at"), F.col("url"))
         ).alias("latest_url"),
     )
     return g.filter(F.col("n") > 1).select("canonical_url", "n", "urls", "latest_url")
@@ -341,14 +342,14 @@ def tree(categories: DataFrame, max_depth: int | None = None) -> DataFrame:
         live = F.col("cur").isNotNull()
         loop = live & F.array_contains("seen", F.col("cur"))
         grow = live & ~loop
-        state = step.select(
+        state = checkpointed(step.select(
             "category_id",
             F.when(grow, F.col("next")).alias("cur"),
             F.when(grow, F.concat(F.array("pname"), F.col("names"))).otherwise(F.col("names")).alias("names"),
             F.when(grow, F.array_append("seen", F.col("cur"))).otherwise(F.col("seen")).alias("seen"),
             F.when(grow, F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"),
             (F.col("cyc") | loop).alias("cyc"),
-        ).checkpoint(eager=True)
+        ))
         rounds += 1
     bad = F.col("cyc") | F.col("cur").isNotNull()
     out = state.select(

@@ -17,6 +17,7 @@ from vitrine.operators import fields as X
 from vitrine.operators import links as LK
 from vitrine.operators.nodes import parse_nodes
 from vitrine.operators.products import OBSERVATION_COLUMNS, observe, only_product_pages, product_link_keys
+from vitrine.plans.sizing import checkpoint_dir, checkpointed
 from vitrine.sources import profile as P
 from vitrine.sources.tables import Tables
 
@@ -65,7 +66,7 @@ def parse_nodes_stream(t: Tables, pages: DataFrame, fields) -> DataFrame:
 def parsed_product_candidates(t: Tables) -> DataFrame:
     """Good pages parsed for product links and product fields, checkpointed."""
     parsed = parsed_pages(t, PRODUCT_PARSE, outer=("full_desc",), with_code=True)
-    return parsed.checkpoint(eager=True)
+    return checkpointed(parsed)
 
 
 def product_observation_rows(t: Tables) -> DataFrame:
@@ -363,10 +364,8 @@ def read_pages(spark: SparkSession, root: str, quarantine: str | None = None) ->
     import os
     import uuid
 
-    from vitrine.plans.sizing import checkpoint_dir
-
     t = Tables(spark, root)
-    rows = classify_pages(t.crawl_pages).checkpoint(eager=True)
+    rows = checkpointed(classify_pages(t.crawl_pages))
     path = quarantine or os.path.join(checkpoint_dir(spark), f"quarantine-{uuid.uuid4().hex}")
     rows.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(path)
     return rows.filter(F.col("reason").isNull()).select("page_id", "url", "host", "fetched_at", "html_chars")

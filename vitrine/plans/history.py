@@ -19,6 +19,7 @@ from vitrine.plans import catalog as C
 from vitrine.plans import extraction as E
 from vitrine.sources import profile as P
 from vitrine.sources.catalog import scratch_store
+from vitrine.plans.sizing import checkpointed
 from vitrine.sources.tables import Tables
 
 PRICE_COLS = ("price_regular", "price_promo", "discount_percent")
@@ -170,7 +171,7 @@ def selector_fallback_usage(spark: SparkSession, root: str) -> DataFrame:
     counts under rank 0 with no selector.
     """
     t = Tables(spark, root)
-    parsed = E.parsed_pages(t, E.PRODUCT_PARSE + ("category_title",), outer=("full_desc",)).checkpoint(eager=True)
+    parsed = checkpointed(E.parsed_pages(t, E.PRODUCT_PARSE + ("category_title",), outer=("full_desc",)))
     pages = E.only_product_pages(parsed, product_link_keys(parsed))
     entries = F.array(*[
         F.struct(

@@ -27,7 +27,7 @@ from vitrine.plans import catalog as C
 from vitrine.plans import extraction as E
 from vitrine.plans import history as H
 from vitrine.plans import robots as RB
-from vitrine.plans.sizing import broadcast_if_small
+from vitrine.plans.sizing import broadcast_if_small, checkpointed
 from vitrine.plans.urls import in_scope
 from vitrine.sources.catalog import CatalogStore, scratch_store
 from vitrine.sources.tables import Tables
@@ -98,8 +98,8 @@ class Lookups:
         self.latest = C.latest_good_pages(t).select("url", "page_id")
         self.rules = RB.parse_rules(t.robots_files)
         if checkpoint:
-            self.latest = self.latest.checkpoint(eager=True)
-            self.rules = self.rules.checkpoint(eager=True)
+            self.latest = checkpointed(self.latest)
+            self.rules = checkpointed(self.rules)
 
 
 def resolve_pages(t: Tables, urls: DataFrame, respect_robots: bool, lookups: Lookups | None = None) -> DataFrame:
@@ -201,9 +201,9 @@ class ProductCrawl:
         cats = t.catalog_categories if categories is None else categories
         self.lu = listing_urls(cats, t.crawl_sites)
         lookups = Lookups(t, checkpoint=True)
-        self.walked = walk(t, self.lu, respect_robots, lookups).checkpoint(eager=True)
-        self.seen = first_seen(self.walked).checkpoint(eager=True)
-        self.obs = product_observations_for(t, self.seen, respect_robots, lookups).checkpoint(eager=True)
+        self.walked = checkpointed(walk(t, self.lu, respect_robots, lookups))
+        self.seen = checkpointed(first_seen(self.walked))
+        self.obs = checkpointed(product_observations_for(t, self.seen, respect_robots, lookups))
         self.taken = budget(self.walked, self.obs, self.seen, t.crawl_sites)
         taken_pages = self.taken.select("category_id", "page")
         saved = self.obs.filter("has_name").join(taken_pages, ["category_id", "page"], "left_semi")
@@ -284,7 +284,7 @@ def store_summary(store: CatalogStore, summary: DataFrame) -> None:
 def product_budget(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     lu = listing_urls(t.catalog_categories, t.crawl_sites)
-    walked = walk(t, lu).checkpoint(eager=True)
+    walked = checkpointed(walk(t, lu))
     seen = first_seen(walked)
     obs = product_observations_for(t, seen, respect_robots=False)
     return budget(walked, obs, seen, t.crawl_sites)
@@ -297,7 +297,7 @@ def crawl_categories(spark: SparkSession, root: str, store: CatalogStore | None
     sites = t.crawl_sites.select("host").distinct()
     existing = store.read("categories").withColumnRenamed("id", "category_id") if store.exists(
         "categories") else t.catalog_categories
-    fresh = C.new_categories(t, existing).join(sites, "host", "left_semi").checkpoint(eager=True)
+    fresh = checkpointed(C.new_categories(t, existing).join(sites, "host", "left_semi"))
     ts = F.current_timestamp().cast("timestamp_ntz")
     table = existing.withColumnRenamed("category_id", "id").unionByName(
         fresh.drop("host").withColumnRenamed("category_id", "id").withColumn("created_at", ts)
@@ -342,7 +342,7 @@ def crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
     """URLs the next crawl must fetch: missing listing pages and unseen product links, in scope and allowed."""
     t = Tables(spark, root)
     lu = listing_urls(t.catalog_categories, t.crawl_sites)
-    walked = walk(t, lu).checkpoint(eager=True)
+    walked = checkpointed(walk(t, lu))
     seen = first_seen(walked)
     cands = walked.filter(F.col("page_id").isNull()).select("url", F.lit(0).alias("k")).unionByName(
         seen.select("url", F.lit(1).alias("k")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import urls as U
-from vitrine.plans.sizing import broadcast_if_small, checkpoint_dir
+from vitrine.plans.sizing import broadcast_if_small, checkpoint_dir, checkpointed
 from vitrine.sources.catalog import CATALOG_SCHEMAS, CatalogStore, scratch_store
 from vitrine.sources.tables import Tables
 
@@ -136,7 +136,7 @@ def global_rank(df: DataFrame, order) -> DataFrame:
     rows are checkpointed so both uses see the same partitioning.
     """
     low_bits = (1 << 33) - 1
-    s = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    s = checkpointed(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     counts = s.groupBy(F.shiftright("_mid", 33).alias("_pid")).count()
     offsets = counts.select(
         "_pid",

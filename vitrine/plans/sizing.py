@@ -46,9 +46,13 @@ def spread_partitions(df: DataFrame) -> DataFrame:
 
 
 def checkpoint_dir(spark) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    sc = spark.sparkContext
-    d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
-    return d
+    """The session's shared checkpoint folder; a scratch one is set only when none is configured."""
+    from vitrine.session import ensure_checkpoint_dir
+
+    return ensure_checkpoint_dir(spark)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder now, with its lineage cut."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
