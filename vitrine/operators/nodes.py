@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 from vitrine.sources import profile as P
 from vitrine.plans.sizing import broadcast_if_small, spread_partitions
 
+# Pages per Arrow batch sent back from the parse (bounds Python-side memory per batch).
+PAGES_PER_OUTPUT_BATCH = 64
+
 NODE_TYPE = T.StructType([
     T.StructField("field", T.StringType()),
     T.StructField("container_rank", T.IntegerType()),
@@ -159,16 +162,17 @@ def parse_nodes(
 
         parse = _make_parser(fields, outer_fields, first_only_fields)
         arrow_schema = None
-        for batch in batches:
-            cols = batch.to_pydict()
-            htmls = cols["html"]
-            ovs = cols["overrides"]
-            nodes = [parse(h, o) for h, o in zip(htmls, ovs)]
-            data = {n: cols[n] for n in keep_names}
-            data["nodes"] = nodes
-            if arrow_schema is None:
-                arrow_schema = _arrow_schema(batch.schema, keep_names)
-            yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
+        for whole in batches:
+            # Output batches stay small even when an input batch holds many pages.
+            for start in range(0, whole.num_rows, PAGES_PER_OUTPUT_BATCH):
+                batch = whole.slice(start, PAGES_PER_OUTPUT_BATCH)
+                cols = batch.to_pydict()
+                nodes = [parse(h, o) for h, o in zip(cols["html"], cols["overrides"])]
+                data = {n: cols[n] for n in keep_names}
+                data["nodes"] = nodes
+                if arrow_schema is None:
+                    arrow_schema = _arrow_schema(batch.schema, keep_names)
+                yield pa.RecordBatch.from_pydict(data, schema=arrow_schema)
 
     return pages.mapInArrow(run, out_schema)
 
