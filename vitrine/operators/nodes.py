@@ -17,6 +17,10 @@ from pyspark.sql import types as T
 from vitrine.sources import profile as P
 from vitrine.plans.sizing import broadcast_if_small, spread_partitions
 
+# Fields whose rules read a node's first image alt, or its first two table cells.
+ALT_FIELDS = frozenset({"category_links"})
+CELL_FIELDS = frozenset({"spec_items", "specs_kv"})
+
 # Pages per Arrow batch sent back from the parse (bounds Python-side memory per batch).
 PAGES_PER_OUTPUT_BATCH = 64
 
@@ -67,17 +71,22 @@ def _make_parser(fields, outer_fields, first_only_fields):
     plans = {}
 
     def node(doc, el, field, container_rank, rank, pos, selector):
+        # First descendant image's alt (link labels) and first two table cells (spec rows) are
+        # only looked up for the fields whose rules read them.
         img_alt = None
         cells = []
-        for d in el.descendants():
-            if img_alt is None and d.tag == "img":
-                img_alt = d.attrs.get("alt")
-                if img_alt is None:
-                    img_alt = ""
-            if len(cells) < 2 and d.tag in ("td", "th"):
-                cells.append(d.text())
-            if img_alt is not None and len(cells) >= 2:
-                break
+        want_alt = field in ALT_FIELDS
+        want_cells = field in CELL_FIELDS
+        if want_alt or want_cells:
+            for d in el.descendants():
+                if want_alt and d.tag == "img":
+                    img_alt = d.attrs.get("alt", "")
+                    want_alt = False
+                if want_cells and d.tag in ("td", "th"):
+                    cells.append(d.text())
+                    want_cells = len(cells) < 2
+                if not want_alt and not want_cells:
+                    break
         return {
             "field": field,
             "container_rank": container_rank,
