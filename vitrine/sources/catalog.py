@@ -82,8 +82,10 @@ def conform(name: str, df: DataFrame) -> DataFrame:
 class CatalogStore:
     """Catalog tables stored as Parquet under one folder.
 
-    ``current/<table>`` holds a pointer file naming the table's current
-    version folder.
+    Each table has its own folder of version folders (``<table>/v-<id>``)
+    and a ``<table>/CURRENT`` file naming the current one; a write makes a
+    new version and then moves the pointer, so readers never see a
+    half-written table.
     """
 
     def __init__(self, spark: SparkSession, path: str):
