@@ -14,8 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.sources import profile as P
+from vitrine.functions.dom import Document, compile_selector
 from vitrine.plans.sizing import broadcast_if_small, spread_partitions
+from vitrine.sources import profile as P
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions and classes by value when tasks are sent to workers.
+
+    Python workers then need no installed copy of the package, whatever
+    folder the caller imported it from.
+    """
+    import vitrine
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(vitrine)
 
 # Fields whose rules read a node's first image alt, or its first two table cells.
 ALT_FIELDS = frozenset({"category_links"})
@@ -66,8 +79,6 @@ def _probe_plan(fields, overrides):
 
 
 def _make_parser(fields, outer_fields, first_only_fields):
-    from vitrine.functions.dom import Document, compile_selector
-
     plans = {}
 
     def node(doc, el, field, container_rank, rank, pos, selector):
@@ -148,6 +159,7 @@ def parse_nodes(
     ``outer_html``; ``first_only_fields`` keep only each selector's first
     match, which is all the scalar field rules look at.
     """
+    _ship_by_value()
     fields = tuple(fields)
     outer_fields = frozenset(outer_fields)
     first_only_fields = frozenset(first_only_fields)
