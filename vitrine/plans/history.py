@@ -99,7 +99,7 @@ def price_changes_report(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(merged, "url", "left").join(cats, "category_id", "left").select(
         "url", "recorded_at", "category_name", "old_regular", F.col("price_regular").alias("new_regular"),
         "old_promo", F.col("price_promo").alias("new_promo"),
-        ((eff_new - eff_old) / eff_old * 100).alias("change_pct"),
+        (F.try_divide(eff_new - eff_old, eff_old) * 100).alias("change_pct"),
     )
 
 
