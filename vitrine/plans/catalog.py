@@ -181,15 +181,18 @@ def latest_good_pages(t: Tables) -> DataFrame:
 
 
 def latest_page_per_url(spark: SparkSession, root: str) -> DataFrame:
+    """For every URL with a good response: its latest good page and the number of fetches of any status."""
     return latest_good_pages(Tables(spark, root))
 
 
 def active_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog categories the product crawl walks (active ones, repeated URLs included)."""
     t = Tables(spark, root)
     return t.catalog_categories.filter(F.col("is_active")).select("category_id", "name", "url", "level", "parent_id")
 
 
 def catalog_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Total products and total categories in the catalog."""
     t = Tables(spark, root)
     p = t.catalog_products.agg(F.count(F.lit(1)).alias("n")).select(F.lit("products").alias("entity"), "n")
     c = t.catalog_categories.agg(F.count(F.lit(1)).alias("n")).select(F.lit("categories").alias("entity"), "n")
@@ -368,6 +371,7 @@ def tree(categories: DataFrame, max_depth: int | None = None) -> DataFrame:
 
 
 def category_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Parent, child count, depth and root path of each category; rows on or below a parent cycle are flagged."""
     return tree(Tables(spark, root).catalog_categories)
 
 
@@ -426,6 +430,7 @@ def violations(categories, products, specs, images) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows that break not-null, unique, foreign-key or length rules, one row per rule and column."""
     t = Tables(spark, root)
     return violations(t.catalog_categories, t.catalog_products, t.catalog_specs, t.catalog_images)
 

@@ -190,18 +190,21 @@ def product_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def has_next_page(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each good page's listing continues: a usable next link, or an active page number below the highest."""
     t = Tables(spark, root)
     parsed = parsed_pages(t, ("next_page", "page_numbers"))
     return parsed.select("page_id", LK.has_next().alias("has_next"))
 
 
 def next_page_urls(spark: SparkSession, root: str) -> DataFrame:
+    """The first next-page link of each good page that resolves to an absolute URL, else NULL."""
     t = Tables(spark, root)
     parsed = parsed_pages(t, ("next_page",))
     return parsed.select("page_id", LK.next_url().alias("next_url"))
 
 
 def breadcrumbs(spark: SparkSession, root: str) -> DataFrame:
+    """Breadcrumb texts of each good page, from the first breadcrumb container that yields any item."""
     t = Tables(spark, root)
     parsed = parsed_pages(t, ("breadcrumb_items",))
     return parsed.select("page_id", LK.crumbs().alias("crumbs"))
@@ -279,30 +282,37 @@ def _product_columns(spark, root, *cols) -> DataFrame:
 
 
 def product_names(spark: SparkSession, root: str) -> DataFrame:
+    """Name of each product page: the first selector match with more than three characters; nameless pages give no row."""
     return _product_columns(spark, root, "name").filter(F.col("name").isNotNull())
 
 
 def product_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Regular, promotional and old price of each product page, read from the digits of the price elements."""
     return _product_columns(spark, root, "price_regular", "price_promo", "price_old")
 
 
 def product_discounts(spark: SparkSession, root: str) -> DataFrame:
+    """Discount percent of each product page: the first number in the discount badge, never derived from prices."""
     return _product_columns(spark, root, "discount_percent")
 
 
 def product_brands(spark: SparkSession, root: str) -> DataFrame:
+    """Brand of each product page from a data-brand attribute or a brand element's text ("" when none)."""
     return _product_columns(spark, root, "brand")
 
 
 def product_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Product code of each product page from JSON-LD, else a raw-HTML pattern, else meta tags ("" when none)."""
     return _product_columns(spark, root, "product_code")
 
 
 def product_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Short description text and full description markup of each product page."""
     return _product_columns(spark, root, "short_desc", "full_desc_html")
 
 
 def product_specs(spark: SparkSession, root: str) -> DataFrame:
+    """Specification key/value rows of each product page, numbered from 1."""
     df = _product_columns(spark, root, "specifications")
     return df.select("page_id", F.posexplode("specifications").alias("pos", "s")).select(
         "page_id", (F.col("pos") + 1).cast("int").alias("position"), "s.spec_key", "s.spec_value", "s.spec_group"
@@ -310,6 +320,7 @@ def product_specs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_images(spark: SparkSession, root: str) -> DataFrame:
+    """Gallery images of each product page with alt text, position (from 0, gaps kept) and primary flag."""
     df = _product_columns(spark, root, "images")
     return df.select("page_id", F.inline("images")).select(
         "page_id", "position", "image_url", "alt", "is_primary"
@@ -317,14 +328,17 @@ def product_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Average rating and review count of each product page."""
     return _product_columns(spark, root, "rating_avg", "review_count")
 
 
 def product_service_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Availability, warranty and shipping texts of each product page ("" when none)."""
     return _product_columns(spark, root, "availability", "warranty_info", "shipping_info")
 
 
 def content_hashes(spark: SparkSession, root: str) -> DataFrame:
+    """MD5 content hash of each product observation over name, prices and short description."""
     t = Tables(spark, root)
     return product_observation_rows(t).filter("has_name").select("page_id", "hash_content")
 

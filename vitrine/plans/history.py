@@ -52,6 +52,7 @@ def changes(obs: DataFrame, catalog_products: DataFrame) -> DataFrame:
 
 
 def detect_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each product observation labelled new, changed or unchanged against the previous content hash of its URL."""
     t = Tables(spark, root)
     return changes(C.observations(t), t.catalog_products)
 
@@ -88,6 +89,7 @@ def price_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_changes_report(spark: SparkSession, root: str) -> DataFrame:
+    """Price changes of this crawl with old and new prices, category and percentage change."""
     t = Tables(spark, root)
     obs = C.observations(t)
     rows = price_rows(obs, t.catalog_products).filter("follows")
@@ -122,6 +124,7 @@ def reject_reason() -> F.Column:
 
 
 def rejected_product_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Product pages that yield no observation, with the reason (status, empty body or no name)."""
     t = Tables(spark, root)
     cand = product_candidates(t)
     return cand.withColumn("reason", reject_reason()).filter(F.col("reason").isNotNull()).select(

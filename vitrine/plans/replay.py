@@ -72,6 +72,7 @@ REFERENCE_SQL = {"listing_page_urls": LISTING_PAGE_URLS_SQL}
 
 
 def listing_page_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Listing page URLs of every active category, pages 1 up to its site's page bound."""
     t = Tables(spark, root)
     return listing_urls(t.catalog_categories, t.crawl_sites).select("category_id", "page", "url")
 
@@ -130,6 +131,7 @@ def walk(t: Tables, lu: DataFrame, respect_robots: bool = False, lookups: Lookup
 
 
 def listing_walk(spark: SparkSession, root: str) -> DataFrame:
+    """Listing pages each category's walk visits, stopping after a missing, empty or last page."""
     t = Tables(spark, root)
     w = walk(t, listing_urls(t.catalog_categories, t.crawl_sites))
     return w.select("category_id", "page", "url", "page_id", "links", "has_next")
@@ -150,6 +152,7 @@ def first_seen(walked: DataFrame) -> DataFrame:
 
 
 def unseen_links(spark: SparkSession, root: str) -> DataFrame:
+    """Each product URL once per crawl, attributed to the category, page and position that first led to it."""
     t = Tables(spark, root)
     seen = first_seen(walk(t, listing_urls(t.catalog_categories, t.crawl_sites)))
     return seen.select("url", "category_id", "category_url", "page", "position")
@@ -282,6 +285,7 @@ def store_summary(store: CatalogStore, summary: DataFrame) -> None:
 
 
 def product_budget(spark: SparkSession, root: str) -> DataFrame:
+    """Listing pages taken under each site's product budget, with saved products per page and before it."""
     t = Tables(spark, root)
     lu = listing_urls(t.catalog_categories, t.crawl_sites)
     walked = checkpointed(walk(t, lu))

@@ -68,6 +68,7 @@ def denormalize(products, categories, specs, images) -> DataFrame:
 
 
 def denormalize_products(spark: SparkSession, root: str) -> DataFrame:
+    """Each product with its category and its ordered specifications and images in one row."""
     t = Tables(spark, root)
     d = denormalize(t.catalog_products, t.catalog_categories, t.catalog_specs, t.catalog_images)
     return d.select("product_id", "url", "name", "category", "specifications", "images")
@@ -111,6 +112,7 @@ def flatten(products, specs, images) -> DataFrame:
 
 
 def flatten_children(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's specifications as ``key: value; ...`` and images as ``url; ...``, as the CSV export shows them."""
     t = Tables(spark, root)
     return flatten(t.catalog_products, t.catalog_specs, t.catalog_images)
 
@@ -153,6 +155,7 @@ def global_rank(df: DataFrame, order) -> DataFrame:
 
 
 def export_selection(spark: SparkSession, root: str, pattern=None, limit=None) -> DataFrame:
+    """Products chosen for export: optional category filter, newest first, optional limit (0 or none means all)."""
     t = Tables(spark, root)
     sel = select_for_export(t.catalog_products, t.catalog_categories, pattern, limit)
     return sel.select("rank", "product_id", "url", "crawled_at")
@@ -358,11 +361,13 @@ def summarize_sessions(rows: DataFrame) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl session: attempts, distinct URLs, successes, errors, robots fetches and time range from the fetch log."""
     t = Tables(spark, root)
     return summarize_sessions(fetch_rows(t.fetch_log))
 
 
 def host_crawl_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per host and day: fetch attempts, failures, timeouts and response times from the fetch log."""
     t = Tables(spark, root)
     rows = fetch_rows(t.fetch_log)
     sc = F.col("status_code")

@@ -71,6 +71,7 @@ def parse_rules(robots_files: DataFrame, agent_token: str = AGENT_TOKEN) -> Data
 
 
 def robots_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered allow/disallow rules and crawl delay for this crawler from each host's latest good robots file."""
     return parse_rules(Tables(spark, root).robots_files)
 
 
@@ -96,6 +97,7 @@ def check_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def robots_allowed(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each distinct stored URL is allowed by its host's robots rules (no rules allow everything)."""
     t = Tables(spark, root)
     urls = t.crawl_pages.select("url", "host").dropDuplicates(["url"])
     return check_urls(urls, parse_rules(t.robots_files)).select("url", "host", "allowed")

@@ -26,11 +26,13 @@ def canonicalize_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_slugs(spark: SparkSession, root: str) -> DataFrame:
+    """Last non-empty path segment of each distinct stored URL ("" for an empty or root path)."""
     t = Tables(spark, root)
     return distinct_stored_urls(t).select("url", U.slug(F.col("url")).alias("slug"))
 
 
 def clean_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned path of each distinct stored URL: decoded, single slashes, no trailing slash except on root."""
     t = Tables(spark, root)
     return distinct_stored_urls(t).select("url", U.clean_path(U.url_path(F.col("url"))).alias("clean_path"))
 
@@ -40,14 +42,17 @@ def _distinct_link_urls(spark, root) -> DataFrame:
 
 
 def category_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each distinct resolved link is category-shaped by the home-page rule."""
     return _distinct_link_urls(spark, root).select("url", U.is_category_url(F.col("url")).alias("is_category"))
 
 
 def product_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each distinct resolved link is product-shaped by the listing-page rule."""
     return _distinct_link_urls(spark, root).select("url", U.is_product_url(F.col("url")).alias("is_product"))
 
 
 def featured_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each distinct resolved link is product-shaped by the looser home-page rule."""
     return _distinct_link_urls(spark, root).select("url", U.is_featured_url(F.col("url")).alias("is_featured"))
 
 
