@@ -99,3 +99,14 @@ def test_category_crawl_rerun_inserts_nothing(spark, sf001, tmp_path):
     table = store.read("categories")
     assert table.count() == spark.read.parquet(f"{sf001}/catalog_categories.parquet").count() + first.count()
     assert table.select("url").distinct().count() == table.select("url").count() - 1
+
+
+def test_category_export_is_one_ordered_file(spark, sf001, tmp_path):
+    out = str(tmp_path / "cats")
+    rows = RP.export_categories(spark, sf001, "csv", out=out).orderBy("ord").collect()
+    files = glob.glob(os.path.join(out, "part-*"))
+    assert len(files) == 1
+    lines = list(csv.reader(open(files[0], encoding="utf-8", newline="")))
+    assert [int(r[0]) for r in lines[1:]] == [r.id for r in rows]
+    keys = [(r.level, r.name.encode("utf-8"), r.id) for r in rows]
+    assert keys == sorted(keys)

@@ -227,14 +227,21 @@ def export_products_csv(spark: SparkSession, root: str, out: str | None = None,
     return back.select(F.col("id").cast("bigint").alias("id"), *text_of)
 
 
-def write_sorted(rows: DataFrame, path: str, fmt: str, options: dict) -> int:
-    """Write ``rows`` ordered by ``rank`` as part files; returns the count (0 writes nothing)."""
+def write_sorted(rows: DataFrame, path: str, fmt: str, options: dict, single_file: bool = False) -> int:
+    """Write ``rows`` ordered by ``rank``; returns the count (0 writes nothing).
+
+    Part files are written in parallel, in rank order across files.  With
+    ``single_file`` the sorted partitions are concatenated into one file
+    (used for the category table, whose size is fixed).
+    """
     rows = rows.cache()
     try:
         n = rows.count()
         if n == 0:
             return 0
         body = rows.orderBy("rank").drop("rank")
+        if single_file:
+            body = body.coalesce(1)
         w = body.write.mode("errorifexists")
         for k, v in options.items():
             w = w.option(k, v)
@@ -297,7 +304,7 @@ def export_categories(spark: SparkSession, root: str, fmt: str = "csv", out: str
             "breadcrumb_path", F.when(F.col("is_active"), "True").otherwise("False").alias("is_active"),
             _iso(F.col("created_at")).alias("created_at"),
         )
-        n = write_sorted(rows, path, "csv", CSV_OPTIONS)
+        n = write_sorted(rows, path, "csv", CSV_OPTIONS, single_file=True)
         if n == 0:
             return spark.createDataFrame([], "ord int, id bigint, name string, url string, level int, parent_id bigint, is_active boolean")
         back = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
@@ -309,7 +316,7 @@ def export_categories(spark: SparkSession, root: str, fmt: str = "csv", out: str
         rows = c.select("rank", F.to_json(F.struct(
             F.col("category_id").alias("id"), "name", "url", "slug", "parent_id", "level", "breadcrumb_path",
             "is_active", _iso(F.col("created_at")).alias("created_at")), {"ignoreNullFields": "false"}).alias("d"))
-        n = write_sorted(rows, path, "text", {})
+        n = write_sorted(rows, path, "text", {}, single_file=True)
         if n == 0:
             return spark.createDataFrame([], "ord int, id bigint, name string, url string, level int, parent_id bigint, is_active boolean")
         back = spark.read.text(path).select(F.from_json(
