@@ -59,7 +59,9 @@ def _probe_plan(fields, overrides):
     """
     by_field = {}
     for ov in overrides or ():
-        by_field.setdefault(ov["field"], []).append((ov["rank"], ov["selector"]))
+        # A row replaces the list of its (page kind, field) only.
+        if P.PROFILE_FIELDS.get(ov["field"]) == ov["page_kind"]:
+            by_field.setdefault(ov["field"], []).append((ov["rank"], ov["selector"]))
 
     def ranked(field):
         if field in by_field and field in P.PROFILE_FIELDS:
@@ -112,7 +114,7 @@ def _make_parser(fields, outer_fields, first_only_fields):
         }
 
     def parse(html, overrides):
-        key = tuple((o["field"], o["rank"], o["selector"]) for o in overrides or ())
+        key = tuple((o["field"], o["rank"], o["selector"], o["page_kind"]) for o in overrides or ())
         plan = plans.get(key)
         if plan is None:
             plan = [
@@ -170,7 +172,7 @@ def parse_nodes(
     else:
         pages = pages.withColumn(
             "overrides",
-            F.lit(None).cast("array<struct<field:string,rank:int,selector:string>>"),
+            F.lit(None).cast("array<struct<field:string,rank:int,selector:string,page_kind:string>>"),
         )
     if not pages.isStreaming:
         pages = spread_partitions(pages)

@@ -112,7 +112,7 @@ def host_overrides(profiles: DataFrame) -> DataFrame:
     """Group ``selector_profiles`` rows into one override list per host.
 
     Selectors are trimmed, repeated rows count once, and each list is ordered
-    by rank.  Result: ``host, overrides array<struct<field, rank, selector>>``.
+    by rank.  Result: ``host, overrides array<struct<field, rank, selector, page_kind>>``.
     """
     rows = (
         profiles.select(
@@ -123,7 +123,7 @@ def host_overrides(profiles: DataFrame) -> DataFrame:
     )
     return rows.groupBy("host").agg(
         F.array_sort(
-            F.collect_list(F.struct("field", "rank", "selector"))
+            F.collect_list(F.struct("field", "rank", "selector", "page_kind"))
         ).alias("overrides")
     )
 
