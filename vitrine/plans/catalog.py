@@ -168,21 +168,28 @@ def canonical_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_good_pages(t: Tables) -> DataFrame:
-    """Per url: the latest good page (latest fetched_at, ties larger page_id) and the fetch count."""
+    """Per url: the latest good page (latest fetched_at, ties larger page_id), its body length and the fetch count.
+
+    A narrow index of the crawl: later steps look pages up here instead of
+    reading the HTML column again.
+    """
     p = t.crawl_pages
     good = (F.col("status_code") == 200) & F.col("html").isNotNull()
-    g = p.select("url", "page_id", "fetched_at", good.alias("good")).groupBy("url").agg(
-        F.max(F.when(F.col("good"), F.struct("fetched_at", "page_id"))).alias("best"),
+    g = p.select(
+        "url", "page_id", "fetched_at", good.alias("good"), F.length("html").cast("int").alias("html_chars")
+    ).groupBy("url").agg(
+        F.max(F.when(F.col("good"), F.struct("fetched_at", "page_id", "html_chars"))).alias("best"),
         F.count_distinct("page_id").alias("fetches"),
     )
     return g.filter(F.col("best").isNotNull()).select(
-        "url", F.col("best.page_id").alias("page_id"), F.col("best.fetched_at").alias("fetched_at"), "fetches"
+        "url", F.col("best.page_id").alias("page_id"), F.col("best.fetched_at").alias("fetched_at"), "fetches",
+        F.col("best.html_chars").alias("html_chars"),
     )
 
 
 def latest_page_per_url(spark: SparkSession, root: str) -> DataFrame:
     """For every URL with a good response: its latest good page and the number of fetches of any status."""
-    return latest_good_pages(Tables(spark, root))
+    return latest_good_pages(Tables(spark, root)).select("url", "page_id", "fetched_at", "fetches")
 
 
 def active_categories(spark: SparkSession, root: str) -> DataFrame:

@@ -133,14 +133,17 @@ def rejected_product_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_log_rows(pages: DataFrame, fetch_log: DataFrame, no_name_pages: DataFrame) -> DataFrame:
-    """One outcome row per page: status, matching fetch response time, and an error text."""
+    """One outcome row per page: status, matching fetch response time, and an error text.
+
+    ``pages`` carries ``html_chars`` (body length, NULL for no body) instead of the body.
+    """
     fl = fetch_log.select(
         "url", F.col("crawled_at").alias("fetched_at"), "status_code", "log_id", "response_time"
     ).groupBy("url", "fetched_at", "status_code").agg(F.min_by("response_time", "log_id").alias("response_time"))
     sc = F.col("status_code")
     err = (
         F.when(sc >= 400, F.concat(F.lit("HTTP "), sc.cast("string")))
-        .when((sc == 200) & (F.col("html").isNull() | (F.col("html") == "")), "empty_body")
+        .when((sc == 200) & (F.coalesce(F.col("html_chars"), F.lit(0)) == 0), "empty_body")
         .when(F.col("_no_name"), "no_name")
     )
     nn = no_name_pages.select("page_id", F.lit(True).alias("_no_name"))
@@ -156,8 +159,9 @@ def crawl_log_rows(pages: DataFrame, fetch_log: DataFrame, no_name_pages: DataFr
 def crawl_log(spark: SparkSession, root: str) -> DataFrame:
     """Crawl-log rows for every stored page, appended to the crawl log table."""
     t = Tables(spark, root)
-    pages = t.crawl_pages.select("page_id", "session_id", "url", "status_code", "fetched_at", "html").dropDuplicates(
-        ["page_id"])
+    pages = t.crawl_pages.select(
+        "page_id", "session_id", "url", "status_code", "fetched_at", F.length("html").cast("int").alias("html_chars")
+    ).dropDuplicates(["page_id"])
     cand = product_candidates(t)
     no_name = cand.filter((F.col("status_code") == 200) & F.col("html").isNotNull() & (F.col("html") != "")
                           & ~F.coalesce("has_name", F.lit(False))).select("page_id")

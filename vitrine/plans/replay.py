@@ -96,7 +96,7 @@ class Lookups:
     """Per-run lookup tables shared by the steps of a replay: latest good page per URL, robots rules."""
 
     def __init__(self, t: Tables, checkpoint: bool = False):
-        self.latest = C.latest_good_pages(t).select("url", "page_id")
+        self.latest = C.latest_good_pages(t).select("url", "page_id", "html_chars")
         self.rules = RB.parse_rules(t.robots_files)
         if checkpoint:
             self.latest = checkpointed(self.latest)
@@ -109,7 +109,7 @@ def resolve_pages(t: Tables, urls: DataFrame, respect_robots: bool, lookups: Loo
     found = urls.select("url", "host").distinct().join(lookups.latest, "url")
     if respect_robots:
         found = found.join(blocked_urls(t, urls, lookups.rules), "url", "left_anti")
-    return found.select("url", "page_id")
+    return found.select("url", "page_id", "html_chars")
 
 
 def walk(t: Tables, lu: DataFrame, respect_robots: bool = False, lookups: Lookups | None = None) -> DataFrame:
@@ -122,7 +122,7 @@ def walk(t: Tables, lu: DataFrame, respect_robots: bool = False, lookups: Lookup
     w = Window.partitionBy("category_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("visited", F.coalesce(F.bool_and(ok).over(w), F.lit(True)))
     return rows.filter("visited").select(
-        "category_id", "category_url", "host", "page", "url", "page_id",
+        "category_id", "category_url", "host", "page", "url", "page_id", "html_chars",
         F.when(F.col("page_id").isNull(), F.lit(0)).otherwise(F.coalesce(F.size("link_urls"), F.lit(0))).cast("int")
         .alias("links"),
         F.coalesce("link_urls", F.array().cast("array<string>")).alias("link_urls"),
@@ -165,6 +165,7 @@ def product_observations_for(
     found = resolve_pages(t, seen, respect_robots, lookups)
     parsed = E.parsed_pages(t, E.PRODUCT_PARSE, outer=("full_desc",), pages=pages_by_id(t, found), with_code=True)
     obs = observe(parsed.join(found.select("page_id"), "page_id", "left_semi"))
+    obs = obs.join(found.select("page_id", "html_chars"), "page_id")
     return obs.join(seen.select("url", "category_id", "category_url", "page", "position"), "url")
 
 
@@ -197,7 +198,13 @@ def budget(walked: DataFrame, seen_obs: DataFrame, seen: DataFrame, sites: DataF
 
 
 class ProductCrawl:
-    """Every intermediate of one product crawl replay, built lazily from the inputs."""
+    """The intermediates of one product crawl replay.
+
+    The per-run lookups, the walked listing pages, the seen set and the
+    product observations are checkpointed as they are built, so the later
+    steps (budget, writes, run summary) and a lost executor never repeat
+    the page parsing.
+    """
 
     def __init__(self, t: Tables, categories: DataFrame | None = None, respect_robots: bool = True):
         self.t = t
@@ -219,11 +226,6 @@ class ProductCrawl:
         part.saved_obs = self.saved_obs.join(urls, "url", "left_semi")
         return part
 
-    def merged(self, prior: DataFrame | None = None) -> DataFrame:
-        prior = self.t.catalog_products if prior is None else prior
-        obs = self.saved_obs.select(*OBSERVATION_COLUMNS, "category_url")
-        return C.merge_products(prior, obs)
-
     def errors(self) -> DataFrame:
         """Per host: missing listing pages that stopped a walk, rejected and missing product pages."""
         missing_listing = self.walked.filter(F.col("page_id").isNull()).select("host")
@@ -233,10 +235,6 @@ class ProductCrawl:
         return missing_listing.unionByName(bad_products).groupBy("host").agg(F.count(F.lit(1)).alias("errors"))
 
 
-RETURN_COLUMNS = ["url", "category_url", "name", "price_regular", "price_promo", "discount_percent",
-                  "hash_content", "crawled_at"]
-
-
 def write_crawl(crawl: ProductCrawl, store: CatalogStore, skip_urls: DataFrame | None = None) -> DataFrame:
     """Write products, children, price history and crawl log of a crawl; return the saved rows."""
     t = crawl.t
@@ -256,12 +254,13 @@ def write_crawl(crawl: ProductCrawl, store: CatalogStore, skip_urls: DataFrame |
     hist = H.price_rows(obs.select(*OBSERVATION_COLUMNS), t.catalog_products).join(
         products.select("url", "product_id"), "url")
     store.append_new("price_history", hist, ["page_id"])
-    pages = t.crawl_pages.select("page_id", "session_id", "url", "status_code", "fetched_at", "html")
-    fetched = crawl.walked.select("page_id").unionByName(crawl.obs.select("page_id")).filter(
-        F.col("page_id").isNotNull()).distinct()
+    # Pages fetched in this run, with body lengths from the per-run index; no HTML is read here.
+    fetched = crawl.walked.select("page_id", "html_chars").unionByName(
+        crawl.obs.select("page_id", "html_chars")).filter(F.col("page_id").isNotNull()).dropDuplicates(["page_id"])
+    pages = t.crawl_pages.select("page_id", "session_id", "url", "status_code", "fetched_at").join(
+        fetched, "page_id").dropDuplicates(["page_id"])
     no_name = crawl.obs.filter(~F.col("has_name")).select("page_id")
-    logs = H.crawl_log_rows(pages.join(fetched, "page_id", "left_semi").dropDuplicates(["page_id"]), t.fetch_log,
-                            no_name)
+    logs = H.crawl_log_rows(pages, t.fetch_log, no_name)
     store.append_new("crawl_logs", logs, ["page_id"])
     saved_urls = obs.select("url", "category_url")
     return products.join(saved_urls, "url").select(
