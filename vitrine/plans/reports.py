@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import urls as U
+from vitrine.functions.numbers import python_float_text
 from vitrine.plans.sizing import broadcast_if_small, checkpoint_dir, checkpointed
 from vitrine.sources.catalog import CATALOG_SCHEMAS, CatalogStore, scratch_store
 from vitrine.sources.tables import Tables
@@ -172,7 +173,7 @@ def _iso(ts):
 
 
 def _price_csv(c):
-    return F.when(F.col(c).isNotNull(), F.format_string("%.1f", F.col(c)))
+    return python_float_text(F.col(c))
 
 
 CSV_OPTIONS = dict(
@@ -199,7 +200,7 @@ def products_csv_rows(t: Tables, pattern=None, limit=None) -> DataFrame:
         text("category_name").alias("category_name"), text("category_path").alias("category_path"),
         _price_csv("price_regular").alias("price_regular"), _price_csv("price_promo").alias("price_promo"),
         _price_csv("discount_percent").alias("discount_percent"), text("availability").alias("availability"),
-        text("warranty_info").alias("warranty_info"), F.col("rating_avg").cast("string").alias("rating_avg"),
+        text("warranty_info").alias("warranty_info"), python_float_text(F.col("rating_avg")).alias("rating_avg"),
         F.col("review_count").cast("string").alias("review_count"), text("short_desc").alias("short_desc"),
         text("specifications").alias("specifications"), text("image_urls").alias("image_urls"),
         _iso(F.col("crawled_at")).alias("crawled_at"),
