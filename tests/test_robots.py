@@ -51,3 +51,11 @@ def test_rules_and_checks(spark):
         "https://a.example/axb": True, "https://a.example/robots.txt": True, "https://b.example/x": True,
         "https://c.example/anything": True,
     }
+
+
+def test_named_agent_wins_even_in_a_group_with_star(spark):
+    body = "User-agent: *\nDisallow: /a\n\nUser-agent: *\nUser-agent: catalogbot\nDisallow: /b\n"
+    files = spark.createDataFrame([("d.example", T0, 200, body)],
+                                  "host string, fetched_at timestamp_ntz, status_code int, body string")
+    got = [(r.rule_pos, r.path) for r in RB.parse_rules(files).collect()]
+    assert got == [(1, "/b")]

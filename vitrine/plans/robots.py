@@ -53,7 +53,8 @@ def parse_rules(robots_files: DataFrame, agent_token: str = AGENT_TOKEN) -> Data
         F.max_by(F.col("value"), F.when((F.col("key") == "crawl-delay") & F.col("value").rlike("^[0-9]+$"), F.col("ln")))
         .alias("delay"),
     )
-    named = F.exists("agents", lambda a: F.lit(agent_token).contains(a)) & ~F.array_contains("agents", "*")
+    # A group applies by name when one of its agents (other than "*") is part of this crawler's token.
+    named = F.exists("agents", lambda a: (a != "*") & F.lit(agent_token).contains(a))
     chosen = groups.groupBy("host").agg(
         F.min(F.when(named, F.col("grp"))).alias("named"),
         F.min(F.when(F.array_contains("agents", "*"), F.col("grp"))).alias("star"),
