@@ -97,7 +97,8 @@ def test_listing_walk_stops_after_empty_page(spark, table_dir):
     def page(pid, url, html):
         return (pid, "s", url, "shop.example", T0 + dt.timedelta(minutes=pid), T0, 200, None, html)
 
-    links = '<div class="listproduct"><div class="item"><a href="/tivi/p{0}">x</a></div></div>'
+    links = ('<div class="listproduct"><div class="item"><a href="/tivi/p{0}">x</a></div></div>'
+             '<span class="product-count">Có 120 sản phẩm</span>')
     root = table_dir(
         crawl_pages=[
             page(1, "https://shop.example/tivi", links.format(1) + '<a class="next" href="?page=2">n</a>'),
@@ -114,6 +115,8 @@ def test_listing_walk_stops_after_empty_page(spark, table_dir):
     assert walked[2].links == 0 and walked[2].has_next is False
     seen = R.unseen_links(spark, root).collect()
     assert [(r.url, r.page, r.position) for r in seen] == [("https://shop.example/tivi/p1", 1, 1)]
+    counts = R.category_product_counts(spark, root).collect()
+    assert [(r.category_id, r.pages_walked, r.links_found, r.advertised) for r in counts] == [(10, 2, 1, 120)]
 
 
 def test_budget_takes_a_page_whole_when_under_budget(spark):

@@ -112,11 +112,18 @@ def resolve_pages(t: Tables, urls: DataFrame, respect_robots: bool, lookups: Loo
     return found.select("url", "page_id", "html_chars")
 
 
-def walk(t: Tables, lu: DataFrame, respect_robots: bool = False, lookups: Lookups | None = None) -> DataFrame:
-    """Visited listing pages: ``category_id, category_url, host, page, url, page_id, links, link_urls, has_next``."""
+def walk(
+    t: Tables, lu: DataFrame, respect_robots: bool = False, lookups: Lookups | None = None, with_count: bool = False
+) -> DataFrame:
+    """Visited listing pages: ``category_id, category_url, host, page, url, page_id, links, link_urls, has_next``.
+
+    With ``with_count`` the advertised product count of each page is added as ``advertised``.
+    """
     found = resolve_pages(t, lu, respect_robots, lookups)
-    parsed = E.parsed_pages(t, ("product_links", "next_page", "page_numbers"), pages=pages_by_id(t, found))
-    info = parsed.select("page_id", LK.product_link_urls().alias("link_urls"), LK.has_next().alias("has_next"))
+    fields = ("product_links", "next_page", "page_numbers") + (("product_count",) if with_count else ())
+    parsed = E.parsed_pages(t, fields, pages=pages_by_id(t, found))
+    extra = [LK.product_count().alias("advertised")] if with_count else []
+    info = parsed.select("page_id", LK.product_link_urls().alias("link_urls"), LK.has_next().alias("has_next"), *extra)
     rows = lu.join(found, "url", "left").join(info, "page_id", "left")
     ok = F.coalesce(F.col("page_id").isNotNull() & (F.size("link_urls") > 0) & F.col("has_next"), F.lit(False))
     w = Window.partitionBy("category_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
@@ -127,6 +134,7 @@ def walk(t: Tables, lu: DataFrame, respect_robots: bool = False, lookups: Lookup
         .alias("links"),
         F.coalesce("link_urls", F.array().cast("array<string>")).alias("link_urls"),
         F.when(F.col("page_id").isNotNull(), F.col("has_next")).alias("has_next"),
+        *(["advertised"] if with_count else []),
     )
 
 
@@ -384,3 +392,24 @@ def resume_product_crawl(
     return products.join(crawl.saved_obs.select("url", "category_url"), "url").select(
         "url", "category_url", "name", "price_regular", "hash_content"
     )
+
+
+def category_product_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per active category: pages its walk visits, distinct product links found, and the count page 1 advertises.
+
+    A category whose listing advertises more products than its walk finds
+    points at a truncated walk (missing or broken pages) or stale storage.
+    """
+    t = Tables(spark, root)
+    walked = walk(t, listing_urls(t.catalog_categories, t.crawl_sites), with_count=True)
+    per_cat = walked.groupBy("category_id", "category_url").agg(
+        F.count("page_id").alias("pages_walked"),
+        F.max(F.when(F.col("page") == 1, F.col("advertised"))).alias("advertised"),
+    )
+    links = walked.select("category_id", F.explode("link_urls").alias("link")).groupBy("category_id").agg(
+        F.count_distinct("link").alias("links_found")
+    )
+    return per_cat.join(links, "category_id", "left").select(
+        "category_id", F.col("category_url").alias("url"), "pages_walked",
+        F.coalesce("links_found", F.lit(0)).alias("links_found"), "advertised",
+    )
