@@ -465,7 +465,52 @@ cnt AS (SELECT url, count(DISTINCT page_id) AS fetches FROM crawl_pages GROUP BY
 SELECT g.url, g.page_id, g.fetched_at, c.fetches FROM good g JOIN cnt c USING (url) WHERE g.rn = 1
 """
 
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'categories' AS table_name, 'not_null' AS rule, 'name' AS detail, category_id AS row_id
+  FROM catalog_categories WHERE name IS NULL
+UNION ALL SELECT 'categories', 'not_null', 'url', category_id FROM catalog_categories WHERE url IS NULL
+UNION ALL SELECT 'products', 'not_null', 'url', product_id FROM catalog_products WHERE url IS NULL
+UNION ALL SELECT 'products', 'not_null', 'name', product_id FROM catalog_products WHERE name IS NULL
+UNION ALL SELECT 'specs', 'not_null', 'product_id', product_id FROM catalog_specs WHERE product_id IS NULL
+UNION ALL SELECT 'specs', 'not_null', 'spec_key', product_id FROM catalog_specs WHERE spec_key IS NULL
+UNION ALL SELECT 'images', 'not_null', 'product_id', product_id FROM catalog_images WHERE product_id IS NULL
+UNION ALL SELECT 'images', 'not_null', 'image_url', product_id FROM catalog_images WHERE image_url IS NULL
+UNION ALL SELECT 'categories', 'unique', 'url', category_id FROM catalog_categories
+  WHERE url IN (SELECT url FROM catalog_categories WHERE url IS NOT NULL GROUP BY url HAVING count(*) > 1)
+UNION ALL SELECT 'products', 'unique', 'url', product_id FROM catalog_products
+  WHERE url IN (SELECT url FROM catalog_products WHERE url IS NOT NULL GROUP BY url HAVING count(*) > 1)
+UNION ALL SELECT 'specs', 'unique', 'product_id,spec_key', s.product_id FROM catalog_specs s
+  JOIN (SELECT product_id, spec_key FROM catalog_specs WHERE product_id IS NOT NULL AND spec_key IS NOT NULL
+        GROUP BY product_id, spec_key HAVING count(*) > 1) d
+  ON s.product_id = d.product_id AND s.spec_key = d.spec_key
+UNION ALL SELECT 'categories', 'foreign_key', 'parent_id', c.category_id FROM catalog_categories c
+  WHERE c.parent_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM catalog_categories p WHERE p.category_id = c.parent_id)
+UNION ALL SELECT 'products', 'foreign_key', 'category_id', p.product_id FROM catalog_products p
+  WHERE p.category_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM catalog_categories c WHERE c.category_id = p.category_id)
+UNION ALL SELECT 'specs', 'foreign_key', 'product_id', s.product_id FROM catalog_specs s
+  WHERE s.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM catalog_products p WHERE p.product_id = s.product_id)
+UNION ALL SELECT 'images', 'foreign_key', 'product_id', i.product_id FROM catalog_images i
+  WHERE i.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM catalog_products p WHERE p.product_id = i.product_id)
+UNION ALL SELECT 'categories', 'length', 'name', category_id FROM catalog_categories WHERE length(name) > 255
+UNION ALL SELECT 'categories', 'length', 'url', category_id FROM catalog_categories WHERE length(url) > 500
+UNION ALL SELECT 'categories', 'length', 'canonical_url', category_id FROM catalog_categories WHERE length(canonical_url) > 500
+UNION ALL SELECT 'categories', 'length', 'slug', category_id FROM catalog_categories WHERE length(slug) > 255
+UNION ALL SELECT 'products', 'length', 'name', product_id FROM catalog_products WHERE length(name) > 500
+UNION ALL SELECT 'products', 'length', 'url', product_id FROM catalog_products WHERE length(url) > 500
+UNION ALL SELECT 'products', 'length', 'canonical_url', product_id FROM catalog_products WHERE length(canonical_url) > 500
+UNION ALL SELECT 'products', 'length', 'slug', product_id FROM catalog_products WHERE length(slug) > 255
+UNION ALL SELECT 'products', 'length', 'product_code', product_id FROM catalog_products WHERE length(product_code) > 100
+UNION ALL SELECT 'products', 'length', 'brand', product_id FROM catalog_products WHERE length(brand) > 100
+UNION ALL SELECT 'products', 'length', 'availability', product_id FROM catalog_products WHERE length(availability) > 50
+UNION ALL SELECT 'products', 'length', 'meta_title', product_id FROM catalog_products WHERE length(meta_title) > 255
+UNION ALL SELECT 'products', 'length', 'hash_content', product_id FROM catalog_products WHERE length(hash_content) > 64
+UNION ALL SELECT 'specs', 'length', 'spec_key', product_id FROM catalog_specs WHERE length(spec_key) > 255
+UNION ALL SELECT 'images', 'length', 'image_url', product_id FROM catalog_images WHERE length(image_url) > 500
+UNION ALL SELECT 'images', 'length', 'alt', product_id FROM catalog_images WHERE length(alt) > 255
+"""
+
 REFERENCE_SQL = {
+    "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
     "catalog_counts": CATALOG_COUNTS_SQL,
     "active_categories": ACTIVE_CATEGORIES_SQL,
     "recent_products": RECENT_PRODUCTS_SQL,
