@@ -110,3 +110,14 @@ def test_category_export_is_one_ordered_file(spark, sf001, tmp_path):
     assert [int(r[0]) for r in lines[1:]] == [r.id for r in rows]
     keys = [(r.level, r.name.encode("utf-8"), r.id) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_large_limit_uses_global_rank(spark, table_dir):
+    root = catalog(table_dir)
+    saved = RP.TOP_K_IN_ONE_TASK
+    RP.TOP_K_IN_ONE_TASK = 1
+    try:
+        sel = RP.export_selection(spark, root, limit=2).orderBy("rank").collect()
+    finally:
+        RP.TOP_K_IN_ONE_TASK = saved
+    assert [(r.rank, r.product_id) for r in sel] == [(1, 1), (2, 2)]

@@ -118,16 +118,21 @@ def flatten_children(spark: SparkSession, root: str) -> DataFrame:
     return flatten(t.catalog_products, t.catalog_specs, t.catalog_images)
 
 
+TOP_K_IN_ONE_TASK = 100_000
+
+
 def select_for_export(products, categories, pattern=None, limit=None) -> DataFrame:
     """Optional category filter, newest first (ties url, id), optional limit; 0 or None means all."""
     df = products if pattern is None else by_category(products, categories, pattern)
     order = [F.desc("crawled_at"), F.asc("url"), F.asc("product_id")]
-    if limit:
+    if limit and int(limit) <= TOP_K_IN_ONE_TASK:
+        # Small limits: a top-k per partition merged in one task, then rank the k rows.
         df = df.orderBy(*order).limit(int(limit))
         return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    # A global rank over all rows: a range-partitioned sort, then row numbers
-    # from per-partition offsets (no single-partition window).
-    return global_rank(df, order)
+    # All rows, or a large limit: a global rank from a range-partitioned sort and
+    # per-partition offsets (no single-partition window), then the cut.
+    ranked = global_rank(df, order)
+    return ranked.filter(F.col("rank") <= int(limit)) if limit else ranked
 
 
 def global_rank(df: DataFrame, order) -> DataFrame:
