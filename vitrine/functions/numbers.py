@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_JAVA_DOUBLE = r"^(-?)([0-9]+)\.([0-9]+)(?:E(-?[0-9]+))?$"
-
 
 def python_float_text(v: Column) -> Column:
     """A double printed like Python's ``repr(float)``: ``12990000.0``, ``12.5``, ``1e+16``, ``1e-05``.
@@ -19,14 +17,17 @@ def python_float_text(v: Column) -> Column:
     subnormal) get one digit more than Python's shortest form.
     """
     s = v.cast("string")
-    sign = F.regexp_extract(s, _JAVA_DOUBLE, 1)
-    ip = F.regexp_extract(s, _JAVA_DOUBLE, 2)
-    fp = F.regexp_extract(s, _JAVA_DOUBLE, 3)
-    ex = F.regexp_extract(s, _JAVA_DOUBLE, 4)
-    sci = ex != ""
-    lead = F.length(fp) - F.length(F.regexp_replace(fp, "^0+", ""))
-    raw = F.when(sci | (ip != "0"), F.concat(ip, fp)).otherwise(F.regexp_replace(fp, "^0+", ""))
-    digits = F.regexp_replace(raw, "0+$", "")
+    sci = F.instr(s, "E") > 0
+    mant = F.substring_index(s, "E", 1)
+    ex = F.substring_index(s, "E", -1)
+    sign = F.when(F.substring(mant, 1, 1) == "-", F.lit("-")).otherwise(F.lit(""))
+    body_digits = F.ltrim(mant, F.lit("-"))
+    ip = F.substring_index(body_digits, ".", 1)
+    fp = F.substring_index(body_digits, ".", -1)
+    fp_trim = F.ltrim(fp, F.lit("0"))
+    lead = F.length(fp) - F.length(fp_trim)
+    raw = F.when(sci | (ip != "0"), F.concat(ip, fp)).otherwise(fp_trim)
+    digits = F.rtrim(raw, F.lit("0"))
     exp10 = (
         F.when(sci, ex.try_cast("int"))
         .when(ip != "0", F.length(ip) - 1)
@@ -40,7 +41,7 @@ def python_float_text(v: Column) -> Column:
     plain = F.when(
         exp10 >= 0, F.concat(int_part, F.lit("."), F.coalesce(F.substring(digits, exp10 + 2, 1 << 20), F.lit("")))
     ).otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp10 - 1), digits))
-    plain = F.regexp_replace(plain, r"\.$", ".0")
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
     mant = F.when(n > 1, F.concat(F.substring(digits, 1, 1), F.lit("."), F.substring(digits, 2, 1 << 20))).otherwise(
         digits
     )

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitrine.functions.numbers import python_float_text
 from vitrine.functions.urls import py_strip, resolve_href
 
 WS = r"(?U)"
@@ -183,7 +182,7 @@ def _ld_code(text: Column) -> Column:
             .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"),
                   F.when(num != 0, s))
             .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"),
-                  F.when(num != 0, python_float_text(num)))
+                  F.when(num != 0, num.cast("string")))
             .when(t.startswith("OBJECT") | t.startswith("ARRAY"),
                   F.when(~F.to_json(x).isin("{}", "[]"), F.to_json(x)))
         )
@@ -231,8 +230,8 @@ def canonical_url(page_url: Column) -> Column:
 
 
 def price_text(p: Column) -> Column:
-    """A price as Python prints a float: ``12990000.0``; "" for NULL."""
-    return F.coalesce(python_float_text(p), F.lit(""))
+    """A price as Python prints a whole-number float below 1e16: ``12990000.0``; "" for NULL."""
+    return F.when(p.isNotNull(), F.format_string("%.1f", p)).otherwise(F.lit(""))
 
 
 def content_hash(name, price_regular, price_promo, short_desc) -> Column:
