@@ -1,8 +1,8 @@
 import os
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -43,13 +43,21 @@ def test_pieces_put_together_are_the_documents_tokens(spark):
 
 @given(st.lists(st.text(max_size=40), max_size=4))
 def test_word_by_word_equals_whole_text(texts):
-    json = packing.read_tokenizer()
-    encoder = encoders.setdefault("own", packing.WordEncoder(json))
-    for text, ids in zip(texts, encoder.encode(texts)):
-        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    for text in texts:
+        ids = np.frombuffer(words().of(text), "<u4").tolist()
+        assert ids == words().tokenizer.encode(text, add_special_tokens=False).ids
 
 
-encoders: dict = {}
+@cache
+def words():
+    return packing.WordIds(packing.read_tokenizer())
+
+
+def test_letters_of_many_scripts_keep_their_ids():
+    for first in range(0x21, 0x3000):
+        word = chr(first) + "aÉ" + chr(first) + "?!"
+        if not 0xD800 <= first < 0xE000:
+            assert np.frombuffer(words().of(word), "<u4").tolist() == words().tokenizer.encode(word, add_special_tokens=False).ids, word
 
 
 def test_empty_table(spark):

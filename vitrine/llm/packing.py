@@ -9,6 +9,8 @@ and no sequence holds two documents.  Nothing is shuffled.
 from __future__ import annotations
 
 import os
+from array import array
+from unicodedata import is_normalized
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,9 @@ from vitrine.llm.common import table
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 1_000_000
 DOCS_AT_ONCE = 64
+MARKS = ".,;:!?$%&*#"
 
 
 def piece_lengths(n: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
@@ -29,30 +32,51 @@ def piece_lengths(n: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
     return [longest] * (n // longest) + ones
 
 
-class WordEncoder:
-    """Token ids of a text as little-endian 32-bit integers, remembered by word.
+def byte_letters() -> dict[int, str]:
+    """The printable character that byte-level vocabularies write for each byte."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
 
-    The tokenizer never joins characters across white space, so a text's ids
-    are those of its space-separated parts in order.
+
+class WordIds(dict):
+    """Token ids of space-separated words as little-endian 32-bit integers, worked out when first asked for.
+
+    The tokenizer drops white space, lower-cases and parts letters from
+    punctuation.  So a text's ids are those of its words in order, and a word
+    of letters with punctuation behind it has the ids of the two parts.  The
+    lower-case letters need no further preparation and go straight to the
+    vocabulary's merge rules; any other word takes the tokenizer's whole way.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > WORDS_REMEMBERED:
-            self.known.clear()
-        known = self.known
-        new = list(set().union(*split).difference(known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([known[w] for w in words]) for words in split]
+        self.model = self.tokenizer.model
+        self.written = byte_letters()
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(MARKS)
+        low = stem.lower()
+        # A final sigma lower-cases differently here, and other forms of a letter are recomposed.
+        if not low.isalpha() or "\u03a3" in stem or not is_normalized("NFC", stem):
+            ids = self._ids(word)
+        elif stem != word:
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            letters = low if low.isascii() else low.encode().decode("latin-1").translate(self.written)
+            ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        self[word] = ids
+        return ids
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def of(self, text: str) -> bytes:
+        if len(self) > WORDS_REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def pack(docs: DataFrame, tokenizer_json: str, longest: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT) -> DataFrame:
@@ -70,15 +94,14 @@ def pack(docs: DataFrame, tokenizer_json: str, longest: int = SEQUENCE_TOKENS, e
         import pyarrow as pa
 
         task_os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(tokenizer_json)
+        words = WordIds(tokenizer_json)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             for at in range(0, batch.num_rows, DOCS_AT_ONCE):
                 part = batch.slice(at, DOCS_AT_ONCE)
                 rows = []
-                encoded = encoder.encode([t or "" for t in part.column(1).to_pylist()])
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoded):
-                    ids += end
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    ids = words.of(text or "") + end
                     start = 0
                     for length in piece_lengths(len(ids) // 4, longest):
                         piece = ids[4 * start : 4 * (start + length)]
