@@ -134,7 +134,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     rooted = fps.join(stars, fps["fp"] == stars["node"], "left").select(
         "doc_id", "fp", F.coalesce("root", "fp").alias("hub")
     )
-    first = rooted.groupBy("hub").agg(F.min("doc_id").alias("component_id"))
+    # Written first, so that the join can split a hub that very many copies share.
+    first = checkpointed(rooted.groupBy("hub").agg(F.min("doc_id").alias("component_id")))
     return rooted.join(first, "hub").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
