@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.plans.sizing import checkpointed
 
-__all__ = ["checkpointed", "table", "without"]
+__all__ = ["checkpointed", "settled", "table", "without"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed, with the shuffle files of the steps before it given up.
+
+    Spark deletes such files once the driver has collected the objects that stand
+    for them.  Jobs that move much data in several steps ask for it, so that
+    the disks hold one step's files and not all.
+    """
+    df = checkpointed(df)
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return df
+
+
 def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
     """``docs`` with all its columns, less the rows whose ``key`` is in ``dropped``."""
     gone = dropped.select(dropped[key].alias("_gone"))

@@ -6,7 +6,7 @@ earlier: in a document with a smaller id, or earlier in the same one.
 The search uses a sparse suffix array.  Every string of ``least`` bytes holds at
 least one suffix chosen by its own content (the smallest hash of ``LEAD`` bytes
 among those that begin in it), so equal strings choose equal suffixes, and about
-one suffix in 35 is enough.  Suffixes are range-partitioned with sampled
+one suffix in 20 is enough.  Suffixes are range-partitioned with sampled
 splitters by their leading bytes and sorted in their partitions; those that
 begin like no neighbour are dropped.  The ends of a partition are kept, so equal
 suffixes on both sides of a border meet again.
@@ -21,16 +21,18 @@ costs one row each and never a large group.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import checkpointed, table
+from vitrine.llm.common import settled, table
 
 LEAST_BYTES = 100
-LEAD = 32
+LEAD = 60
 #: Strings that a run covers at each step of the comparison, after the first.
 NARROWER = (9, 1)
-BYTES_AT_ONCE = 1 << 19
+BYTES_AT_ONCE = 1 << 18
+ROWS_AT_ONCE = 1 << 15
 
 
 def _sliding(values, width: int, best):
@@ -43,39 +45,48 @@ def _sliding(values, width: int, best):
     return values
 
 
-def chosen_suffixes(text: bytes, least: int = LEAST_BYTES):
-    """Starts of the suffixes that stand for the strings of ``least`` bytes, and a sort key of each.
+class Chooser:
+    """Chooses the suffixes of a text that stand for its strings of ``least`` bytes."""
 
-    The key's first two bytes are the suffix's own, the rest hashes its first
-    ``LEAD`` bytes.
-    """
-    import numpy as np
-
-    rng = np.random.default_rng(11)
-    code = rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    base = 0x9E3779B97F4A7C15
-    size = min(len(text), BYTES_AT_ONCE + least)
-    up, down = (np.full(size + 1, x, np.uint64) for x in (base, pow(base, -1, 1 << 64)))
-    up[0] = down[0] = 1
-    up, down = np.cumprod(up), np.cumprod(down)
-    runs = least - LEAD + 1
-    starts, keys = [], []
-    for at in range(0, max(0, len(text) - least + 1), BYTES_AT_ONCE):
-        part = np.frombuffer(text, np.uint8, min(len(text) - at, BYTES_AT_ONCE + least - 1), at)
-        total = np.concatenate([[np.uint64(0)], np.cumsum(code[part] * up[: len(part)])])
-        hashed = (total[LEAD:] - total[:-LEAD]) * down[: len(part) - LEAD + 1]
-        hashed = (hashed ^ (hashed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        hashed ^= hashed >> np.uint64(32)
-        lowest = _sliding(hashed, runs, np.minimum)
-        # A suffix is chosen when it is the lowest of some string that it begins in.
-        around = np.concatenate([np.zeros(runs - 1, np.uint64), lowest, np.zeros(runs - 1, np.uint64)])
-        mine = np.flatnonzero(_sliding(around, runs, np.maximum) == hashed)
-        lead = part[mine].astype(np.uint64) << np.uint64(56) | part[mine + 1].astype(np.uint64) << np.uint64(48)
-        starts.append(mine + at)
-        keys.append((lead | hashed[mine] >> np.uint64(16)).view(np.int64))
-    if not starts:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate(starts), np.concatenate(keys)
+    def __init__(self, least: int = LEAST_BYTES):
+        import numpy as np
+
+        self.least = least
+        rng = np.random.default_rng(11)
+        self.code = rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        base = 0x9E3779B97F4A7C15
+        powers = np.full((2, BYTES_AT_ONCE + least), base, np.uint64)
+        powers[1] = pow(base, -1, 1 << 64)
+        powers[:, 0] = 1
+        self.up, self.down = np.cumprod(powers, axis=1)
+
+    def of(self, text: bytes):
+        """Starts of the suffixes, and a sort key of each.
+
+        The key's first two bytes are the suffix's own, the rest hashes its
+        first ``LEAD`` bytes.
+        """
+        import numpy as np
+
+        if len(text) < self.least:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        runs = self.least - LEAD + 1
+        starts, keys = [], []
+        for at in range(0, len(text) - self.least + 1, BYTES_AT_ONCE):
+            part = np.frombuffer(text, np.uint8, min(len(text) - at, BYTES_AT_ONCE + self.least - 1), at)
+            total = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(self.code[part] * self.up[: len(part)], out=total[1:])
+            hashed = (total[LEAD:] - total[:-LEAD]) * self.down[: len(part) - LEAD + 1]
+            hashed ^= hashed >> np.uint64(29)
+            hashed *= np.uint64(0xBF58476D1CE4E5B9)
+            # A suffix is chosen when its hash is the lowest of some string that it begins in.
+            around = np.zeros(len(hashed) + runs - 1, np.uint64)
+            around[runs - 1 : len(hashed)] = _sliding(hashed, runs, np.minimum)
+            mine = np.flatnonzero(_sliding(around, runs, np.maximum) == hashed)
+            lead = part[mine].astype(np.uint64) << np.uint64(56) | part[mine + 1].astype(np.uint64) << np.uint64(48)
+            starts.append(mine + at)
+            keys.append((lead | hashed[mine] >> np.uint64(16)).view(np.int64))
+        return np.concatenate(starts), np.concatenate(keys)
 
 
 def repeated_suffixes(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
@@ -84,15 +95,19 @@ def repeated_suffixes(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
 
     def choose(batches):
         import numpy as np
-        import pyarrow as pa
 
+        chooser = Chooser(least)
         for batch in batches:
-            for row in range(batch.num_rows):
-                starts, keys = chosen_suffixes(batch.column(1)[row].as_py() or b"", least)
-                for at in range(0, len(starts), BYTES_AT_ONCE):
-                    end = min(len(starts), at + BYTES_AT_ONCE)
-                    ids = batch.column(0).take(pa.array(np.full(end - at, row)))
-                    yield pa.RecordBatch.from_arrays([ids, pa.array(starts[at:end]), pa.array(keys[at:end])], ["doc_id", "start", "key"])
+            found, size = [], 0
+            for row, text in enumerate(batch.column(1)):
+                starts, keys = chooser.of(text.as_py() or b"")
+                found.append((np.full(len(starts), row), starts, keys))
+                size += len(starts)
+                if size > ROWS_AT_ONCE or row + 1 == batch.num_rows:
+                    rows, starts, keys = map(np.concatenate, zip(*found))
+                    ids = batch.column(0).take(pa.array(rows))
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(starts), pa.array(keys)], ["doc_id", "start", "key"])
+                    found, size = [], 0
 
     def compare(batches):
         import numpy as np
@@ -116,12 +131,13 @@ def _runs(suspects: DataFrame, starts: DataFrame, width: int, least: int) -> Dat
     kind = suspects.schema["doc_id"].dataType.simpleString()
 
     def cut(batches):
-        import pyarrow as pa
         from xxhash import xxh3_64_intdigest
+        from zstandard import ZstdDecompressor
 
+        unpack = ZstdDecompressor().decompress
         for batch in batches:
             for row in range(batch.num_rows):
-                text, found = batch.column(1)[row].as_py(), []
+                text, found = unpack(batch.column(1)[row].as_py()), []
                 doc = batch.column(0)[row].as_py()
                 for a in batch.column(2)[row].as_py():
                     # The last string starts at a + width - 1; some string must fit in the text.
@@ -148,12 +164,22 @@ def _runs(suspects: DataFrame, starts: DataFrame, width: int, least: int) -> Dat
     return joined.mapInArrow(cut, f"middle bigint, whole bigint, doc_id {kind}, start bigint")
 
 
+@F.arrow_udf("binary")
+def packed(texts: pa.Array) -> pa.Array:
+    """Texts compressed for the way between tasks."""
+    from zstandard import ZstdCompressor
+
+    pack = ZstdCompressor(level=1).compress
+    return pa.array([pack(t.as_py() or b"") for t in texts], pa.binary())
+
+
 def repeated_bytes(docs: DataFrame, least: int = LEAST_BYTES) -> tuple[DataFrame, DataFrame]:
-    """Documents with repeats (``doc_id, text``), and the repeated ranges (``doc_id, begin, end``) in them."""
-    suffixes = checkpointed(repeated_suffixes(docs, least))
+    """Documents that may have repeats (``doc_id, text`` with packed texts), and the repeated ranges (``doc_id, begin, end``) in them."""
+    suffixes = settled(repeated_suffixes(docs, least))
     ids = suffixes.select(F.col("doc_id").alias("_doc")).distinct()
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    suspects = checkpointed(texts.join(ids, F.col("doc_id") == F.col("_doc"), "left_semi"))
+    texts = docs.select("doc_id", packed(F.col("text").cast("binary")).alias("text"))
+    suspects = settled(texts.join(ids, F.col("doc_id") == F.col("_doc"), "left_semi"))
+    del texts, ids
 
     width = least - LEAD + 1
     starts = suffixes.select("doc_id", (F.col("start") - (width - 1)).alias("start"))
@@ -161,10 +187,10 @@ def repeated_bytes(docs: DataFrame, least: int = LEAST_BYTES) -> tuple[DataFrame
     for narrower in (*NARROWER, None):
         runs = _runs(suspects, starts, width, least).persist()
         place = F.struct("doc_id", "start")
-        wholes = checkpointed(runs.groupBy("middle", "whole").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+        wholes = settled(runs.groupBy("middle", "whole").agg(F.min(place).alias("first"), F.count("*").alias("n")))
         repeated = wholes.where("n > 1").drop("n")
         later = runs.join(repeated, ["middle", "whole"]).where(place != F.col("first"))
-        found = checkpointed(
+        found = settled(
             later.select("doc_id", F.col("start").alias("begin"), (F.col("start") + width - 1 + least).alias("end"))
         )
         runs.unpersist()
@@ -201,18 +227,23 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
     suspects, ranges = repeated_bytes(docs, least)
     grouped = ranges.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
 
-    @F.arrow_udf("n_removed bigint, n_spans bigint, text_left binary")
+    @F.arrow_udf("text_sha256 string, n_removed bigint, n_spans bigint, text_left binary")
     def left(texts, ranges):
-        import pyarrow as pa
+        import hashlib
+
+        from zstandard import ZstdDecompressor
 
-        found = [remaining(t.as_py(), [(x["begin"], x["end"]) for x in r.as_py()]) for t, r in zip(texts, ranges)]
-        kinds = (("n_removed", pa.int64()), ("n_spans", pa.int64()), ("text_left", pa.binary()))
+        found, unpack = [], ZstdDecompressor().decompress
+        for packed_text, mine in zip(texts, ranges):
+            text = unpack(packed_text.as_py())
+            found.append((hashlib.sha256(text).hexdigest(), *remaining(text, [(x["begin"], x["end"]) for x in mine.as_py()])))
+        kinds = (("text_sha256", pa.string()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("text_left", pa.binary()))
         return pa.StructArray.from_arrays([pa.array([x[i] for x in found], k) for i, (_, k) in enumerate(kinds)], [n for n, _ in kinds])
 
     return (
         suspects.join(grouped, F.col("doc_id") == F.col("_doc"))
-        .select("doc_id", F.sha2("text", 256).alias("text_sha256"), left("text", "ranges").alias("r"))
-        .select("doc_id", "text_sha256", "r.*")
+        .select("doc_id", left("text", "ranges").alias("r"))
+        .select("doc_id", "r.*")
     )
 
 
