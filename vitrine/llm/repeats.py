@@ -6,7 +6,7 @@ earlier: in a document with a smaller id, or earlier in the same one.
 The search uses a sparse suffix array.  Every string of ``least`` bytes holds at
 least one suffix chosen by its own content (the smallest hash of ``LEAD`` bytes
 among those that begin in it), so equal strings choose equal suffixes, and about
-one suffix in 20 is enough.  Suffixes are range-partitioned with sampled
+one suffix in 25 is enough.  Suffixes are range-partitioned with sampled
 splitters by their leading bytes and sorted in their partitions; those that
 begin like no neighbour are dropped.  The ends of a partition are kept, so equal
 suffixes on both sides of a border meet again.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.common import settled, table
 
 LEAST_BYTES = 100
-LEAD = 60
+LEAD = 50
 #: Strings that a run covers at each step of the comparison, after the first.
 NARROWER = (9, 1)
 BYTES_AT_ONCE = 1 << 18
@@ -122,13 +122,13 @@ def repeated_suffixes(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
     return ordered.mapInArrow(compare, f"doc_id {kind}, start bigint")
 
 
-def _runs(suspects: DataFrame, starts: DataFrame, width: int, least: int) -> DataFrame:
-    """``middle, whole, doc_id, start``: hashes of the runs of ``width`` strings that begin at ``starts``.
+def _runs(texts: DataFrame, width: int, least: int) -> DataFrame:
+    """``middle, whole, doc_id, start``: hashes of the runs of ``width`` strings that begin at the ``starts`` of each text.
 
     ``middle`` is what all strings of the run share.  A run that reaches over an
     end of the text has a ``whole`` of its own.
     """
-    kind = suspects.schema["doc_id"].dataType.simpleString()
+    kind = texts.schema["doc_id"].dataType.simpleString()
 
     def cut(batches):
         from xxhash import xxh3_64_intdigest
@@ -159,33 +159,32 @@ def _runs(suspects: DataFrame, starts: DataFrame, width: int, least: int) -> Dat
                         ["middle", "whole", "doc_id", "start"],
                     )
 
-    grouped = starts.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("start").alias("starts"))
-    joined = suspects.join(grouped, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "starts")
-    return joined.mapInArrow(cut, f"middle bigint, whole bigint, doc_id {kind}, start bigint")
-
+    return texts.select("doc_id", "text", "starts").mapInArrow(cut, f"middle bigint, whole bigint, doc_id {kind}, start bigint")
 
-@F.arrow_udf("binary")
-def packed(texts: pa.Array) -> pa.Array:
-    """Texts compressed for the way between tasks."""
-    from zstandard import ZstdCompressor
 
-    pack = ZstdCompressor(level=1).compress
-    return pa.array([pack(t.as_py() or b"") for t in texts], pa.binary())
+def _with_starts(texts: DataFrame, starts: DataFrame) -> DataFrame:
+    """``texts`` that have any ``starts``, with them as an array no longer than the text."""
+    grouped = starts.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("start").alias("starts"))
+    return texts.select("doc_id", "text").join(grouped, F.col("doc_id") == F.col("_doc")).drop("_doc")
 
 
 def repeated_bytes(docs: DataFrame, least: int = LEAST_BYTES) -> tuple[DataFrame, DataFrame]:
     """Documents that may have repeats (``doc_id, text`` with packed texts), and the repeated ranges (``doc_id, begin, end``) in them."""
-    suffixes = settled(repeated_suffixes(docs, least))
-    ids = suffixes.select(F.col("doc_id").alias("_doc")).distinct()
-    texts = docs.select("doc_id", packed(F.col("text").cast("binary")).alias("text"))
-    suspects = settled(texts.join(ids, F.col("doc_id") == F.col("_doc"), "left_semi"))
-    del texts, ids
+
+    @F.arrow_udf("binary")
+    def packed(texts):
+        from zstandard import ZstdCompressor
+
+        pack = ZstdCompressor(level=1).compress
+        return pa.array([pack(t.as_py() or b"") for t in texts], pa.binary())
 
     width = least - LEAD + 1
-    starts = suffixes.select("doc_id", (F.col("start") - (width - 1)).alias("start"))
+    starts = repeated_suffixes(docs, least).withColumn("start", F.col("start") - (width - 1))
+    texts = docs.select("doc_id", packed(F.col("text").cast("binary")).alias("text"))
+    suspects = opened = settled(_with_starts(texts, starts))
     ranges = None
     for narrower in (*NARROWER, None):
-        runs = _runs(suspects, starts, width, least).persist()
+        runs = _runs(opened, width, least).persist()
         place = F.struct("doc_id", "start")
         wholes = settled(runs.groupBy("middle", "whole").agg(F.min(place).alias("first"), F.count("*").alias("n")))
         repeated = wholes.where("n > 1").drop("n")
@@ -198,31 +197,32 @@ def repeated_bytes(docs: DataFrame, least: int = LEAST_BYTES) -> tuple[DataFrame
         if narrower is None:
             return suspects, ranges
         shared = wholes.groupBy("middle").agg(F.count("*").alias("kinds")).where("kinds > 1")
-        opened = wholes.join(shared, "middle", "left_semi").select("first.doc_id", F.col("first.start").alias("start"))
-        offsets = F.sequence(F.lit(0), F.lit(width - 1), F.lit(narrower))
-        starts = opened.withColumn("by", F.explode(offsets)).select("doc_id", (F.col("start") + F.col("by")).alias("start"))
+        split = wholes.join(shared, "middle", "left_semi").select("first.doc_id", F.col("first.start").alias("start"))
+        offsets = F.explode(F.sequence(F.lit(0), F.lit(width - 1), F.lit(narrower)))
+        starts = split.withColumn("by", offsets).select("doc_id", (F.col("start") + F.col("by")).alias("start"))
+        opened = _with_starts(suspects, starts)
         width = narrower
 
 
-def remaining(text: bytes, ranges: list[tuple[int, int]]) -> tuple[int, int, bytes]:
-    """Bytes removed, maximal removed runs, and the rest of ``text``."""
-    merged: list[list[int]] = []
-    for begin, end in sorted(ranges):
-        if merged and begin <= merged[-1][1]:
-            merged[-1][1] = max(end, merged[-1][1])
-        else:
-            merged.append([begin, end])
-    edges = [0, *(x for pair in merged for x in pair), len(text)]
-    kept = b"".join(text[i:j] for i, j in zip(edges[::2], edges[1::2]))
-    return len(text) - len(kept), len(merged), kept
+def remaining(text: bytes, begins, ends) -> tuple[int, int, bytes]:
+    """Bytes removed, maximal removed runs, and the rest of ``text`` without the ranges from ``begins`` to ``ends``."""
+    import numpy as np
+
+    order = np.argsort(begins)
+    begins, reach = begins[order], np.maximum.accumulate(ends[order])
+    apart = np.flatnonzero(begins[1:] > reach[:-1])
+    edges = zip([0, *reach[apart].tolist(), int(reach[-1])], [int(begins[0]), *begins[apart + 1].tolist(), len(text)])
+    kept = b"".join([text[i:j] for i, j in edges])
+    return len(text) - len(kept), len(apart) + 1, kept
 
 
 def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
     """The documents that repeat something: ``doc_id, text_sha256, n_removed, n_spans, text_left``.
 
     ``text_sha256`` is the checksum of the whole text, ``text_left`` what
-    remains of it; a document without a row here stays as it is.  Texts are compared as UTF-8 bytes; a null text is empty.  Rows that repeat
-    a doc_id do not remove each other's text.  Other columns are ignored.
+    remains of it; a document without a row here stays as it is.  Texts are
+    compared as UTF-8 bytes; a null text is empty.  Rows that repeat a doc_id do
+    not remove each other's text.  Other columns are ignored.
     """
     suspects, ranges = repeated_bytes(docs, least)
     grouped = ranges.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
@@ -234,15 +234,18 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
         from zstandard import ZstdDecompressor
 
         found, unpack = [], ZstdDecompressor().decompress
-        for packed_text, mine in zip(texts, ranges):
-            text = unpack(packed_text.as_py())
-            found.append((hashlib.sha256(text).hexdigest(), *remaining(text, [(x["begin"], x["end"]) for x in mine.as_py()])))
-        kinds = (("text_sha256", pa.string()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("text_left", pa.binary()))
-        return pa.StructArray.from_arrays([pa.array([x[i] for x in found], k) for i, (_, k) in enumerate(kinds)], [n for n, _ in kinds])
-
+        for packed, mine in zip(texts, ranges):
+            text = unpack(packed.as_py())
+            begins, ends = (mine.values.field(i).to_numpy() for i in (0, 1))
+            found.append((hashlib.sha256(text).hexdigest(), *remaining(text, begins, ends)))
+        names = ["text_sha256", "n_removed", "n_spans", "text_left"]
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.binary())
+        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names)
+
+    # Called non-deterministic so that a later join's null check does not run it a second time.
     return (
         suspects.join(grouped, F.col("doc_id") == F.col("_doc"))
-        .select("doc_id", left("text", "ranges").alias("r"))
+        .select("doc_id", left.asNondeterministic()("text", "ranges").alias("r"))
         .select("doc_id", "r.*")
     )
 
