@@ -118,7 +118,7 @@ def repeated_suffixes(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
             yield batch.filter(np.asarray(same[1:] | same[:-1])).select(["doc_id", "start"])
 
     suffixes = docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(choose, f"doc_id {kind}, start bigint, key bigint")
-    ordered = suffixes.repartitionByRange("key", "doc_id", "start").sortWithinPartitions("key", "doc_id", "start")
+    ordered = suffixes.repartitionByRange("key", "doc_id", "start").sortWithinPartitions("key")
     return ordered.mapInArrow(compare, f"doc_id {kind}, start bigint")
 
 
@@ -131,33 +131,30 @@ def _runs(texts: DataFrame, width: int, least: int) -> DataFrame:
     kind = texts.schema["doc_id"].dataType.simpleString()
 
     def cut(batches):
-        from xxhash import xxh3_64_intdigest
+        import numpy as np
+        from xxhash import xxh3_64_intdigest as digest
         from zstandard import ZstdDecompressor
 
         unpack = ZstdDecompressor().decompress
         for batch in batches:
-            for row in range(batch.num_rows):
-                text, found = unpack(batch.column(1)[row].as_py()), []
-                doc = batch.column(0)[row].as_py()
-                for a in batch.column(2)[row].as_py():
-                    # The last string starts at a + width - 1; some string must fit in the text.
-                    if a + width - 1 < 0 or a + least > len(text):
-                        continue
+            rows, places, middles, wholes = [], [], [], []
+            for row, (packed, starts) in enumerate(zip(batch.column(1), batch.column(2))):
+                text, at = unpack(packed.as_py()), starts.values.to_numpy()
+                # The last string starts at at + width - 1; some string must fit in the text.
+                at = at[(at + width > 0) & (at + least <= len(text))]
+                for a in at.tolist():
                     end = a + width - 1 + least
-                    whole = text[a:end] if a >= 0 and end <= len(text) else f"{doc} {a}".encode()
-                    found.append((xxh3_64_intdigest(text[a + width - 1 : a + least], 1), xxh3_64_intdigest(whole, 2), doc, a))
-                for at in range(0, len(found), 1 << 16):
-                    part = found[at : at + (1 << 16)]
-                    middle, whole = ([x[k] - (1 << 63) for x in part] for k in (0, 1))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(middle, pa.int64()),
-                            pa.array(whole, pa.int64()),
-                            pa.array([doc] * len(part), batch.schema.field(0).type),
-                            pa.array([x[3] for x in part], pa.int64()),
-                        ],
-                        ["middle", "whole", "doc_id", "start"],
-                    )
+                    middles.append(digest(text[a + width - 1 : a + least], 1))
+                    inside = a >= 0 and end <= len(text)
+                    wholes.append(digest(text[a:end] if inside else f"{batch.column(0)[row]} {a}".encode(), 2))
+                rows.append(np.full(len(at), row))
+                places.append(at)
+                if len(middles) > ROWS_AT_ONCE or row + 1 == batch.num_rows:
+                    hashes = [pa.array(np.array(h, np.uint64).view(np.int64)) for h in (middles, wholes)]
+                    ids = batch.column(0).take(pa.array(np.concatenate(rows)))
+                    columns = [*hashes, ids, pa.array(np.concatenate(places))]
+                    yield pa.RecordBatch.from_arrays(columns, ["middle", "whole", "doc_id", "start"])
+                    rows, places, middles, wholes = [], [], [], []
 
     return texts.select("doc_id", "text", "starts").mapInArrow(cut, f"middle bigint, whole bigint, doc_id {kind}, start bigint")
 
@@ -169,7 +166,7 @@ def _with_starts(texts: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def repeated_bytes(docs: DataFrame, least: int = LEAST_BYTES) -> tuple[DataFrame, DataFrame]:
-    """Documents that may have repeats (``doc_id, text`` with packed texts), and the repeated ranges (``doc_id, begin, end``) in them."""
+    """Documents that may have repeats (``doc_id, text`` with packed texts), and where repeats of some ``length`` begin in them (``doc_id, begins, length``)."""
 
     @F.arrow_udf("binary")
     def packed(texts):
@@ -186,21 +183,22 @@ def repeated_bytes(docs: DataFrame, least: int = LEAST_BYTES) -> tuple[DataFrame
     for narrower in (*NARROWER, None):
         runs = _runs(opened, width, least).persist()
         place = F.struct("doc_id", "start")
-        wholes = settled(runs.groupBy("middle", "whole").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+        wholes = runs.groupBy("middle", "whole").agg(F.min(place).alias("first"), F.count("*").alias("n")).persist()
         repeated = wholes.where("n > 1").drop("n")
         later = runs.join(repeated, ["middle", "whole"]).where(place != F.col("first"))
-        found = settled(
-            later.select("doc_id", F.col("start").alias("begin"), (F.col("start") + width - 1 + least).alias("end"))
-        )
+        found = later.groupBy("doc_id").agg(F.collect_list("start").alias("begins"))
+        found = settled(found.withColumn("length", F.lit(width - 1 + least)))
         runs.unpersist()
         ranges = found if ranges is None else ranges.union(found)
         if narrower is None:
+            wholes.unpersist()
             return suspects, ranges
         shared = wholes.groupBy("middle").agg(F.count("*").alias("kinds")).where("kinds > 1")
         split = wholes.join(shared, "middle", "left_semi").select("first.doc_id", F.col("first.start").alias("start"))
         offsets = F.explode(F.sequence(F.lit(0), F.lit(width - 1), F.lit(narrower)))
         starts = split.withColumn("by", offsets).select("doc_id", (F.col("start") + F.col("by")).alias("start"))
-        opened = _with_starts(suspects, starts)
+        opened = settled(_with_starts(suspects, starts))
+        wholes.unpersist()
         width = narrower
 
 
@@ -225,19 +223,21 @@ def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
     not remove each other's text.  Other columns are ignored.
     """
     suspects, ranges = repeated_bytes(docs, least)
-    grouped = ranges.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+    grouped = ranges.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("begins", "length")).alias("ranges"))
 
     @F.arrow_udf("text_sha256 string, n_removed bigint, n_spans bigint, text_left binary")
     def left(texts, ranges):
         import hashlib
 
+        import numpy as np
         from zstandard import ZstdDecompressor
 
         found, unpack = [], ZstdDecompressor().decompress
         for packed, mine in zip(texts, ranges):
             text = unpack(packed.as_py())
-            begins, ends = (mine.values.field(i).to_numpy() for i in (0, 1))
-            found.append((hashlib.sha256(text).hexdigest(), *remaining(text, begins, ends)))
+            mine = [(np.array(x["begins"]), x["length"]) for x in mine.as_py()]
+            begins, ends = [b for b, _ in mine], [b + length for b, length in mine]
+            found.append((hashlib.sha256(text).hexdigest(), *remaining(text, np.concatenate(begins), np.concatenate(ends))))
         names = ["text_sha256", "n_removed", "n_spans", "text_left"]
         kinds = (pa.string(), pa.int64(), pa.int64(), pa.binary())
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names)
