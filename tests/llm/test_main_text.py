@@ -20,6 +20,7 @@ CASES = {
     "tags in scripts": (f"<script>var t='</p><p>no</p>';</script><article>{LONG}<script>x<1</script></article>", LONG),
     "unclosed inline tags": (f"<article><h1>T</h1><p><b>{LONG}<br><p>Two</p><p><i>Three</article><footer>f</footer>", f"T {LONG} Two Three"),
     "forms": (f"<article><p>{LONG}</p><form><label>Mail</label><button>Go</button></form></article>", LONG),
+    "marked sections": (f"<article><p>{LONG}<![&# x]><![if !IE]> a<![endif]></p></article>", f"{LONG} a"),
     "broken markup": (f"</div></p><article><p>{LONG}</span></article><", f"{LONG}"),
 }
 

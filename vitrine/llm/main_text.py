@@ -128,6 +128,10 @@ class _Lines(HTMLParser):
         if self.skipping > at:
             self.skipping = 0
 
+    def parse_html_declaration(self, i):
+        # Browsers read ``<![`` as a comment up to the next ``>``; the parser would stop at some of them.
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
+
     def handle_data(self, data):
         if not self.skipping:
             self.text.append(data)
