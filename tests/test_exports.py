@@ -112,12 +112,26 @@ def test_category_export_is_one_ordered_file(spark, sf001, tmp_path):
     assert keys == sorted(keys)
 
 
-def test_large_limit_uses_global_rank(spark, table_dir):
+def test_limit_keeps_the_newest(spark, table_dir):
     root = catalog(table_dir)
-    saved = RP.TOP_K_IN_ONE_TASK
-    RP.TOP_K_IN_ONE_TASK = 1
-    try:
-        sel = RP.export_selection(spark, root, limit=2).orderBy("rank").collect()
-    finally:
-        RP.TOP_K_IN_ONE_TASK = saved
+    sel = RP.export_selection(spark, root, limit=2).orderBy("rank").collect()
     assert [(r.rank, r.product_id) for r in sel] == [(1, 1), (2, 2)]
+
+
+def test_csv_keeps_numbers_and_line_breaks(spark, table_dir, tmp_path):
+    prods = [product(1, "https://s.example/a", price_regular=19.99, price_promo=0.00001, discount_percent=7.0,
+                     short_desc="one\ntwo", model='say "x",')]
+    out = str(tmp_path / "csv")
+    assert RP.write_products_csv(spark, table_dir(catalog_products=prods), out) == 1
+    raw = open(glob.glob(os.path.join(out, "part-*"))[0], encoding="utf-8", newline="").read()
+    header, row = csv.reader(raw.splitlines(keepends=True))
+    got = dict(zip(header, row))
+    assert (got["price_regular"], got["price_promo"], got["discount_percent"]) == ("19.99", "1e-05", "7.0")
+    assert got["short_desc"] == "one\ntwo" and got["model"] == 'say "x",'
+
+
+def test_category_pattern_takes_a_backslash_literally(spark, table_dir):
+    cats = [(1, "TV \\ Audio", "u", "c", "s", None, "b", 1, True, T0, T0), (2, "TV", "v", "c", "s", None, "b", 1, True, T0, T0)]
+    root = table_dir(catalog_categories=cats, catalog_products=[product(1, "a", category_id=1), product(2, "b", category_id=2)])
+    assert [r.product_id for r in RP.export_selection(spark, root, pattern="v \\ a").collect()] == [1]
+    assert RP.export_selection(spark, root, pattern="t_").count() == 2

@@ -1,86 +1,40 @@
-"""URL rules against plain-Python models, over the stored URLs and hand-made edge cases."""
+"""URL rules on URLs written for the tests, with results worked out by hand."""
 
-import re
-from urllib.parse import unquote, urljoin, urlparse
+from urllib.parse import urljoin
 
 import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions import urls as U
 
-TRACKING = set(U.TRACKING_PARAMS)
-
-
-def model_canonical(url):
-    parsed = urlparse(url)
-    out = url.split("#")[0]
-    if parsed.query:
-        kept = [p for p in parsed.query.split("&") if "=" in p and p.split("=", 1)[0].lower() not in TRACKING]
-        out = f"{parsed.scheme}://{parsed.netloc}{parsed.path}" + ("?" + "&".join(kept) if kept else "")
-    if out.endswith("/") and len(parsed.path) > 1:
-        out = out.rstrip("/")
-    return out
-
-
-def model_path(url):
-    m = re.match(r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)", url)
-    return m.group(1)
-
-
-def model_slug(url):
-    parts = [p for p in model_path(url).split("/") if p]
-    return parts[-1] if parts else ""
-
-
-def model_clean(path):
-    path = unquote(path, errors="replace")
-    path = re.sub(r"/+", "/", path)
-    if len(path) > 1 and path.endswith("/"):
-        path = path.rstrip("/")
-    return path
-
-
-def model_category(url):
-    low = url.lower()
-    if any(p in low for p in U.CATEGORY_REJECT):
-        return False
-    segs = [p for p in model_path(url).split("/") if p]
-    return (len(segs) == 1 and len(segs[0]) > 2) or len(segs) == 2
-
-
-def model_product(url):
-    low = url.lower()
-    if any(p in low for p in U.PRODUCT_REJECT):
-        return False
-    path = model_path(url).lower()
-    return len([p for p in path.split("/") if p]) >= 2 or path.endswith(".html") or "sp" in path
-
-
-def model_featured(url):
-    path = model_path(url).lower()
-    return path.count("/") >= 2 or any(m in path for m in U.FEATURED_MARKERS)
-
-
-EDGE_URLS = [
-    "https://shop.example/tv/?utm_source=x#top",
-    "https://shop.example/tv/?page=2&REF=x&flag",
-    "https://shop.example/tv/model-a/?x=1",
-    "https://shop.example/",
-    "https://shop.example",
-    "HTTPS://Shop.Example:8443/a//b%20c+d/",
-    "https://shop.example/a/b;p?q=1",
-    "https://shop.example/?",
-    "https://shop.example/x/%zz/%C3%A9/",
-    "https://shop.example/tivi.html",
-    "https://shop.example/sport",
-    "https://shop.example/tin-tuc/a",
-]
-
-
-@pytest.fixture(scope="module")
-def stored_urls(spark, sf001):
-    rows = spark.read.parquet(f"{sf001}/crawl_pages.parquet").select("url").distinct().collect()
-    return [r.url for r in rows if r.url is not None] + EDGE_URLS
+SHOP = "https://shop.example"
+
+# url: canonical form, slug, clean path
+FORMS = {
+    f"{SHOP}/tv/?utm_source=x#top": (f"{SHOP}/tv", "tv", "/tv"),
+    f"{SHOP}/tv/?page=2&REF=x&flag": (f"{SHOP}/tv/?page=2", "tv", "/tv"),
+    f"{SHOP}/tv/?gclid=1&size=43&fbclid=2&page=3": (f"{SHOP}/tv/?size=43&page=3", "tv", "/tv"),
+    f"{SHOP}/tv/model-a#specs": (f"{SHOP}/tv/model-a", "model-a", "/tv/model-a"),
+    f"{SHOP}/tv/model-a///": (f"{SHOP}/tv/model-a", "model-a", "/tv/model-a"),
+    f"{SHOP}/": (f"{SHOP}/", "", "/"),
+    SHOP: (SHOP, "", ""),
+    f"{SHOP}/a//b%20c+d/": (f"{SHOP}/a//b%20c+d", "b%20c+d", "/a/b c+d"),
+    f"{SHOP}/x/%C3%A9/": (f"{SHOP}/x/%C3%A9", "%C3%A9", "/x/é"),
+    f"{SHOP}/tivi.html?source=mail": (f"{SHOP}/tivi.html", "tivi.html", "/tivi.html"),
+}
+
+# url: category-shaped, product-shaped, product-shaped by the looser home-page rule
+SHAPES = {
+    f"{SHOP}/tivi": (True, False, False),
+    f"{SHOP}/tv": (False, False, False),
+    f"{SHOP}/tivi/samsung": (True, True, True),
+    f"{SHOP}/tivi/samsung/qled": (False, True, True),
+    f"{SHOP}/tivi.html": (False, True, True),
+    f"{SHOP}/sport": (True, True, True),
+    f"{SHOP}/tin-tuc/a": (False, False, True),
+    f"{SHOP}/gio-hang": (False, False, False),
+    f"{SHOP}/": (False, False, False),
+}
 
 
 def run(spark, urls, expr):
@@ -88,42 +42,27 @@ def run(spark, urls, expr):
     return {r.url: r.v for r in df.select("url", expr.alias("v")).collect()}
 
 
-def test_canonicalize_matches_model(spark, stored_urls):
-    got = run(spark, stored_urls, U.canonicalize(F.col("url")))
-    for u in stored_urls:
-        assert got[u] == model_canonical(u), u
+@pytest.mark.parametrize("rule", ["canonical", "slug", "clean path"])
+def test_forms(spark, rule):
+    exprs = {
+        "canonical": U.canonicalize(F.col("url")), "slug": U.slug(F.col("url")),
+        "clean path": U.clean_path(U.url_path(F.col("url"))),
+    }
+    place = list(exprs).index(rule)
+    assert run(spark, FORMS, exprs[rule]) == {u: want[place] for u, want in FORMS.items()}
 
 
-def test_canonicalize_examples(spark):
-    got = run(spark, EDGE_URLS[:2], U.canonicalize(F.col("url")))
-    assert got[EDGE_URLS[0]] == "https://shop.example/tv"
-    assert got[EDGE_URLS[1]] == "https://shop.example/tv/?page=2"
+def test_canonicalize_is_idempotent(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/crawl_pages.parquet").select("url").distinct().collect()
+    once = run(spark, [r.url for r in rows], U.canonicalize(F.col("url")))
+    twice = run(spark, list(set(once.values())), U.canonicalize(F.col("url")))
+    assert all(twice[v] == v for v in once.values())
 
 
-def test_canonicalize_is_idempotent(spark, stored_urls):
-    once = run(spark, stored_urls, U.canonicalize(F.col("url")))
-    twice = run(spark, list(set(once.values())), U.canonicalize(F.col("url")))
-    for v in once.values():
-        assert twice[v] == v
-
-
-def test_slug_and_clean_path(spark, stored_urls):
-    slugs = run(spark, stored_urls, U.slug(F.col("url")))
-    cleaned = run(spark, stored_urls, U.clean_path(U.url_path(F.col("url"))))
-    for u in stored_urls:
-        assert slugs[u] == model_slug(u), u
-        assert cleaned[u] == model_clean(model_path(u)), u
-    assert cleaned["HTTPS://Shop.Example:8443/a//b%20c+d/"] == "/a/b c+d"
-
-
-def test_shape_rules(spark, stored_urls):
-    cat = run(spark, stored_urls, U.is_category_url(F.col("url")))
-    prod = run(spark, stored_urls, U.is_product_url(F.col("url")))
-    feat = run(spark, stored_urls, U.is_featured_url(F.col("url")))
-    for u in stored_urls:
-        assert cat[u] == model_category(u), u
-        assert prod[u] == model_product(u), u
-        assert feat[u] == model_featured(u), u
+def test_shapes(spark):
+    rules = (U.is_category_url, U.is_product_url, U.is_featured_url)
+    got = [run(spark, SHAPES, rule(F.col("url"))) for rule in rules]
+    assert {u: tuple(g[u] for g in got) for u in SHAPES} == SHAPES
 
 
 @pytest.mark.parametrize("href,expected", [

@@ -166,7 +166,6 @@ def parse_nodes(
     outer_fields = frozenset(outer_fields)
     first_only_fields = frozenset(first_only_fields)
     if profiles is not None:
-        P.validate_overrides(profiles)
         ov = broadcast_if_small(P.host_overrides(profiles))
         pages = pages.join(ov, "host", "left")
     else:

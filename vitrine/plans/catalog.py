@@ -101,7 +101,7 @@ def merge_products(catalog_products: DataFrame, observations: DataFrame) -> Data
         F.bool_or(~F.col("is_prior")).alias("observed"),
         F.max(F.when(F.col("is_prior"), F.col("ord"))).isNotNull().alias("had_prior"),
     )
-    last_seen = F.coalesce("last_obs_at", "prior_crawled_at")
+    last_seen = F.greatest("last_obs_at", "prior_crawled_at")
     return merged.select(
         "url",
         F.coalesce(F.col("min_id"), new_id(F.col("url"))).alias("product_id"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import urls as U
+from vitrine.functions.numbers import python_float_text
 from vitrine.plans.sizing import broadcast_if_small, checkpoint_dir, checkpointed
 from vitrine.sources.catalog import CATALOG_SCHEMAS, CatalogStore, scratch_store
 from vitrine.sources.tables import Tables
@@ -76,7 +77,8 @@ def denormalize_products(spark: SparkSession, root: str) -> DataFrame:
 
 def like_contains(pattern: str) -> str:
     """``%pattern%`` for a case-insensitive LIKE; ``%`` and ``_`` in the pattern stay wildcards."""
-    return f"%{pattern.lower()}%"
+    escaped = pattern.lower().replace("\\", "\\\\")
+    return f"%{escaped}%"
 
 
 def by_category(products: DataFrame, categories: DataFrame, pattern: str) -> DataFrame:
@@ -117,19 +119,12 @@ def flatten_children(spark: SparkSession, root: str) -> DataFrame:
     return flatten(t.catalog_products, t.catalog_specs, t.catalog_images)
 
 
-TOP_K_IN_ONE_TASK = 100_000
-
-
 def select_for_export(products, categories, pattern=None, limit=None) -> DataFrame:
     """Optional category filter, newest first (ties url, id), optional limit; 0 or None means all."""
     df = products if pattern is None else by_category(products, categories, pattern)
     order = [F.desc("crawled_at"), F.asc("url"), F.asc("product_id")]
-    if limit and int(limit) <= TOP_K_IN_ONE_TASK:
-        # Small limits: a top-k per partition merged in one task, then rank the k rows.
-        df = df.orderBy(*order).limit(int(limit))
-        return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    # All rows, or a large limit: a global rank from a range-partitioned sort and
-    # per-partition offsets (no single-partition window), then the cut.
+    # A global rank from a range-partitioned sort and per-partition offsets (no
+    # single-partition window), then the cut.
     ranked = global_rank(df, order)
     return ranked.filter(F.col("rank") <= int(limit)) if limit else ranked
 
@@ -177,7 +172,8 @@ def _iso(ts):
 
 
 def _price_csv(c):
-    return F.when(F.col(c).isNotNull(), F.format_string("%.1f", F.col(c)))
+    whole = (F.col(c) == F.floor(c)) & (F.abs(c) < 1e15)
+    return F.when(whole, F.format_string("%.1f", F.col(c))).otherwise(python_float_text(F.col(c)))
 
 
 CSV_OPTIONS = dict(
@@ -211,9 +207,23 @@ def products_csv_rows(t: Tables, pattern=None, limit=None) -> DataFrame:
     )
 
 
+def csv_lines(rows: DataFrame) -> DataFrame:
+    """``rank`` and one CSV ``line`` per row, with every text as it is.
+
+    Spark's CSV writer would turn a line feed inside a text into the file's line
+    end, so the lines are put together here and written as text.
+    """
+    def field(c):
+        c = F.coalesce(F.col(c), F.lit(""))
+        return F.when(c.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c)
+
+    return rows.select("rank", F.concat_ws(",", *[field(c) for c in EXPORT_CSV_COLUMNS]).alias("line"))
+
+
 def write_products_csv(spark: SparkSession, root: str, out: str, pattern=None, limit=None) -> int:
     """Write selected products as CSV (19 columns, header, CRLF); returns the number of rows written."""
-    return write_sorted(products_csv_rows(Tables(spark, root), pattern, limit), out, "csv", CSV_OPTIONS)
+    lines = csv_lines(products_csv_rows(Tables(spark, root), pattern, limit))
+    return write_sorted(lines, out, "text", {"lineSep": "\r\n"}, header=",".join(EXPORT_CSV_COLUMNS) + "\r\n")
 
 
 def export_products_csv(spark: SparkSession, root: str, out: str | None = None, pattern=None, limit=None):
@@ -232,12 +242,13 @@ def export_products_csv(spark: SparkSession, root: str, out: str | None = None,
     return back.select(F.col("id").cast("bigint").alias("id"), *text_of)
 
 
-def write_sorted(rows: DataFrame, path: str, fmt: str, options: dict, single_file: bool = False) -> int:
+def write_sorted(rows: DataFrame, path: str, fmt: str, options: dict, single_file: bool = False, header: str = "") -> int:
     """Write ``rows`` ordered by ``rank``; returns the count (0 writes nothing).
 
     Part files are written in parallel, in rank order across files.  With
     ``single_file`` the sorted partitions are concatenated into one file
-    (used for the category table, whose size is fixed).
+    (used for the category table, whose size is fixed).  ``header`` begins
+    every file of text lines.
     """
     rows = rows.cache()
     try:
@@ -245,6 +256,10 @@ def write_sorted(rows: DataFrame, path: str, fmt: str, options: dict, single_fil
         if n == 0:
             return 0
         body = rows.orderBy("rank").drop("rank")
+        if header:
+            # The low bits count the rows of a partition, which is one file: its first line follows the header.
+            first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+            body = body.select(F.when(first, F.concat(F.lit(header), "line")).otherwise(F.col("line")))
         if single_file:
             body = body.coalesce(1)
         w = body.write.mode("errorifexists")

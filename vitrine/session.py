@@ -36,9 +36,15 @@ def get_session(master: str | None = None, app_name: str = "vitrine", shuffle_pa
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the session's checkpoint folder; set a scratch one only if none is set."""
+    """Use the session's checkpoint folder; a local session without one gets a scratch folder.
+
+    On a cluster the executors could not see a scratch folder of the driver, so
+    there a missing setting is an error.
+    """
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not d and sc.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not d:
         d = tempfile.mkdtemp(prefix="vitrine-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
     if not sc.getCheckpointDir():

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.dom import compile_selector
 
 # Default selector lists per page kind and field, in priority order.
 DEFAULT_PROFILE = {
@@ -126,25 +125,3 @@ def host_overrides(profiles: DataFrame) -> DataFrame:
             F.collect_list(F.struct("field", "rank", "selector", "page_kind"))
         ).alias("overrides")
     )
-
-
-_VALIDATED: set = set()
-
-
-def validate_overrides(profiles: DataFrame, max_rows: int = 100_000) -> None:
-    """Compile every distinct override selector on the driver, failing fast.
-
-    Only the distinct selector texts are brought back; their number is
-    bounded by ``max_rows`` so that a runaway profile table cannot flood the
-    driver.
-    """
-    key = tuple(sorted(profiles.inputFiles()))
-    if key and key in _VALIDATED:
-        return
-    texts = profiles.select(F.trim("selector").alias("s")).distinct().limit(max_rows + 1).collect()
-    if len(texts) > max_rows:
-        raise ValueError("selector profile has too many distinct selectors")
-    for row in texts:
-        compile_selector(row["s"])
-    if key:
-        _VALIDATED.add(key)
