@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import urls as U
 from vitrine.operators.products import OBSERVATION_COLUMNS
 from vitrine.plans import extraction as E
-from vitrine.sources.catalog import scratch_store
+from vitrine.sources.catalog import open_store
 from vitrine.plans.sizing import checkpointed
 from vitrine.sources.tables import Tables
 
@@ -132,11 +132,11 @@ def merged_catalog(t: Tables) -> DataFrame:
     return merge_products(t.catalog_products, observations(t))
 
 
-def upsert_products(spark: SparkSession, root: str) -> DataFrame:
+def upsert_products(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
     """Merge this crawl's observations into the prior catalog and write the products table."""
     t = Tables(spark, root)
     merged = merged_catalog(t)
-    store = scratch_store(spark, "products")
+    store = open_store(spark, "products", store_folder)
     written = store.write("products", merged.withColumnRenamed("product_id", "id"))
     return written.withColumnRenamed("id", "product_id").select(*UPSERT_COLUMNS)
 
@@ -247,18 +247,22 @@ def new_categories(t: Tables, existing: DataFrame) -> DataFrame:
     )
 
 
-def insert_categories(spark: SparkSession, root: str) -> DataFrame:
-    """Add categories found on each site's latest home page that the catalog lacks; write the table."""
+def insert_categories(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    """Add categories found on each site's latest home page that the catalog lacks; write the table.
+
+    With a ``store_folder`` that already holds categories, those are the
+    catalog, so running again on the same pages inserts nothing.
+    """
     t = Tables(spark, root)
-    existing = t.catalog_categories
-    fresh = new_categories(t, existing).cache()
-    store = scratch_store(spark, "categories")
+    store = open_store(spark, "categories", store_folder)
+    if store.exists("categories"):
+        existing = store.read("categories").withColumnRenamed("id", "category_id")
+    else:
+        existing = t.catalog_categories
+    fresh = checkpointed(new_categories(t, existing))
     ts = F.current_timestamp().cast("timestamp_ntz")
-    table = existing.withColumnRenamed("category_id", "id").unionByName(
-        fresh.drop("host").withColumnRenamed("category_id", "id")
-        .withColumn("created_at", ts).withColumn("updated_at", ts)
-    )
-    store.write("categories", table)
+    table = existing.unionByName(fresh.drop("host").withColumn("created_at", ts).withColumn("updated_at", ts))
+    store.write("categories", table.withColumnRenamed("category_id", "id"))
     return fresh
 
 
@@ -294,14 +298,14 @@ def replace_children(prior_specs, prior_images, observed_ids, specs, images):
     )
 
 
-def child_tables(spark: SparkSession, root: str) -> DataFrame:
+def child_tables(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
     """Replace observed products' specs and images with their latest observation's; write both tables."""
     t = Tables(spark, root)
     obs = observations(t)
     merged = merge_products(t.catalog_products, obs)
     observed, specs, images = latest_observation_children(obs, merged)
     all_specs, all_images = replace_children(t.catalog_specs, t.catalog_images, observed, specs, images)
-    store = scratch_store(spark, "children")
+    store = open_store(spark, "children", store_folder)
     s = store.write("product_specs", all_specs)
     i = store.write("product_images", all_images)
     return s.select(

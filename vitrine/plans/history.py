@@ -18,7 +18,7 @@ from vitrine.operators.sequence import with_previous
 from vitrine.plans import catalog as C
 from vitrine.plans import extraction as E
 from vitrine.sources import profile as P
-from vitrine.sources.catalog import scratch_store
+from vitrine.sources.catalog import open_store
 from vitrine.plans.sizing import checkpointed
 from vitrine.sources.tables import Tables
 
@@ -73,18 +73,15 @@ def price_rows(obs: DataFrame, catalog_products: DataFrame) -> DataFrame:
     )
 
 
-def price_history(spark: SparkSession, root: str) -> DataFrame:
-    """Price-history rows (first observation and each price change), appended idempotently."""
+def price_history(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    """Price-history rows (first observation and each price change), each appended once however often this runs."""
     t = Tables(spark, root)
     obs = C.observations(t)
     rows = price_rows(obs, t.catalog_products)
     merged = C.merge_products(t.catalog_products, obs).select("url", "product_id")
     rows = rows.join(merged, "url")
-    store = scratch_store(spark, "history")
+    store = open_store(spark, "history", store_folder)
     store.append_new("price_history", rows, ["page_id"])
-    again = store.append_new("price_history", rows, ["page_id"])
-    if again.limit(1).count():
-        raise RuntimeError("price history append is not idempotent")
     return store.read("price_history").select("url", "page_id", *PRICE_COLS, "recorded_at")
 
 
@@ -109,7 +106,9 @@ def product_candidates(t: Tables) -> DataFrame:
     """Every stored page (any status) whose canonical URL is that of some product link."""
     parsed = E.parsed_product_candidates(t)
     keys = product_link_keys(parsed)
-    pages = t.crawl_pages.select("page_id", "url", "host", "status_code", "html").dropDuplicates(["page_id"])
+    # Whether there is a body is settled in the scan, so that no body is shuffled.
+    has_body = F.coalesce(F.length("html") > 0, F.lit(False)).alias("has_body")
+    pages = t.crawl_pages.select("page_id", "url", "host", "status_code", has_body).dropDuplicates(["page_id"])
     cand = pages.join(keys, U.canonicalize(F.col("url")) == F.col("key"), "left_semi")
     named = E.observe(E.only_product_pages(parsed, keys)).select("page_id", "has_name")
     return cand.join(named, "page_id", "left")
@@ -118,7 +117,7 @@ def product_candidates(t: Tables) -> DataFrame:
 def reject_reason() -> F.Column:
     return (
         F.when(F.col("status_code") != 200, "status")
-        .when(F.col("html").isNull() | (F.col("html") == ""), "empty_body")
+        .when(~F.col("has_body"), "empty_body")
         .when(~F.coalesce(F.col("has_name"), F.lit(False)), "no_name")
     )
 
@@ -156,18 +155,19 @@ def crawl_log_rows(pages: DataFrame, fetch_log: DataFrame, no_name_pages: DataFr
     )
 
 
-def crawl_log(spark: SparkSession, root: str) -> DataFrame:
-    """Crawl-log rows for every stored page, appended to the crawl log table."""
-    t = Tables(spark, root)
+def page_log(t: Tables) -> DataFrame:
+    """The crawl-log row of every stored page."""
     pages = t.crawl_pages.select(
         "page_id", "session_id", "url", "status_code", "fetched_at", F.length("html").cast("int").alias("html_chars")
     ).dropDuplicates(["page_id"])
-    cand = product_candidates(t)
-    no_name = cand.filter((F.col("status_code") == 200) & F.col("html").isNotNull() & (F.col("html") != "")
-                          & ~F.coalesce("has_name", F.lit(False))).select("page_id")
-    rows = crawl_log_rows(pages, t.fetch_log, no_name)
-    store = scratch_store(spark, "crawl-log")
-    store.append_new("crawl_logs", rows, ["page_id"])
+    no_name = product_candidates(t).filter(reject_reason() == "no_name").select("page_id")
+    return crawl_log_rows(pages, t.fetch_log, no_name)
+
+
+def crawl_log(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    """Crawl-log rows for every stored page, appended to the crawl log table."""
+    store = open_store(spark, "crawl-log", store_folder)
+    store.append_new("crawl_logs", page_log(Tables(spark, root)), ["page_id"])
     return store.read("crawl_logs")
 
 

@@ -179,3 +179,8 @@ def scratch_store(spark: SparkSession, label: str) -> CatalogStore:
     from vitrine.plans.sizing import checkpoint_dir
 
     return CatalogStore(spark, os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex}"))
+
+
+def open_store(spark: SparkSession, label: str, folder: str | None = None) -> CatalogStore:
+    """The lasting store in ``folder``, which later runs continue; without one, a new scratch store."""
+    return CatalogStore(spark, folder) if folder else scratch_store(spark, label)
