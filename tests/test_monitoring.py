@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from vitrine.plans import catalog, history, monitoring
+from vitrine.plans import catalog, extraction, history, monitoring, replay
 from vitrine.sources.catalog import CatalogStore
 from vitrine.sources.tables import SCHEMAS
 
@@ -93,3 +93,9 @@ def test_bodies_are_not_shuffled_for_the_rejects(spark, shop):
     plan = history.rejected_product_pages(spark, shop)._jdf.queryExecution().optimizedPlan().toString()
     aggregates = [line for line in plan.splitlines() if "Aggregate" in line or "Join" in line]
     assert aggregates and not any("html#" in line for line in aggregates)
+
+
+def test_replay_is_the_same_when_ids_are_too_many_to_broadcast(spark, shop, monkeypatch):
+    few = sorted(map(str, replay.listing_walk(spark, shop).collect()))
+    monkeypatch.setattr(extraction, "BROADCAST_IDS", 0)
+    assert few and sorted(map(str, replay.listing_walk(spark, shop).collect())) == few

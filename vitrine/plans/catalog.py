@@ -220,22 +220,19 @@ def recent_products(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- categories
 
 
-def latest_home_pages(t: Tables) -> DataFrame:
-    """Per host, its latest good home page (latest fetched_at, ties larger page_id)."""
+def parsed_latest_homes(t: Tables) -> DataFrame:
+    """Category links of each host's latest good home page (latest fetched_at, ties larger page_id)."""
     from vitrine.operators.links import is_home_url
 
     good = E.good_pages(t).filter(is_home_url(F.col("url")))
-    best = good.groupBy("host").agg(F.max(F.struct("fetched_at", "page_id")).alias("b")).select(
-        "host", F.col("b.page_id").alias("page_id")
-    )
-    return good.join(best, ["host", "page_id"], "left_semi")
+    best = good.groupBy("host").agg(F.max(F.struct("fetched_at", "page_id")).alias("b"))
+    ids = best.select(F.col("b.page_id").alias("page_id"))
+    return E.parsed_pages_by_id(t, ids, ("category_links",), pages=good, first_only=())
 
 
 def new_categories(t: Tables, existing: DataFrame) -> DataFrame:
     """Category links of each host's latest home page that ``existing`` lacks (by exact url)."""
-    homes = latest_home_pages(t)
-    parsed = E.parsed_pages(t, ("category_links",), first_only=(), pages=homes)
-    links = E.home_category_links(parsed)
+    links = E.home_category_links(parsed_latest_homes(t))
     first = links.groupBy("url").agg(
         F.min_by(F.struct("host", "name"), F.struct("host", "page_id", "position")).alias("f")
     ).select("url", "f.host", "f.name")

@@ -53,6 +53,24 @@ def parsed_pages(
     return LK.with_base(parsed, t.crawl_sites)
 
 
+#: Page ids that may be broadcast: counted first, 32 MB at most.
+BROADCAST_IDS = 4_000_000
+
+
+def parsed_pages_by_id(t: Tables, ids: DataFrame, fields, pages: DataFrame | None = None, **options) -> DataFrame:
+    """:func:`parsed_pages` of the good pages whose ``page_id`` is in ``ids``.
+
+    The ids are written and counted.  Few are broadcast, so only their pages are
+    parsed; with more, every page is parsed where it lies and the node rows are
+    joined.  Page bodies are never shuffled.
+    """
+    ids = checkpointed(ids.select("page_id").distinct())
+    pages = good_pages(t) if pages is None else pages
+    if ids.count() <= BROADCAST_IDS:
+        return parsed_pages(t, fields, pages=pages.join(F.broadcast(ids), "page_id", "left_semi"), **options)
+    return parsed_pages(t, fields, pages=pages, **options).join(ids, "page_id", "left_semi")
+
+
 def parse_nodes_stream(t: Tables, pages: DataFrame, fields) -> DataFrame:
     """Parse a stream of good pages for ``fields`` (all matches), keeping ``ingested_at``.
 

@@ -77,12 +77,6 @@ def listing_page_urls(spark: SparkSession, root: str) -> DataFrame:
     return listing_urls(t.catalog_categories, t.crawl_sites).select("category_id", "page", "url")
 
 
-def pages_by_id(t: Tables, ids: DataFrame) -> DataFrame:
-    """Good stored pages with the given ``page_id``s (ids broadcast when their count allows)."""
-    ids = broadcast_if_small(ids.select("page_id").distinct())
-    return E.good_pages(t).join(ids, "page_id", "left_semi")
-
-
 def blocked_urls(t: Tables, urls: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """URLs of ``host, url`` rows that robots rules forbid on sites that check robots."""
     sites = t.crawl_sites.filter("robots_check").select("host").distinct()
@@ -121,7 +115,7 @@ def walk(
     """
     found = resolve_pages(t, lu, respect_robots, lookups)
     fields = ("product_links", "next_page", "page_numbers") + (("product_count",) if with_count else ())
-    parsed = E.parsed_pages(t, fields, pages=pages_by_id(t, found))
+    parsed = E.parsed_pages_by_id(t, found, fields)
     extra = [LK.product_count().alias("advertised")] if with_count else []
     info = parsed.select("page_id", LK.product_link_urls().alias("link_urls"), LK.has_next().alias("has_next"), *extra)
     rows = lu.join(found, "url", "left").join(info, "page_id", "left")
@@ -171,7 +165,7 @@ def product_observations_for(
 ) -> DataFrame:
     """Observations of the latest good page of each seen product URL (nameless ones flagged)."""
     found = resolve_pages(t, seen, respect_robots, lookups)
-    parsed = E.parsed_pages(t, E.PRODUCT_PARSE, outer=("full_desc",), pages=pages_by_id(t, found), with_code=True)
+    parsed = E.parsed_pages_by_id(t, found, E.PRODUCT_PARSE, outer=("full_desc",), with_code=True)
     obs = observe(parsed.join(found.select("page_id"), "page_id", "left_semi"))
     obs = obs.join(found.select("page_id", "html_chars"), "page_id")
     return obs.join(seen.select("url", "category_id", "category_url", "page", "position"), "url")
@@ -314,7 +308,7 @@ def crawl_categories(spark: SparkSession, root: str, store: CatalogStore | None
         fresh.drop("host").withColumnRenamed("category_id", "id").withColumn("created_at", ts)
         .withColumn("updated_at", ts), allowMissingColumns=True)
     store.write("categories", table)
-    homes = C.latest_home_pages(t).select("host").distinct()
+    homes = E.good_pages(t).filter(LK.is_home_url(F.col("url"))).select("host").distinct()
     summary = sites.join(fresh.groupBy("host").agg(F.count(F.lit(1)).alias("new_categories")), "host", "left").join(
         homes.withColumn("has_home", F.lit(True)), "host", "left"
     ).select("host", F.coalesce("new_categories", F.lit(0)).alias("new_categories"),

@@ -16,7 +16,11 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (an upper bound from file sizes; no job runs)."""
+    """Catalyst's size estimate of ``df`` from file sizes; no job runs.
+
+    Only good for stored tables and projections of them: exploded or joined rows
+    can be far more or fewer than estimated.
+    """
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size if isinstance(size, int) else size.toString())
 
