@@ -16,6 +16,16 @@ CASES = {
         f"{LONG} End",
     ),
     "heading outside the body": (f"<h1>T</h1><div><p>{LONG}</p><p>{LONG}</p></div><div><a>x</a><a>y</a></div>", f"T {LONG} {LONG}"),
+    "sections of unequal paragraphs": (
+        "<div>" + f"<p>{LONG * 2}</p>" * 10 + "<p><a href=/s>Source</a></p></div><div>" + f"<p>{LONG * 6}</p>" * 10 + "</div>",
+        " ".join([LONG * 2] * 10 + ["Source"] + [LONG * 6] * 10),
+    ),
+    "short opening and closing": (
+        f"<div><a href=/>Home</a> | <a href=/b>Blog</a></div><div>In short.</div><div><p>{LONG * 9}</p><p>{LONG * 9}</p></div>"
+        "<div><p>The end.</p></div><div><ul><li><a href=/1>One</a><li>|<li><a href=/2>Two</a></ul></div>",
+        f"In short. {LONG * 9} {LONG * 9} The end.",
+    ),
+    "several articles": (f"<article><p>{LONG * 30}</p></article><article><p>{LONG}</p></article>", f"{LONG * 30} {LONG}"),
     "references and white space": (f"<article><p>a&nbsp;&amp;\n\t <b>b</b>c&#8217;s<br>{LONG}</p></article>", f"a & bc’s {LONG}"),
     "tags in scripts": (f"<script>var t='</p><p>no</p>';</script><article>{LONG}<script>x<1</script></article>", LONG),
     "unclosed inline tags": (f"<article><h1>T</h1><p><b>{LONG}<br><p>Two</p><p><i>Three</article><footer>f</footer>", f"T {LONG} Two Three"),

@@ -6,8 +6,9 @@ advert or a comment section) are skipped; the rest becomes lines, one per text
 block.  Each line has a text-to-tag ratio.  The ratios are smoothed with a
 Gaussian, and a threshold between their two clusters marks the dense lines.
 The content region is the innermost element that holds nearly all dense text;
-within it short lines belong to the article as well, and so does a main heading
-before it.
+within it short lines and lists of links belong to the article as well.  An
+article may go on beside that element, in sections of shorter paragraphs, so of
+the text around it only lists of links are left out.
 """
 
 from __future__ import annotations
@@ -57,25 +58,28 @@ SMOOTHING = (1.0, math.exp(-0.5), math.exp(-2.0))
 
 
 class _Lines(HTMLParser):
-    """Lines of a page as (text, tags since the last line, enclosing containers, whether it is a main heading)."""
+    """Lines of a page as (text, tags since the last line, enclosing containers, whether it is a main heading, linked characters)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = [("", 0)]
         self.skipping = 0
         self.elements = 0
-        self.lines: list[tuple[str, int, list[int], bool]] = []
+        self.lines: list[tuple[str, int, list[int], bool, int]] = []
         self.articles: set[int] = set()
         self.text: list[str] = []
         self.tags = 0
+        self.linking = 0
+        self.linked = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             around = [i for t, i in self.open if not i or t in CONTAINERS]
-            self.lines.append((text, self.tags, around, any(t == "h1" for t, _ in self.open)))
+            self.lines.append((text, self.tags, around, any(t == "h1" for t, _ in self.open), self.linked))
             self.tags = 0
         self.text.clear()
+        self.linked = 0
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
@@ -89,6 +93,10 @@ class _Lines(HTMLParser):
         self.open.append((tag, self.elements))
         if tag in ("article", "main"):
             self.articles.add(self.elements)
+        if tag == "a" and not self.linking:
+            given = {k for k, _ in attrs}
+            if "href" in given or given.isdisjoint(("name", "id")):  # others are link targets
+                self.linking = len(self.open)
         if not self.skipping and self._is_apart(tag, attrs):
             self.skipping = len(self.open)
 
@@ -127,6 +135,8 @@ class _Lines(HTMLParser):
         del self.open[at:]
         if self.skipping > at:
             self.skipping = 0
+        if self.linking > at:
+            self.linking = 0
 
     def parse_html_declaration(self, i):
         # Browsers read ``<![`` as a comment up to the next ``>``; the parser would stop at some of them.
@@ -135,6 +145,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data):
         if not self.skipping:
             self.text.append(data)
+            if self.linking:
+                self.linked += len(data.strip())
 
 
 def _smoothed(ratios: list[float]) -> list[float]:
@@ -170,19 +182,31 @@ def main_text(html: str | None) -> str:
     lines = page.lines
     if not lines:
         return ""
-    density = _smoothed([len(text) / max(1, tags) for text, tags, _, _ in lines])
+    density = _smoothed([len(text) / max(1, tags) for text, tags, *_ in lines])
     least = _threshold(density)
     held: dict[int, int] = {}
-    for (text, _, around, _), d in zip(lines, density):
+    for (text, _, around, *_), d in zip(lines, density):
         for element in around if d >= least else ():
             held[element] = held.get(element, 0) + len(text)
     # Elements are numbered in page order, so the last that holds enough is the innermost.
     region = max(e for e, chars in held.items() if chars >= REGION_SHARE * held[0])
-    around = next(a for _, _, a, _ in lines if region in a)
+    around = next(line[2] for line in lines if region in line[2])
     region = next((e for e in reversed(around[: around.index(region) + 1]) if e in page.articles), region)
     begins = next(i for i, line in enumerate(lines) if region in line[2])
+    # The blocks beside the region are the outermost elements that do not hold it.
+    holders = set(around[: around.index(region)])
+    blocks = [next((e for e in line[2] if e not in holders), None) for line in lines]
+    unlinked: dict[int | None, int] = {None: 0}
+    for (text, *_, linked), block in zip(lines, blocks):
+        if block is not None:
+            unlinked[block] = unlinked.get(block, 0) + len(text) - 2 * linked
     return " ".join(
-        text for i, (text, _, inside, heading) in enumerate(lines) if region in inside or heading and i < begins
+        text
+        for i, ((text, _, _, heading, linked), block) in enumerate(zip(lines, blocks))
+        if block == region
+        or heading and i < begins
+        or unlinked[block] > 0
+        or len(text) > 2 * linked and any(map(str.isalnum, text))
     )
 
 
