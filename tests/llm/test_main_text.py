@@ -26,6 +26,17 @@ CASES = {
         f"In short. {LONG * 9} {LONG * 9} The end.",
     ),
     "several articles": (f"<article><p>{LONG * 30}</p></article><article><p>{LONG}</p></article>", f"{LONG * 30} {LONG}"),
+    "generated ids": (
+        f"<article><p>{LONG}</p><section id=related-work><h2>Related work</h2><p>{LONG}</p></section>"
+        f"<section id=search-syntax><p>Use <code>x</code>.</p></section><h2 id=sharing-data>Sharing data</h2><p>{LONG}</p>"
+        f"<h2 id=comments>Comments</h2><p>{LONG}</p></article>",
+        f"{LONG} Related work {LONG} Use x. Sharing data {LONG} Comments {LONG}",
+    ),
+    "longer names of other parts": (
+        f"<article><p>{LONG}</p><div class=related-posts>{LONG}</div><div id=sidebar-left>{LONG}</div><div id=ad-7>{LONG}</div>"
+        "<ul class=social-media-icons><li><a href=/f>Like</a><li><a href=/t>Post</a></ul><p>End</p></article>",
+        f"{LONG} End",
+    ),
     "references and white space": (f"<article><p>a&nbsp;&amp;\n\t <b>b</b>c&#8217;s<br>{LONG}</p></article>", f"a & bc’s {LONG}"),
     "tags in scripts": (f"<script>var t='</p><p>no</p>';</script><article>{LONG}<script>x<1</script></article>", LONG),
     "unclosed inline tags": (f"<article><h1>T</h1><p><b>{LONG}<br><p>Two</p><p><i>Three</article><footer>f</footer>", f"T {LONG} Two Three"),

@@ -3,7 +3,8 @@
 The standard library's parser streams over the page.  Elements that are never
 article text (scripts, menus, forms, and whatever calls itself a sidebar, an
 advert or a comment section) are skipped; the rest becomes lines, one per text
-block.  Each line has a text-to-tag ratio.  The ratios are smoothed with a
+block.  A longer name with such a word in it, like related-work, may be that of
+a section, so its element is left out only if most of its text is links.  Each line has a text-to-tag ratio.  The ratios are smoothed with a
 Gaussian, and a threshold between their two clusters marks the dense lines.
 The content region is the innermost element that holds nearly all dense text;
 within it short lines and lists of links belong to the article as well.  An
@@ -46,6 +47,13 @@ SKIPPED_NAMES = frozenset(
     " subscribe subscription signup login search comment comments commentlist disqus respond replies pagination pager"
     " toolbar copyright outbrain taboola".split()
 )
+#: Words that say where or in what such a part stands, like left in sidebar-left.
+PLACING = frozenset(
+    "box container wrapper wrap inner outer block section area panel bar list posts articles stories buttons slot unit"
+    " left right top bottom site".split()
+)
+#: Elements whose ids are made from their own text.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt".split())
 #: Elements that can be the content region.
 CONTAINERS = frozenset("html body main article section div td".split())
 #: Names of an article's own title part.
@@ -67,6 +75,9 @@ class _Lines(HTMLParser):
         self.elements = 0
         self.lines: list[tuple[str, int, list[int], bool, int]] = []
         self.articles: set[int] = set()
+        # Unlinked less linked characters of elements whose names leave open whether they are article text.
+        self.doubtful: dict[int, int] = {}
+        self.doubts: list[list[int]] = []
         self.text: list[str] = []
         self.tags = 0
         self.linking = 0
@@ -77,6 +88,9 @@ class _Lines(HTMLParser):
         if text:
             around = [i for t, i in self.open if not i or t in CONTAINERS]
             self.lines.append((text, self.tags, around, any(t == "h1" for t, _ in self.open), self.linked))
+            self.doubts.append([i for _, i in self.open if i in self.doubtful] if self.doubtful else [])
+            for element in self.doubts[-1]:
+                self.doubtful[element] += len(text) - 2 * self.linked
             self.tags = 0
         self.text.clear()
         self.linked = 0
@@ -111,14 +125,19 @@ class _Lines(HTMLParser):
             return True
         if tag in ("body", "html"):
             return False
-        words = set()
-        for name in f"{found.get('class', '')} {found.get('id', '')}".split():
-            parts = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
-            if parts and parts[0] not in ABSENT:
-                words.update(parts)
-        if inside or tag in ("article", "main"):
-            words -= TITLE_NAMES
-        return not SKIPPED_NAMES.isdisjoint(words)
+        apart = SKIPPED_NAMES - TITLE_NAMES if inside or tag in ("article", "main") else SKIPPED_NAMES
+        names = found.get("class", "").split()
+        if not any(t in HEADINGS for t, _ in self.open):
+            names += found.get("id", "").split()
+        for name in names:
+            words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+            if not words or words[0] in ABSENT or apart.isdisjoint(words):
+                continue
+            if all(w in SKIPPED_NAMES or w in PLACING for w in words):
+                return True
+            if tag not in INLINE:
+                self.doubtful[self.elements] = 0
+        return False
 
     def handle_endtag(self, tag):
         self.tags += 1
@@ -179,7 +198,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = page.lines
+    lines = [line for line, doubts in zip(page.lines, page.doubts) if all(page.doubtful[e] >= 0 for e in doubts)]
     if not lines:
         return ""
     density = _smoothed([len(text) / max(1, tags) for text, tags, *_ in lines])
