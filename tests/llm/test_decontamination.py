@@ -44,6 +44,25 @@ def test_finds_what_comparing_all_pairs_finds(spark):
     assert {(r.doc_id, h.item_id) for r in found for h in r.hits} == {w[:2] for w in want}
 
 
+def test_finds_every_short_item_in_long_documents():
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(5000)]
+    items = [(i, " ".join(rng.sample(words, 1 + i % 12))) for i in range(12, 1200) if i % 12]
+    searcher = decontamination.Searcher(items, 0.8)
+    bodies = [[rng.choice(words) for _ in range(300)] for _ in items]
+    texts = [" ".join(body[:150] + [item.upper()] + body[150:]) for body, (_, item) in zip(bodies, items)]
+    for (i, item), found in zip(items, searcher.find(texts)):
+        count = max(1, len(item.split()) - 4)
+        assert (i, count, count) in found
+
+
+def test_short_items_are_word_sequences():
+    items = [(1, "red fox"), (2, "a b c d e f g h i"), (3, "fox"), (4, "the red fox ran")]
+    texts = ["A red, fox ran.", "fox red", "redfox", "x a b c d e f g h y", "x a b c d e f g y", "the red", "fox ran", None]
+    found = decontamination.Searcher(items, 0.8).find(texts)
+    assert found == [[(1, 1, 1), (3, 1, 1)], [(3, 1, 1)], [], [(2, 5, 4)], [], [], [(3, 1, 1)], []]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     bench = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")

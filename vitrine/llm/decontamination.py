@@ -5,8 +5,9 @@ documents would never meet.  Items are therefore partitioned by size, and for
 each partition a document is seen as overlapping windows of about that size:
 any run of shingles as long as an item lies within one window.  A window whose
 MinHash signature agrees with an item's in any place makes the item a candidate
-for the document.  Candidates are verified by counting how many of the item's
-shingles the whole document holds.
+for the document.  Very short items are too small a part of any window and are
+looked up by their shingles themselves.  Candidates are verified by counting how
+many of the item's shingles the whole document holds.
 
 Documents are not shuffled.  The benchmark travels to them, in blocks of bounded
 size; a benchmark of many blocks takes as many looks at each document.
@@ -14,8 +15,9 @@ size; a benchmark of many blocks takes as many looks at each document.
 
 from __future__ import annotations
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,37 +31,43 @@ SHINGLE_WORDS = 5
 LEAST_CONTAINED = 0.8
 SIGNATURE = 48
 SMALLEST_WINDOW = 16
+#: Items of up to so many shingles are looked up without windows.
+FEW_SHINGLES = 8
 BLOCK_BYTES = 8 << 20
 WORDS_AT_ONCE = 1 << 19
 NAMES = ("item_id", "shingles", "found")
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case words without punctuation; fewer than a shingle's are filled up to one."""
-    words = re.findall(r"\w+", (text or "").lower())
-    return words + [""] * (SHINGLE_WORDS - len(words)) if words else []
+    """Lower-case words without punctuation."""
+    return re.findall(r"\w+", (text or "").lower())
 
 
-def shingles(words: list[str]) -> set[tuple[str, ...]]:
-    return set(zip(*(words[i:] for i in range(SHINGLE_WORDS))))
+def shingles(words: list[str], length: int = SHINGLE_WORDS) -> set[tuple[str, ...]]:
+    return set(zip(*(words[i:] for i in range(length))))
 
 
-def _hashes(texts: list[list[str]]):
-    """Hashes of all shingles of ``texts`` in order, and the number of shingles of each text."""
+def _codes(texts: list[list[str]]):
+    """A number for each word of ``texts`` in order, and the number of words of each text."""
     import numpy as np
 
-    counts = np.array([max(0, len(w) - SHINGLE_WORDS + 1) for w in texts], np.int64)
-    total = sum(map(len, texts))
-    codes = np.fromiter((hash(w) for words in texts for w in words), np.int64, total).view(np.uint64)
-    mixed = np.zeros(max(0, total - SHINGLE_WORDS + 1), np.uint64)
-    for i in range(SHINGLE_WORDS):
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    return np.fromiter((hash(w) for words in texts for w in words), np.int64, sizes.sum()).view(np.uint64), sizes
+
+
+def _hashes(codes, sizes, length: int = SHINGLE_WORDS):
+    """Hashes of all shingles of ``length`` words in order, and the number of shingles of each text."""
+    import numpy as np
+
+    mixed = np.zeros(max(0, len(codes) - length + 1), np.uint64)
+    for i in range(length):
         mixed = mixed * np.uint64(0x100000001B3) + codes[i : i + len(mixed)]
     mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    inside = np.ones(total, bool)
-    ends = np.cumsum([len(w) for w in texts])
-    for i in range(1, SHINGLE_WORDS):
+    inside = np.ones(len(codes), bool)
+    ends = np.cumsum(sizes)
+    for i in range(1, length):
         inside[ends[ends >= i] - i] = False  # a shingle may not reach into the next text
-    return mixed[inside[: len(mixed)]], counts
+    return mixed[inside[: len(mixed)]], np.maximum(0, sizes - length + 1)
 
 
 def _cut(counts, width: int):
@@ -72,17 +80,23 @@ def _cut(counts, width: int):
 
 
 class Searcher:
-    """Finds the items of one benchmark block in texts."""
+    """Finds the items of one benchmark block in texts that hold at least ``least`` of their shingles."""
 
-    def __init__(self, items: list[tuple[object, str | None]]):
+    def __init__(self, items: list[tuple[object, str | None]], least: float):
         import numpy as np
 
+        self.least = least
         split = [(i, words_of(t)) for i, t in items]
-        self.items = [(i, w, shingles(w)) for i, w in split if w]
+        # An item of fewer words than a shingle's is one shingle of its own length.
+        lengths = [min(SHINGLE_WORDS, len(w)) for _, w in split]
+        self.items = [(i, w, shingles(w, n), n) for (i, w), n in zip(split, lengths) if w]
         rng = np.random.default_rng(7)
         self.factors = rng.integers(1, 1 << 63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        by_size = defaultdict(list)
-        for k, (_, words, _) in enumerate(self.items):
+        by_size, few = defaultdict(list), []
+        for k, (_, words, held, _) in enumerate(self.items):
+            if len(held) <= FEW_SHINGLES:
+                few.append(k)
+                continue
             width = SMALLEST_WINDOW
             while width < len(words) - SHINGLE_WORDS + 1:
                 width *= 2
@@ -90,26 +104,45 @@ class Searcher:
         # For each item size and place of the signature: the sorted values and whose they are.
         self.sizes = []
         for width, members in sorted(by_size.items()):
-            hashes, counts = _hashes([self.items[k][1] for k in members])
+            hashes, counts = _hashes(*_codes([self.items[k][1] for k in members]))
             starts = np.cumsum(counts) - counts
             values = np.stack([np.minimum.reduceat(hashes * f, starts) for f in self.factors])
             order = np.argsort(values, axis=1)
             self.sizes.append((width, np.take_along_axis(values, order, 1), np.array(members)[order]))
+        # For each shingle length: hashes of the short items' shingles and whose they are.  A text may lack
+        # some shingles of an item, so one more than that is looked up, those that the fewest items share.
+        self.few = defaultdict(lambda: defaultdict(list))
+        shared = Counter(s for k in few for s in self.items[k][2])
+        for k in few:
+            _, _, held, length = self.items[k]
+            needed = max(1, math.ceil(least * len(held) - 1e-9))
+            rarest = sorted(held, key=lambda s: (shared[s], s))[: len(held) - needed + 1]
+            for value in _hashes(*_codes([list(s) for s in rarest]), length)[0].tolist():
+                self.few[length][value].append(k)
+        self.few = {n: (np.array(sorted(found), np.uint64), found) for n, found in self.few.items()}
 
     def _candidates(self, texts: list[list[str]]) -> set[tuple[int, int]]:
         import numpy as np
 
-        hashes, counts = _hashes(texts)
+        codes, words = _codes(texts)
+        found = set()
+        for length, (values, members) in self.few.items():
+            hashes, counts = _hashes(codes, words, length)
+            near = values[np.minimum(np.searchsorted(values, hashes), len(values) - 1)]
+            at = np.flatnonzero(near == hashes)
+            owner = np.searchsorted(np.cumsum(counts), at, "right")
+            for doc, value in set(zip(owner.tolist(), hashes[at].tolist())):
+                found.update((doc, k) for k in members[value])
+        hashes, counts = _hashes(codes, words)
         filled = np.flatnonzero(counts)
         if not len(filled) or not self.sizes:
-            return set()
+            return found
         levels, counts, width = [], counts[filled], 1
         for size, values, members in self.sizes:
             starts, counts = _cut(counts, size // width)
             width = size
             owner = np.repeat(filled, counts)
             levels.append((starts, owner, np.append(owner[1:] == owner[:-1], False), values, members))
-        found = set()
         for place, factor in enumerate(self.factors):
             low = hashes * factor
             for starts, owner, goes_on, values, members in levels:
@@ -121,7 +154,7 @@ class Searcher:
                     found.update((int(owner[at]), int(k)) for k in members[place][left[at] : right[at]])
         return found
 
-    def find(self, texts: list[str | None], least: float):
+    def find(self, texts: list[str | None]):
         """For each text: ``(item_id, shingles, found)`` of the items it contains."""
         results: list[list] = []
         part: list[list[str]] = []
@@ -134,9 +167,10 @@ class Searcher:
                 for doc, k in self._candidates(part):
                     mine[doc].append(k)
                 for doc, words in enumerate(part):
-                    held = shingles(words) if doc in mine else set()
-                    counted = ((i, len(s), len(s & held)) for i, _, s in (self.items[k] for k in sorted(mine[doc])))
-                    results.append([c for c in counted if c[2] >= least * c[1]])
+                    near = [self.items[k] for k in sorted(mine[doc])]
+                    held = {n: shingles(words, n) for n in {n for *_, n in near}}
+                    counted = ((i, len(s), len(s & held[n])) for i, _, s, n in near)
+                    results.append([c for c in counted if c[2] >= self.least * c[1]])
                 part, size = [], 0
         return results
 
@@ -145,8 +179,9 @@ def contained_items(benchmark: DataFrame, least: float = LEAST_CONTAINED, block_
     """A function from a text column to an array of ``item_id, shingles, found`` of the items it contains.
 
     An item is contained when at least ``least`` of its distinct five-word
-    shingles occur anywhere in the text, case and punctuation aside.  An item or
-    text of fewer words counts as one shingle; without words it matches nothing.
+    shingles occur anywhere in the text, case and punctuation aside.  An item of
+    fewer words counts as one shingle, so the text must hold its words in a row;
+    without words it matches nothing.
     """
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -160,9 +195,9 @@ def contained_items(benchmark: DataFrame, least: float = LEAST_CONTAINED, block_
 
         @F.arrow_udf(from_arrow_type(kind))
         def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            searcher = Searcher(mine)
+            searcher = Searcher(mine, least)
             for texts in batches:
-                found = searcher.find(texts.to_pylist(), least)
+                found = searcher.find(texts.to_pylist())
                 yield pa.array([[dict(zip(NAMES, x)) for x in f] for f in found], kind)
 
         return find
