@@ -176,3 +176,16 @@ def test_html_folder_source(spark, tmp_path):
     rows = E.read_html_tree(spark, str(tmp_path / "site")).collect()
     assert [(r.url, r.html) for r in rows] == [("tivi/item-1.html", P1)]
     assert rows[0].page_id is not None and rows[0].fetched_at is not None
+
+
+def test_nodes_of_links_and_metadata(spark, table_dir):
+    html = (
+        "<title>Tivi</title><meta name=description content=All><link rel=canonical href=/tivi>"
+        "<div class=hot-products><a href=/a>A</a></div><div class=paging><a href=?page=2>2</a></div><p class=total-items>31 TV</p>"
+    )
+    found = E.select_nodes(spark, table_dir(crawl_pages=[page(1, "/tivi", html)])).collect()
+    got = {(r.field, r.selector_rank, r.node_pos, r.text) for r in found}
+    assert got >= {
+        ("meta_title", 1, 1, "Tivi"), ("meta_description", 1, 1, ""), ("canonical_link", 1, 1, ""),
+        ("featured_links", 2, 1, "A"), ("page_numbers", 1, 1, "2"), ("product_count", 3, 1, "31 TV"),
+    }

@@ -21,8 +21,10 @@ from vitrine.plans.sizing import checkpoint_dir, checkpointed
 from vitrine.sources import profile as P
 from vitrine.sources.tables import Tables
 
-# Fields listed by select_nodes: the profile fields plus the fixed scalar fields.
-NODE_FIELDS = tuple(P.PROFILE_FIELDS) + tuple(f for f in P.SCALAR_FIELDS if f not in P.PROFILE_FIELDS)
+# Fields listed by select_nodes: the profile fields, the fixed scalar fields, and the fixed lists for links and metadata.
+NODE_FIELDS = tuple(P.PROFILE_FIELDS) + tuple(f for f in P.SCALAR_FIELDS if f not in P.PROFILE_FIELDS) + (
+    "featured_links", "page_numbers", "product_count", "meta_title", "meta_description", "canonical_link",
+)
 FIRST_ONLY = frozenset(P.SCALAR_FIELDS) | {
     "rating", "meta_title", "meta_description", "canonical_link", "meta_code", "next_page",
 } | set(P.MARKER_FIELDS)
