@@ -63,3 +63,10 @@ def test_letters_of_many_scripts_keep_their_ids():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(docs, packing.read_tokenizer()).count() == 0
+
+
+def test_text_without_spaces_is_not_kept():
+    known = packing.WordIds(packing.read_tokenizer())
+    for i in range(50):
+        known.of("漢字かな" * 200 + str(i))
+    assert not known

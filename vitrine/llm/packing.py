@@ -21,6 +21,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 WORDS_REMEMBERED = 1_000_000
+#: Longer words, such as lines of text written without spaces, are worked out each time.
+LONGEST_REMEMBERED = 32
 DOCS_AT_ONCE = 64
 MARKS = ".,;:!?$%&*#"
 
@@ -67,7 +69,8 @@ class WordIds(dict):
         else:
             letters = low if low.isascii() else low.encode().decode("latin-1").translate(self.written)
             ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
-        self[word] = ids
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
         return ids
 
     def _ids(self, text: str) -> bytes:
