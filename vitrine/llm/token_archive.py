@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.common import checkpointed, table
-from vitrine.llm.packing import END_OF_DOCUMENT, WordIds, read_tokenizer
+from vitrine.llm.packing import DOCS_AT_ONCE, END_OF_DOCUMENT, WordIds, read_tokenizer
 from vitrine.plans.sizing import checkpoint_dir
 
 MARK = b"BLK1"
@@ -45,7 +45,7 @@ HEAD = "<4s8Q"
 HEAD_BYTES = struct.calcsize(HEAD)
 #: Frequencies add up to two to this power.
 PRECISION = 20
-LANES = 512
+LANES = 2048
 CHECKPOINT_STEPS = 512
 #: A block is closed when it holds as many ids; only a long document makes a longer one.
 BLOCK_TOKENS = 1 << 20
@@ -173,13 +173,16 @@ def document_tokens(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF_D
 
         words, end = WordIds(tokenizer_json), end_id.to_bytes(4, "little")
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = words.of(text.as_py() or "") + end
-                yield pa.RecordBatch.from_arrays([pa.array([doc_id]), pa.array([ids], pa.binary())], ["doc_id", "ids"])
+            for at in range(0, batch.num_rows, DOCS_AT_ONCE):
+                part = batch.slice(at, DOCS_AT_ONCE)
+                ids = [words.of(text or "") + end for text in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     # The row's own number parts rows that share an id, so that they need not lie in one task.
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.monotonically_increasing_id().alias("row"))
-    ordered = rows.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
+    # As many parts as the input has: each task learns the words of its texts anew, so smaller ones cost more.
+    parts = max(docs.rdd.getNumPartitions(), 1)
+    ordered = rows.repartitionByRange(parts, "doc_id", "row").sortWithinPartitions("doc_id", "row")
     return ordered.select("doc_id", "text").mapInArrow(tokenize, "doc_id bigint, ids binary")
 
 
