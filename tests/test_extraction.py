@@ -6,6 +6,7 @@ import hashlib
 import pytest
 
 from vitrine.plans import extraction as E
+from vitrine.plans import replay as R
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
 
@@ -76,7 +77,7 @@ def root(tmp_path_factory, spark):
 
 @pytest.fixture(scope="module")
 def obs(spark, root):
-    return {r.page_id: r for r in E.product_observations(spark, root).collect()}
+    return {r.page_id: r for r in R.product_observations(spark, root).collect()}
 
 
 def test_product_links_distinct_in_order(spark, root):

@@ -59,3 +59,12 @@ def test_named_agent_wins_even_in_a_group_with_star(spark):
                                   "host string, fetched_at timestamp_ntz, status_code int, body string")
     got = [(r.rule_pos, r.path) for r in RB.parse_rules(files).collect()]
     assert got == [(1, "/b")]
+
+
+def test_empty_line_ends_a_group(spark):
+    files = spark.createDataFrame(
+        [("e.example", T0, 200, "User-agent: *\nDisallow: /a\n# still inside\nDisallow: /b\n\nDisallow: /c\n"),
+         ("f.example", T0, 200, "User-agent: catalogbot\n\nDisallow: /x\nUser-agent: *\nDisallow: /y\n")],
+        "host string, fetched_at timestamp_ntz, status_code int, body string")
+    got = sorted((r.host, r.rule_pos, r.path) for r in RB.parse_rules(files).collect())
+    assert got == [("e.example", 1, "/a"), ("e.example", 2, "/b"), ("f.example", 1, "/y")]

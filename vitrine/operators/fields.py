@@ -166,30 +166,6 @@ def images(page_url: Column) -> Column:
     )
 
 
-def _ld_code(text: Column) -> Column:
-    """Code from one JSON-LD script: first truthy sku, productID or mpn of a top-level object."""
-    v = F.try_parse_json(text)
-    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-    def printed(key):
-        x = F.try_variant_get(v, f"$.{key}", "variant")
-        t = F.schema_of_variant(x)
-        s = F.try_variant_get(x, "$", "string")
-        num = F.try_variant_get(x, "$", "double")
-        return (
-            F.when(t == "STRING", F.when(s != "", s))
-            .when(t == "BOOLEAN", F.when(s == "true", F.lit("True")))
-            .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"),
-                  F.when(num != 0, s))
-            .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"),
-                  F.when(num != 0, num.cast("string")))
-            .when(t.startswith("OBJECT") | t.startswith("ARRAY"),
-                  F.when(~F.to_json(x).isin("{}", "[]"), F.to_json(x)))
-        )
-
-    return F.when(is_obj, F.coalesce(printed("sku"), printed("productID"), printed("mpn")))
-
-
 # Raw-HTML product-code pattern: key, optional quote, ':' or '=', optional quote, word run.
 CODE_PATTERN = r"(?iU)(?:productId|product_id|sku|itemId)[\"']?\s*[:=]\s*[\"']?([\p{L}\p{N}_]+)"
 
@@ -202,7 +178,7 @@ def raw_code(html: Column) -> Column:
 def product_code(raw: Column) -> Column:
     """JSON-LD code, else the raw-HTML pattern match ``raw``, else a meta tag, else ""."""
     ld = F.try_element_at(
-        F.filter(F.transform(all_matches("ld_json"), lambda n: _ld_code(n["text"])), lambda c: c.isNotNull()),
+        F.filter(F.transform(all_matches("ld_json"), lambda n: n["text"]), lambda c: c.isNotNull()),
         F.lit(1),
     )
     meta = F.try_element_at(

@@ -80,6 +80,18 @@ def _probe_plan(fields, overrides):
     return plan
 
 
+def linked_data_code(script: str) -> str | None:
+    """The product code that a JSON-LD object states, as text, or None."""
+    import json
+
+    try:
+        found = json.loads(script)
+    except (ValueError, RecursionError):
+        return None
+    stated = [found.get(k) for k in ("sku", "productID", "mpn")] if isinstance(found, dict) else []
+    return next((str(code) for code in stated if code), None)
+
+
 def _make_parser(fields, outer_fields, first_only_fields):
     plans = {}
 
@@ -106,7 +118,8 @@ def _make_parser(fields, outer_fields, first_only_fields):
             "selector_rank": rank,
             "node_pos": pos,
             "selector": selector,
-            "text": el.text(),
+            # Of a JSON-LD script only its code is needed.
+            "text": linked_data_code(el.text()) if field == "ld_json" else el.text(),
             "attrs": list(el.attrs.items()),
             "outer_html": doc.outer_html(el) if field in outer_fields else None,
             "cells": cells,

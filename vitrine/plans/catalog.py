@@ -15,7 +15,7 @@ from vitrine.operators.products import OBSERVATION_COLUMNS
 from vitrine.plans import extraction as E
 from vitrine.sources.catalog import open_store
 from vitrine.plans.sizing import checkpointed
-from vitrine.sources.tables import Tables
+from vitrine.sources.tables import SCHEMAS, Tables
 
 # Columns merged from observations, latest non-null value first.
 MERGED_SCALARS = (
@@ -45,78 +45,83 @@ def prior_products(catalog_products: DataFrame) -> DataFrame:
     return ranked.select("url", "min_id", "p.*").drop("product_id")
 
 
-def merge_products(catalog_products: DataFrame, observations: DataFrame) -> DataFrame:
-    """Merge observations into the prior catalog by raw url; the latest non-null value wins.
+def product_state(catalog_products: DataFrame | None, observations: DataFrame) -> DataFrame:
+    """Per url, what a merge must remember: each column's latest non-null value beside the row it came from.
 
-    Order per url: the prior row first, then observations by (crawled_at,
-    page_id).  ``""`` counts as a value.  Specs and images come from the
-    latest observation even when empty; counts default to 0 after merging.
+    Order per url: the prior row first, then observations by (crawled_at, page_id).  States of
+    the same url can be put together with :func:`fold_states` in any order and more than once.
     """
-    prior = prior_products(catalog_products)
     obs = observations
     if "category_url" not in obs.columns:
         obs = obs.withColumn("category_url", F.lit(None).cast("string"))
-    p_rows = prior.select(
+    kinds = {f.name: f.dataType for f in SCHEMAS["catalog_products"].fields}
+    order = F.struct(F.lit(1).alias("src"), F.col("crawled_at").alias("t"), F.col("page_id").alias("pid"))
+    dated = lambda c, o: F.when(F.col(c).isNotNull(), F.struct(o.alias("ord"), F.col(c).alias("v"))).alias(c)
+    no = lambda kind: F.lit(None).cast(kind)
+    seen = obs.select(
         "url",
-        F.struct(
-            F.lit(0).alias("src"), F.lit(None).cast("timestamp_ntz").alias("t"), F.lit(None).cast("bigint").alias("pid")
-        ).alias("ord"),
-        *[F.col(c) for c in MERGED_SCALARS],
-        *[F.col(c) for c in PRIOR_ONLY],
-        F.col("min_id"), F.col("first_seen_at"), F.col("crawled_at"), F.col("hash_content"),
-        F.lit(None).cast("string").alias("category_url"),
-        F.lit(None).cast(obs.schema["specifications"].dataType).alias("specifications"),
-        F.lit(None).cast(obs.schema["images"].dataType).alias("images"),
-        F.lit(True).alias("is_prior"),
+        *[dated(c, order) for c in MERGED_SCALARS],
+        *[dated(c, order) for c in ("hash_content", "category_url")],
+        F.struct(order.alias("ord"), "specifications", "images").alias("children"),
+        *[no(kinds[c]).alias(c) for c in PRIOR_ONLY],
+        no("bigint").alias("min_id"), no("timestamp_ntz").alias("prior_first_seen"),
+        no("timestamp_ntz").alias("prior_crawled_at"),
+        F.col("crawled_at").alias("first_obs_at"), F.col("crawled_at").alias("last_obs_at"),
+        F.lit(True).alias("observed"), F.lit(False).alias("had_prior"),
     )
-    o_rows = obs.select(
+    if catalog_products is None:
+        return fold_states(seen)
+    first = F.struct(F.lit(0).alias("src"), no("timestamp_ntz").alias("t"), no("bigint").alias("pid"))
+    known = prior_products(catalog_products).withColumn("category_url", no("string")).select(
         "url",
-        F.struct(F.lit(1).alias("src"), F.col("crawled_at").alias("t"), F.col("page_id").alias("pid")).alias("ord"),
-        *[F.col(c) for c in MERGED_SCALARS],
-        *[F.lit(None).cast(prior.schema[c].dataType).alias(c) for c in PRIOR_ONLY],
-        F.lit(None).cast("bigint").alias("min_id"),
-        F.lit(None).cast("timestamp_ntz").alias("first_seen_at"),
-        F.col("crawled_at"), F.col("hash_content"), F.col("category_url"),
-        F.col("specifications"), F.col("images"),
-        F.lit(False).alias("is_prior"),
+        *[dated(c, first) for c in MERGED_SCALARS],
+        *[dated(c, first) for c in ("hash_content", "category_url")],
+        no(seen.schema["children"].dataType).alias("children"),
+        *PRIOR_ONLY,
+        "min_id", F.col("first_seen_at").alias("prior_first_seen"), F.col("crawled_at").alias("prior_crawled_at"),
+        no("timestamp_ntz").alias("first_obs_at"), no("timestamp_ntz").alias("last_obs_at"),
+        F.lit(False).alias("observed"), F.lit(True).alias("had_prior"),
     )
-    rows = p_rows.unionByName(o_rows)
-
-    def latest(c):
-        return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("ord"))).alias(c)
-
-    obs_ord = F.when(~F.col("is_prior"), F.col("ord"))
-    merged = rows.groupBy("url").agg(
-        *[latest(c) for c in MERGED_SCALARS + PRIOR_ONLY],
-        F.min("min_id").alias("min_id"),
-        F.max(F.when(F.col("is_prior"), F.col("first_seen_at"))).alias("prior_first_seen"),
-        F.min(F.when(~F.col("is_prior"), F.col("crawled_at"))).alias("first_obs_at"),
-        F.max(F.when(~F.col("is_prior"), F.col("crawled_at"))).alias("last_obs_at"),
-        F.max(F.when(F.col("is_prior"), F.col("crawled_at"))).alias("prior_crawled_at"),
-        F.max_by(F.col("hash_content"), obs_ord).alias("obs_hash"),
-        F.max(F.when(F.col("is_prior"), F.col("hash_content"))).alias("prior_hash"),
-        F.max_by(F.col("specifications"), obs_ord).alias("specifications"),
-        F.max_by(F.col("images"), obs_ord).alias("images"),
-        F.max_by(F.col("category_url"), F.when(F.col("category_url").isNotNull(), obs_ord)).alias("category_url"),
-        F.bool_or(~F.col("is_prior")).alias("observed"),
-        F.max(F.when(F.col("is_prior"), F.col("ord"))).isNotNull().alias("had_prior"),
+    return fold_states(known.unionByName(seen))
+
+
+def fold_states(states: DataFrame) -> DataFrame:
+    """One product state per url; only extremes are aggregated, so a url with very many rows is no large group."""
+    largest = [*MERGED_SCALARS, "hash_content", "category_url", "children", *PRIOR_ONLY]
+    return states.groupBy("url").agg(
+        *[F.max(c).alias(c) for c in largest],
+        *[F.min(c).alias(c) for c in ("min_id", "prior_first_seen", "first_obs_at")],
+        *[F.max(c).alias(c) for c in ("prior_crawled_at", "last_obs_at", "observed", "had_prior")],
     )
+
+
+def products_of(states: DataFrame) -> DataFrame:
+    """The merged products of folded states; counts default to 0."""
     last_seen = F.greatest("last_obs_at", "prior_crawled_at")
-    return merged.select(
+    return states.select(
         "url",
         F.coalesce(F.col("min_id"), new_id(F.col("url"))).alias("product_id"),
-        *[F.col(c) for c in MERGED_SCALARS if c not in ("review_count",)],
-        F.coalesce("review_count", F.lit(0)).cast("int").alias("review_count"),
+        *[F.col(c)["v"].alias(c) for c in MERGED_SCALARS if c != "review_count"],
+        F.coalesce(F.col("review_count")["v"], F.lit(0)).cast("int").alias("review_count"),
         F.coalesce("rating_count", F.lit(0)).cast("int").alias("rating_count"),
         "model", "category_id", "category_path",
-        F.coalesce("obs_hash", "prior_hash").alias("hash_content"),
+        F.col("hash_content")["v"].alias("hash_content"),
         F.coalesce("prior_first_seen", "first_obs_at").alias("first_seen_at"),
         last_seen.alias("last_seen_at"),
         last_seen.alias("crawled_at"),
-        "specifications", "images", "category_url", "observed", "had_prior",
+        F.col("children")["specifications"].alias("specifications"), F.col("children")["images"].alias("images"),
+        F.col("category_url")["v"].alias("category_url"), "observed", "had_prior",
     )
 
 
+def merge_products(catalog_products: DataFrame, observations: DataFrame) -> DataFrame:
+    """Merge observations into the prior catalog by raw url; the latest non-null value wins.
+
+    ``""`` counts as a value.  Specs and images come from the latest observation even when empty.
+    """
+    return products_of(product_state(catalog_products, observations))
+
+
 UPSERT_COLUMNS = [
     "url", "product_id", "name", "brand", "product_code", "price_regular", "price_promo",
     "discount_percent", "short_desc", "availability", "rating_avg", "review_count", "rating_count",
@@ -220,14 +225,17 @@ def recent_products(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- categories
 
 
-def parsed_latest_homes(t: Tables) -> DataFrame:
-    """Category links of each host's latest good home page (latest fetched_at, ties larger page_id)."""
+def latest_homes(t: Tables) -> DataFrame:
+    """``host, page_id`` of each host's latest good home page (latest fetched_at, ties larger page_id)."""
     from vitrine.operators.links import is_home_url
 
-    good = E.good_pages(t).filter(is_home_url(F.col("url")))
-    best = good.groupBy("host").agg(F.max(F.struct("fetched_at", "page_id")).alias("b"))
-    ids = best.select(F.col("b.page_id").alias("page_id"))
-    return E.parsed_pages_by_id(t, ids, ("category_links",), pages=good, first_only=())
+    best = E.good_pages(t).filter(is_home_url(F.col("url"))).groupBy("host").agg(F.max(F.struct("fetched_at", "page_id")).alias("b"))
+    return best.select("host", F.col("b.page_id").alias("page_id"))
+
+
+def parsed_latest_homes(t: Tables) -> DataFrame:
+    """Category links of each host's latest good home page."""
+    return E.parsed_pages_by_id(t, latest_homes(t), ("category_links",), first_only=())
 
 
 def new_categories(t: Tables, existing: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from vitrine.functions import urls as U
 from vitrine.operators import fields as X
 from vitrine.operators import links as LK
 from vitrine.operators.nodes import parse_nodes
-from vitrine.operators.products import OBSERVATION_COLUMNS, observe, only_product_pages, product_link_keys
+from vitrine.operators.products import observe, only_product_pages, product_link_keys
 from vitrine.plans.sizing import checkpoint_dir, checkpointed
 from vitrine.sources import profile as P
 from vitrine.sources.tables import Tables
@@ -73,19 +73,9 @@ def parsed_pages_by_id(t: Tables, ids: DataFrame, fields, pages: DataFrame | Non
     return parsed_pages(t, fields, pages=pages, **options).join(ids, "page_id", "left_semi")
 
 
-def parse_nodes_stream(t: Tables, pages: DataFrame, fields) -> DataFrame:
-    """Parse a stream of good pages for ``fields`` (all matches), keeping ``ingested_at``.
-
-    Copies are not removed here: that would keep every page id in stream
-    state forever.  Consumers aggregate with operations that copies do not
-    change (a minimum per URL).
-    """
-    return parsed_pages(t, fields, first_only=(), pages=pages, keep=("ingested_at",), dedupe=False)
-
-
-def parsed_product_candidates(t: Tables) -> DataFrame:
-    """Good pages parsed for product links and product fields, checkpointed."""
-    parsed = parsed_pages(t, PRODUCT_PARSE, outer=("full_desc",), with_code=True)
+def parsed_product_candidates(t: Tables, more=()) -> DataFrame:
+    """Good pages parsed for product links, product fields and ``more``, checkpointed."""
+    parsed = parsed_pages(t, PRODUCT_PARSE + tuple(more), outer=("full_desc",), with_code=True)
     return checkpointed(parsed)
 
 
@@ -112,6 +102,13 @@ def select_nodes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _accepted(field: str):
+    """The accepted value of a scalar field as text."""
+    if field == "brand":
+        return X.scalar_value(field)
+    return X.scalar(field)["outer_html" if field == "full_desc" else "text"]
+
+
 def first_valid_field(spark: SparkSession, root: str) -> DataFrame:
     """Per page and scalar field: the accepted value and the selector rank that supplied it."""
     t = Tables(spark, root)
@@ -119,7 +116,7 @@ def first_valid_field(spark: SparkSession, root: str) -> DataFrame:
     entries = F.array(*[
         F.struct(
             F.lit(f).alias("field"), X.scalar(f)["rank"].alias("selector_rank"),
-            (X.scalar(f)["outer_html"] if f == "full_desc" else X.scalar(f)["text"]).alias("value"),
+            _accepted(f).alias("value"),
         )
         for f in P.SCALAR_FIELDS
     ])
@@ -289,13 +286,6 @@ def featured_products(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- product jobs
 
 
-def product_observations(spark: SparkSession, root: str) -> DataFrame:
-    """One observation per product page with a usable name."""
-    t = Tables(spark, root)
-    obs = product_observation_rows(t)
-    return obs.filter("has_name").select(*OBSERVATION_COLUMNS)
-
-
 def _product_columns(spark, root, *cols) -> DataFrame:
     t = Tables(spark, root)
     return product_observation_rows(t).select("page_id", *cols)

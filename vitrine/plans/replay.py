@@ -17,6 +17,8 @@ job needs are parsed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,12 +29,13 @@ from vitrine.plans import catalog as C
 from vitrine.plans import extraction as E
 from vitrine.plans import history as H
 from vitrine.plans import robots as RB
-from vitrine.plans.sizing import broadcast_if_small, checkpointed
+from vitrine.plans.sizing import broadcast_if_small, checkpoint_dir, checkpointed
 from vitrine.plans.urls import in_scope
 from vitrine.sources.catalog import CatalogStore, scratch_store
 from vitrine.sources.tables import Tables
 
 DEFAULT_PAGE_BOUND = 50
+WALK_FIELDS = ("product_links", "next_page", "page_numbers")
 
 
 def site_of(url_col) -> F.Column:
@@ -78,10 +81,10 @@ def listing_page_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def blocked_urls(t: Tables, urls: DataFrame, rules: DataFrame | None = None) -> DataFrame:
-    """URLs of ``host, url`` rows that robots rules forbid on sites that check robots."""
+    """Of the ``url`` rows, those that their own host's robots rules forbid, on sites that check robots."""
     sites = t.crawl_sites.filter("robots_check").select("host").distinct()
     rules = RB.parse_rules(t.robots_files) if rules is None else rules
-    checked = RB.check_urls(urls.select("host", "url").distinct().join(
+    checked = RB.check_urls(urls.select(site_of(F.col("url")).alias("host"), "url").distinct().join(
         broadcast_if_small(sites), "host", "left_semi"), rules)
     return checked.filter(~F.col("allowed")).select("url")
 
@@ -107,15 +110,18 @@ def resolve_pages(t: Tables, urls: DataFrame, respect_robots: bool, lookups: Loo
 
 
 def walk(
-    t: Tables, lu: DataFrame, respect_robots: bool = False, lookups: Lookups | None = None, with_count: bool = False
+    t: Tables, lu: DataFrame, respect_robots: bool = False, lookups: Lookups | None = None, with_count: bool = False,
+    parsed: DataFrame | None = None,
 ) -> DataFrame:
     """Visited listing pages: ``category_id, category_url, host, page, url, page_id, links, link_urls, has_next``.
 
     With ``with_count`` the advertised product count of each page is added as ``advertised``.
+    ``parsed`` may hold pages that were parsed for these fields already.
     """
     found = resolve_pages(t, lu, respect_robots, lookups)
-    fields = ("product_links", "next_page", "page_numbers") + (("product_count",) if with_count else ())
-    parsed = E.parsed_pages_by_id(t, found, fields)
+    fields = WALK_FIELDS + (("product_count",) if with_count else ())
+    parsed = E.parsed_pages_by_id(t, found, fields) if parsed is None else parsed.join(
+        found.select("page_id"), "page_id", "left_semi")
     extra = [LK.product_count().alias("advertised")] if with_count else []
     info = parsed.select("page_id", LK.product_link_urls().alias("link_urls"), LK.has_next().alias("has_next"), *extra)
     rows = lu.join(found, "url", "left").join(info, "page_id", "left")
@@ -160,6 +166,24 @@ def unseen_links(spark: SparkSession, root: str) -> DataFrame:
     return seen.select("url", "category_id", "category_url", "page", "position")
 
 
+def product_observations(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """One observation per product page with a usable name, with the category whose walk leads to it.
+
+    Product pages without a name are written to the folder ``rejects`` (by default a new one under the
+    checkpoint folder) with the reason.
+    """
+    t = Tables(spark, root)
+    parsed = E.parsed_product_candidates(t, WALK_FIELDS[1:])
+    rows = checkpointed(E.observe(E.only_product_pages(parsed, E.product_link_keys(parsed))))
+    rejects = rejects or f"{checkpoint_dir(spark)}/rejected-{uuid.uuid4().hex}"
+    rows.filter(~F.col("has_name")).select("page_id", "url", F.lit("no_name").alias("reason")).write.parquet(rejects)
+    seen = first_seen(walk(t, listing_urls(t.catalog_categories, t.crawl_sites), parsed=parsed))
+    led = seen.groupBy(U.canonicalize(F.col("url")).alias("_key")).agg(
+        F.min_by("category_url", F.struct("category_id", "page", "position")).alias("category_url"))
+    named = rows.filter("has_name").withColumn("_key", U.canonicalize(F.col("url"))).join(led, "_key", "left")
+    return named.select("page_id", "url", "category_url", *[c for c in OBSERVATION_COLUMNS if c not in ("page_id", "url")])
+
+
 def product_observations_for(
     t: Tables, seen: DataFrame, respect_robots: bool, lookups: Lookups | None = None
 ) -> DataFrame:
@@ -200,89 +224,116 @@ def budget(walked: DataFrame, seen_obs: DataFrame, seen: DataFrame, sites: DataF
 
 
 class ProductCrawl:
-    """The intermediates of one product crawl replay.
+    """The steps of one product crawl replay, kept in a store.
 
-    The per-run lookups, the walked listing pages, the seen set and the
-    product observations are checkpointed as they are built, so the later
-    steps (budget, writes, run summary) and a lost executor never repeat
-    the page parsing.
+    The walked listing pages, the seen set and the product observations are each
+    written as a table of the store when they are first needed.  A crawl that was
+    stopped, in whichever process, finds the finished steps and the saved products
+    there and goes on behind them.
     """
 
-    def __init__(self, t: Tables, categories: DataFrame | None = None, respect_robots: bool = True):
-        self.t = t
+    STEPS = ("crawl_walked", "crawl_seen", "crawl_observed", "crawl_saved")
+
+    def __init__(
+        self, t: Tables, store: CatalogStore, categories: DataFrame | None = None, respect_robots: bool = True
+    ):
+        self.t, self.store = t, store
         cats = t.catalog_categories if categories is None else categories
-        self.lu = listing_urls(cats, t.crawl_sites)
-        lookups = Lookups(t, checkpoint=True)
-        self.walked = checkpointed(walk(t, self.lu, respect_robots, lookups))
-        self.seen = checkpointed(first_seen(self.walked))
-        self.obs = checkpointed(product_observations_for(t, self.seen, respect_robots, lookups))
+        self._lookups = None
+        self.walked = self._step("crawl_walked", lambda: walk(
+            t, listing_urls(cats, t.crawl_sites), respect_robots, self.lookups()))
+        self.seen = self._step("crawl_seen", lambda: first_seen(self.walked))
+        self.obs = self._step("crawl_observed", lambda: product_observations_for(
+            t, self.seen, respect_robots, self.lookups()))
         self.taken = budget(self.walked, self.obs, self.seen, t.crawl_sites)
         taken_pages = self.taken.select("category_id", "page")
-        saved = self.obs.filter("has_name").join(taken_pages, ["category_id", "page"], "left_semi")
-        self.saved_obs = saved
-
-    def limited_to(self, urls: DataFrame) -> "ProductCrawl":
-        """The same crawl with only the saved products whose url is in ``urls``."""
-        part = object.__new__(ProductCrawl)
-        part.__dict__.update(self.__dict__)
-        part.saved_obs = self.saved_obs.join(urls, "url", "left_semi")
-        return part
+        self.saved_obs = self.obs.filter("has_name").join(taken_pages, ["category_id", "page"], "left_semi")
+
+    def lookups(self) -> Lookups:
+        self._lookups = self._lookups or Lookups(self.t, checkpoint=True)
+        return self._lookups
+
+    def _step(self, name: str, build) -> DataFrame:
+        return self.store.read(name) if self.store.exists(name) else self.store.write(name, build())
+
+    def save(self, at_most: int | None = None) -> None:
+        """Write the saved products that the store lacks, in the order of the walk, with all that belongs to them.
+
+        Products, specifications, images, price history, crawl log and progress change together.
+        """
+        obs = self.saved_obs
+        if self.store.exists("crawl_saved"):
+            obs = obs.join(self.store.read("crawl_saved"), "url", "left_anti")
+        if at_most is not None:
+            obs = obs.join(obs.orderBy("category_id", "page", "position").limit(at_most).select("url"), "url", "left_semi")
+        obs = checkpointed(obs)
+        with self.store.commit():
+            write_products(self.t, obs, self.store)
+            self._log()
+            self.store.append("crawl_saved", obs.select("url"))
+
+    def _log(self) -> None:
+        # Pages fetched in this run, with body lengths from the per-run index; no HTML is read here.
+        fetched = self.walked.select("page_id", "html_chars").unionByName(
+            self.obs.select("page_id", "html_chars")).filter(F.col("page_id").isNotNull()).dropDuplicates(["page_id"])
+        pages = self.t.crawl_pages.select("page_id", "session_id", "url", "status_code", "fetched_at").join(
+            fetched, "page_id").dropDuplicates(["page_id"])
+        no_name = self.obs.filter(~F.col("has_name")).select("page_id")
+        self.store.append_new("crawl_logs", H.crawl_log_rows(pages, self.t.fetch_log, no_name), ["page_id"])
 
     def errors(self) -> DataFrame:
-        """Per host: missing listing pages that stopped a walk, rejected and missing product pages."""
-        missing_listing = self.walked.filter(F.col("page_id").isNull()).select("host")
-        taken_seen = self.seen.join(self.taken.select("category_id", "page"), ["category_id", "page"], "left_semi")
-        with_obs = taken_seen.join(self.obs.select("url", "has_name"), "url", "left")
-        bad_products = with_obs.filter(~F.coalesce("has_name", F.lit(False))).select("host")
-        return missing_listing.unionByName(bad_products).groupBy("host").agg(F.count(F.lit(1)).alias("errors"))
-
-
-def write_crawl(crawl: ProductCrawl, store: CatalogStore, skip_urls: DataFrame | None = None) -> DataFrame:
-    """Write products, children, price history and crawl log of a crawl; return the saved rows."""
-    t = crawl.t
-    obs = crawl.saved_obs
-    if skip_urls is not None:
-        obs = obs.join(skip_urls, "url", "left_anti")
+        """``host, url, stage, reason`` of listing and product pages that the crawl needed and could not use."""
+        taken = self.taken.select("category_id", "page")
+        lists = self.walked.filter(F.col("page_id").isNull()).join(taken, ["category_id", "page"], "left_semi")
+        products = self.seen.join(taken, ["category_id", "page"], "left_semi").join(
+            self.saved_obs.select("url"), "url", "left_anti")
+        nameless = self.obs.filter(~F.col("has_name")).select("url", F.lit("no_name").alias("found"))
+        needed = lists.select("url", F.lit("listing").alias("stage")).unionByName(
+            products.select("url", F.lit("product").alias("stage"))).groupBy("url").agg(F.min("stage").alias("stage"))
+        blocked = blocked_urls(self.t, needed).select("url", F.lit("disallowed").alias("refused")).distinct()
+        reason = F.coalesce("refused", "found", F.lit("missing"))
+        return needed.join(blocked, "url", "left").join(nameless, "url", "left").select(
+            site_of(F.col("url")).alias("host"), "url", "stage", reason.alias("reason"))
+
+    def finish(self) -> DataFrame:
+        """Save what is left, write error rows and the run summary, and return the saved products."""
+        self.save()
+        saved = self.store.read("products").withColumnRenamed("id", "product_id").join(
+            self.saved_obs.select("url", "category_url"), "url")
+        with self.store.commit():
+            errors = self.store.write("crawl_errors", self.errors())
+            counts = saved.select(site_of(F.col("url")).alias("host"), F.lit(1).alias("saved"), F.lit(0).alias("errors"))
+            counts = counts.unionByName(errors.select("host", F.lit(0).alias("saved"), F.lit(1).alias("errors")))
+            self.store.write("run_summary", counts.groupBy("host").agg(
+                F.sum("saved").alias("products_saved"), F.sum("errors").alias("errors")))
+            # The next crawl on this store starts anew.
+            self.store.forget(*self.STEPS)
+        return saved.select(
+            "url", "category_url", "name", "price_regular", "price_promo", "discount_percent", "hash_content", "crawled_at"
+        )
+
+
+def write_products(t: Tables, obs: DataFrame, store: CatalogStore) -> None:
+    """Merge observations into the store's products, specifications, images and price history."""
     prior = store.read("products").withColumnRenamed("id", "product_id") if store.exists("products") else t.catalog_products
     merged = C.merge_products(prior, obs.select(*OBSERVATION_COLUMNS, "category_url"))
-    store.write("products", merged.withColumnRenamed("product_id", "id"))
-    products = store.read("products").withColumnRenamed("id", "product_id")
+    products = store.write("products", merged.withColumnRenamed("product_id", "id")).withColumnRenamed("id", "product_id")
     observed, specs, images = C.latest_observation_children(obs, products)
     prior_specs = store.read("product_specs") if store.exists("product_specs") else t.catalog_specs
     prior_images = store.read("product_images") if store.exists("product_images") else t.catalog_images
     all_specs, all_images = C.replace_children(prior_specs, prior_images, observed, specs, images)
     store.write("product_specs", all_specs)
     store.write("product_images", all_images)
-    hist = H.price_rows(obs.select(*OBSERVATION_COLUMNS), t.catalog_products).join(
-        products.select("url", "product_id"), "url")
+    hist = H.price_rows(obs.select(*OBSERVATION_COLUMNS), prior).join(products.select("url", "product_id"), "url")
     store.append_new("price_history", hist, ["page_id"])
-    # Pages fetched in this run, with body lengths from the per-run index; no HTML is read here.
-    fetched = crawl.walked.select("page_id", "html_chars").unionByName(
-        crawl.obs.select("page_id", "html_chars")).filter(F.col("page_id").isNotNull()).dropDuplicates(["page_id"])
-    pages = t.crawl_pages.select("page_id", "session_id", "url", "status_code", "fetched_at").join(
-        fetched, "page_id").dropDuplicates(["page_id"])
-    no_name = crawl.obs.filter(~F.col("has_name")).select("page_id")
-    logs = H.crawl_log_rows(pages, t.fetch_log, no_name)
-    store.append_new("crawl_logs", logs, ["page_id"])
-    saved_urls = obs.select("url", "category_url")
-    return products.join(saved_urls, "url").select(
-        "url", "category_url", "name", "price_regular", "price_promo", "discount_percent", "hash_content", "crawled_at"
-    )
 
 
 def crawl_products(spark: SparkSession, root: str, store: CatalogStore | None = None) -> DataFrame:
-    """Replay the product crawl over stored pages and write every catalog table."""
-    t = Tables(spark, root)
-    store = store or scratch_store(spark, "crawl")
-    crawl = ProductCrawl(t)
-    out = write_crawl(crawl, store)
-    summary = crawl.errors()
-    store_summary(store, summary)
-    return out
+    """Replay the product crawl over stored pages and write every catalog table.
 
-
-def store_summary(store: CatalogStore, summary: DataFrame) -> None:
-    summary.write.mode("overwrite").parquet(f"{store.path}/run_summary")
+    A crawl that was stopped on the same store is taken up where it stopped.
+    """
+    return ProductCrawl(Tables(spark, root), store or scratch_store(spark, "crawl")).finish()
 
 
 def product_budget(spark: SparkSession, root: str) -> DataFrame:
@@ -307,40 +358,61 @@ def crawl_categories(spark: SparkSession, root: str, store: CatalogStore | None
     table = existing.withColumnRenamed("category_id", "id").unionByName(
         fresh.drop("host").withColumnRenamed("category_id", "id").withColumn("created_at", ts)
         .withColumn("updated_at", ts), allowMissingColumns=True)
-    store.write("categories", table)
-    homes = E.good_pages(t).filter(LK.is_home_url(F.col("url"))).select("host").distinct()
+    homes = checkpointed(C.latest_homes(t).join(sites, "host", "left_semi"))
+    pages = t.crawl_pages.join(F.broadcast(homes.select("page_id")), "page_id", "left_semi").select(
+        "page_id", "session_id", "url", "status_code", "fetched_at", F.length("html").alias("html_chars")
+    ).dropDuplicates(["page_id"])
+    log = H.crawl_log_rows(pages, t.fetch_log, pages.select("page_id").limit(0))
     summary = sites.join(fresh.groupBy("host").agg(F.count(F.lit(1)).alias("new_categories")), "host", "left").join(
-        homes.withColumn("has_home", F.lit(True)), "host", "left"
+        homes.select("host", F.lit(True).alias("has_home")), "host", "left"
     ).select("host", F.coalesce("new_categories", F.lit(0)).alias("new_categories"),
              F.when(F.col("has_home").isNull(), 1).otherwise(0).alias("errors"))
-    summary.write.mode("overwrite").parquet(f"{store.path}/category_summary")
+    with store.commit():
+        store.write("categories", table)
+        store.append_new("crawl_logs", log, ["page_id"])
+        store.write("category_summary", summary)
     return fresh.select("host", "url", "name", "canonical_url", "slug", "level", "breadcrumb_path", "is_active")
 
 
-def crawl_all(spark: SparkSession, root: str) -> DataFrame:
-    """Category crawl, then the product crawl over all active categories, reported per site."""
-    t = Tables(spark, root)
-    store = scratch_store(spark, "crawl-all")
-    new_cats = crawl_categories(spark, root, store)
+def whole_crawl(t: Tables, store: CatalogStore) -> None:
+    """Crawl the home pages for categories, then the products of all active ones, new ones included."""
+    spark = t.spark
+    crawl_categories(spark, t.root, store)
     cats = store.read("categories").withColumnRenamed("id", "category_id")
-    crawl = ProductCrawl(t, categories=cats)
-    saved = write_crawl(crawl, store)
-    cat_summary = spark.read.parquet(f"{store.path}/category_summary")
-    per_host = t.crawl_sites.select("host").distinct()
-    n_new = new_cats.groupBy("host").agg(F.count(F.lit(1)).alias("new_categories"))
-    n_saved = saved.withColumn("host", site_of(F.col("url"))).groupBy("host").agg(
-        F.count(F.lit(1)).alias("products_saved"))
-    errs = crawl.errors().withColumnRenamed("errors", "product_errors")
-    return (
-        per_host.join(n_new, "host", "left").join(n_saved, "host", "left").join(errs, "host", "left")
-        .join(cat_summary.select("host", F.col("errors").alias("home_errors")), "host", "left")
+    ProductCrawl(t, store, categories=cats).finish()
+    # Errors of both crawls; a url that both needed counts for the first.
+    homeless = store.read("category_summary").filter("errors > 0").join(t.crawl_sites.select("host", "base_url"), "host")
+    home = homeless.select("host", F.col("base_url").alias("url"), F.lit("home").alias("stage"), F.lit("missing").alias("reason"))
+    later = store.read("crawl_errors")
+    errors = later.join(home.select("url"), "url", "left_anti").select(*later.columns).unionByName(home.dropDuplicates(["url"]))
+    site = t.crawl_sites.select("host").distinct()
+    summary = (
+        site.join(store.read("category_summary"), "host", "left")
+        .join(store.read("run_summary").withColumnRenamed("errors", "product_errors"), "host", "left")
         .select(
             "host",
             F.coalesce("new_categories", F.lit(0)).cast("bigint").alias("new_categories"),
             F.coalesce("products_saved", F.lit(0)).cast("bigint").alias("products_saved"),
-            (F.coalesce("product_errors", F.lit(0)) + F.coalesce("home_errors", F.lit(0))).cast("bigint").alias("errors"),
+            (F.coalesce("product_errors", F.lit(0)) + F.coalesce("errors", F.lit(0))).cast("bigint").alias("errors"),
         )
     )
+    with store.commit():
+        store.write("crawl_errors", errors)
+        store.write("run_summary", summary)
+
+
+def crawl_all(spark: SparkSession, root: str, store: CatalogStore | None = None) -> DataFrame:
+    """Category crawl, then the product crawl over all active categories, reported per site."""
+    store = store or scratch_store(spark, "crawl-all")
+    whole_crawl(Tables(spark, root), store)
+    return store.read("run_summary")
+
+
+def crawl_errors(spark: SparkSession, root: str, store: CatalogStore | None = None) -> DataFrame:
+    """Every page that a whole crawl needed and could not use, with the stage and the reason, as the crawl writes them."""
+    store = store or scratch_store(spark, "crawl-errors")
+    whole_crawl(Tables(spark, root), store)
+    return store.read("crawl_errors")
 
 
 def crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
@@ -365,25 +437,10 @@ def crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
 def resume_product_crawl(
     spark: SparkSession, root: str, stop_after: int = 3, store: CatalogStore | None = None
 ) -> DataFrame:
-    """Run the product crawl, stop after ``stop_after`` saved products, then resume to the end.
-
-    The first run writes its saved products and a checkpoint table of the
-    saved URLs; the resumed run skips those URLs and writes the rest.  Writes
-    are keyed (products by url, history and log by page), so the final
-    tables equal those of one uninterrupted run.
-    """
-    t = Tables(spark, root)
+    """Stop a product crawl after ``stop_after`` saved products and finish it from what the store holds."""
     store = store or scratch_store(spark, "resume")
-    crawl = ProductCrawl(t)
-    ranked = crawl.saved_obs.select("url", "category_id", "page", "position")
-    first_part = ranked.orderBy("category_id", "page", "position").limit(stop_after).select("url")
-    write_crawl(crawl.limited_to(first_part), store)
-    done = crawl.saved_obs.join(first_part, "url", "left_semi").select("url")
-    done.write.mode("errorifexists").parquet(f"{store.path}/progress")
-    progress = spark.read.parquet(f"{store.path}/progress")
-    write_crawl(crawl, store, skip_urls=progress)
-    products = store.read("products").withColumnRenamed("id", "product_id")
-    return products.join(crawl.saved_obs.select("url", "category_url"), "url").select(
+    ProductCrawl(Tables(spark, root), store).save(at_most=stop_after)
+    return crawl_products(spark, root, CatalogStore(spark, store.path)).select(
         "url", "category_url", "name", "price_regular", "hash_content"
     )
 

@@ -22,6 +22,8 @@ from vitrine.sources.tables import Tables
 
 # Name token of this crawler's user agent, compared lower-cased.
 AGENT_TOKEN = "catalogbot"
+#: Stands for an empty line, which ends a group.
+GROUP_END = ""
 
 
 def percent_decode(s) -> F.Column:
@@ -37,22 +39,25 @@ def parse_rules(robots_files: DataFrame, agent_token: str = AGENT_TOKEN) -> Data
     )
     body = F.regexp_replace("body", r"^\x{FEFF}", "")
     lines = latest.select("host", F.posexplode(F.split(body, "\n", -1)).alias("ln", "raw"))
-    text = U.py_strip(F.regexp_replace(F.regexp_replace("raw", "\r", ""), "#.*$", ""))
-    lines = lines.select("host", "ln", text.alias("line")).filter(F.instr("line", ":") > 0)
+    lines = lines.withColumn("raw", F.regexp_replace("raw", "\r", ""))
+    text = U.py_strip(F.regexp_replace("raw", "#.*$", ""))
+    lines = lines.select("host", "ln", text.alias("line"), (F.col("raw") == "").alias("empty"))
+    key = F.when(F.col("empty"), GROUP_END).when(
+        F.instr("line", ":") > 0, F.lower(U.py_strip(F.substring_index("line", ":", 1))))
     lines = lines.select(
-        "host", "ln",
-        F.lower(U.py_strip(F.substring_index("line", ":", 1))).alias("key"),
-        U.py_strip(F.regexp_extract("line", r"(?s)^[^:]*:(.*)$", 1)).alias("value"),
-    ).filter(F.col("key").isin("user-agent", "allow", "disallow", "crawl-delay"))
+        "host", "ln", key.alias("key"), U.py_strip(F.regexp_extract("line", r"(?s)^[^:]*:(.*)$", 1)).alias("value"),
+    ).filter(F.col("key").isin("user-agent", "allow", "disallow", "crawl-delay", GROUP_END))
     w = Window.partitionBy("host").orderBy("ln")
     prev = F.lag("key").over(w)
-    starts = (F.col("key") == "user-agent") & (F.coalesce(prev, F.lit("")) != "user-agent")
+    # What follows an empty line without naming an agent is a group that nobody belongs to.
+    starts = (F.col("key") == GROUP_END) | ((F.col("key") == "user-agent") & (F.coalesce(prev, F.lit("")) != "user-agent"))
     lines = lines.withColumn("grp", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     groups = lines.filter(F.col("grp") > 0).groupBy("host", "grp").agg(
         F.collect_list(F.when(F.col("key") == "user-agent", F.lower("value"))).alias("agents"),
         F.max_by(F.col("value"), F.when((F.col("key") == "crawl-delay") & F.col("value").rlike("^[0-9]+$"), F.col("ln")))
         .alias("delay"),
-    )
+        F.bool_or(F.col("key").isin("allow", "disallow", "crawl-delay")).alias("rules"),
+    ).filter("rules").drop("rules")
     # A group applies by name when one of its agents (other than "*") is part of this crawler's token.
     named = F.exists("agents", lambda a: (a != "*") & F.lit(agent_token).contains(a))
     chosen = groups.groupBy("host").agg(
