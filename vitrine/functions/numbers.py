@@ -17,38 +17,14 @@ def python_float_text(v: Column) -> Column:
     subnormal) get one digit more than Python's shortest form.
     """
     s = v.cast("string")
-    sci = F.instr(s, "E") > 0
-    mant = F.substring_index(s, "E", 1)
-    ex = F.substring_index(s, "E", -1)
-    sign = F.when(F.substring(mant, 1, 1) == "-", F.lit("-")).otherwise(F.lit(""))
-    body_digits = F.ltrim(mant, F.lit("-"))
-    ip = F.substring_index(body_digits, ".", 1)
-    fp = F.substring_index(body_digits, ".", -1)
-    fp_trim = F.ltrim(fp, F.lit("0"))
-    lead = F.length(fp) - F.length(fp_trim)
-    raw = F.when(sci | (ip != "0"), F.concat(ip, fp)).otherwise(fp_trim)
-    digits = F.rtrim(raw, F.lit("0"))
-    exp10 = (
-        F.when(sci, ex.try_cast("int"))
-        .when(ip != "0", F.length(ip) - 1)
-        .otherwise(-(lead + 1))
+    # Plain notation: the digits as a decimal, without the zeros that fill its scale.
+    digits = F.rtrim(s.try_cast("decimal(38, 21)").cast("string"), F.lit("0"))
+    plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+    power = F.substring_index(s, "E", -1).try_cast("int")
+    scientific = F.format_string("%se%+03d", F.regexp_replace(F.substring_index(s, "E", 1), r"\.0$", ""), power)
+    size = F.abs(v)
+    return (
+        F.when(v == 0, s).when((size >= 1e-4) & (size < 1e16), plain)
+        .when(v.isNaN(), "nan").when(size == float("inf"), F.when(v > 0, "inf").otherwise("-inf"))
+        .when(v.isNotNull(), scientific)
     )
-    n = F.length(digits)
-    int_part = F.when(
-        exp10 >= 0,
-        F.when(n > exp10 + 1, F.substring(digits, 1, exp10 + 1)).otherwise(F.rpad(digits, exp10 + 1, "0")),
-    )
-    plain = F.when(
-        exp10 >= 0, F.concat(int_part, F.lit("."), F.coalesce(F.substring(digits, exp10 + 2, 1 << 20), F.lit("")))
-    ).otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp10 - 1), digits))
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    mant = F.when(n > 1, F.concat(F.substring(digits, 1, 1), F.lit("."), F.substring(digits, 2, 1 << 20))).otherwise(
-        digits
-    )
-    e_digits = F.abs(exp10).cast("string")
-    e_text = F.when(F.length(e_digits) < 2, F.lpad(e_digits, 2, "0")).otherwise(e_digits)
-    expo = F.concat(F.when(exp10 < 0, F.lit("-")).otherwise(F.lit("+")), e_text)
-    sci_text = F.concat(mant, F.lit("e"), expo)
-    body = F.when(digits == "", F.lit("0.0")).when((exp10 >= -4) & (exp10 < 16), plain).otherwise(sci_text)
-    special = F.when(v.isNaN(), F.lit("nan")).when(v == float("inf"), F.lit("inf")).when(v == float("-inf"), F.lit("-inf"))
-    return F.when(v.isNotNull(), F.coalesce(special, F.concat(sign, body)))

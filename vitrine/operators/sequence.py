@@ -18,12 +18,25 @@ from pyspark.sql import functions as F
 from vitrine.plans.sizing import checkpointed
 
 
+def in_pieces(df: DataFrame, key: str, order, partitions: int | None = None) -> DataFrame:
+    """``df`` sorted over its partitions by (key, order), with the partition as ``_pid``.
+
+    A (``_pid``, key) piece holds neighbouring rows of the key; a key with very many rows has several.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpointed(df.repartitionByRange(n, key, *order).withColumn("_pid", F.spark_partition_id()))
+
+
+def split_keys(pieces: DataFrame, key: str) -> DataFrame:
+    """The keys that have more than one piece: at most one per partition, as only the last can go on in the next."""
+    ends = pieces.groupBy("_pid").agg(F.array_distinct(F.array(F.min(key), F.max(key))).alias("ends"))
+    return ends.select(F.explode("ends").alias(key)).groupBy(key).count().filter("count > 1").select(key)
+
+
 def with_previous(df: DataFrame, key: str, order, values, partitions: int | None = None) -> DataFrame:
     """Add ``_prev`` (struct of ``values`` of the previous row, NULL for the first) per ``key``."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [key, *order]
-    s = checkpointed(df.repartitionByRange(n, *sort_cols).withColumn("_pid", F.spark_partition_id()))
+    s = in_pieces(df, key, order, partitions)
     piece = Window.partitionBy("_pid", key).orderBy(*order)
     vals = F.struct(*values)
     local = s.withColumn("_prev", F.lag(vals).over(piece)).withColumn("_rn", F.row_number().over(piece))

@@ -171,11 +171,6 @@ def _iso(ts):
     ).otherwise(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
 
 
-def _price_csv(c):
-    whole = (F.col(c) == F.floor(c)) & (F.abs(c) < 1e15)
-    return F.when(whole, F.format_string("%.1f", F.col(c))).otherwise(python_float_text(F.col(c)))
-
-
 CSV_OPTIONS = dict(
     header=True, quote='"', escape='"', emptyValue="", nullValue="", lineSep="\r\n", encoding="UTF-8",
     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, quoteAll=False,
@@ -198,8 +193,8 @@ def products_csv_rows(t: Tables, pattern=None, limit=None) -> DataFrame:
         F.col("product_id").cast("string").alias("id"), text("name").alias("name"), text("brand").alias("brand"),
         text("model").alias("model"), text("product_code").alias("product_code"), text("url").alias("url"),
         text("category_name").alias("category_name"), text("category_path").alias("category_path"),
-        _price_csv("price_regular").alias("price_regular"), _price_csv("price_promo").alias("price_promo"),
-        _price_csv("discount_percent").alias("discount_percent"), text("availability").alias("availability"),
+        python_float_text(F.col("price_regular")).alias("price_regular"), python_float_text(F.col("price_promo")).alias("price_promo"),
+        python_float_text(F.col("discount_percent")).alias("discount_percent"), text("availability").alias("availability"),
         text("warranty_info").alias("warranty_info"), F.col("rating_avg").cast("string").alias("rating_avg"),
         F.col("review_count").cast("string").alias("review_count"), text("short_desc").alias("short_desc"),
         text("specifications").alias("specifications"), text("image_urls").alias("image_urls"),
