@@ -19,7 +19,7 @@ from vitrine.plans.sizing import broadcast_if_small, spread_partitions
 from vitrine.sources import profile as P
 
 
-def _ship_by_value() -> None:
+def ship_by_value() -> None:
     """Pickle this package's functions and classes by value when tasks are sent to workers.
 
     Python workers then need no installed copy of the package, whatever
@@ -174,7 +174,7 @@ def parse_nodes(
     ``outer_html``; ``first_only_fields`` keep only each selector's first
     match, which is all the scalar field rules look at.
     """
-    _ship_by_value()
+    ship_by_value()
     fields = tuple(fields)
     outer_fields = frozenset(outer_fields)
     first_only_fields = frozenset(first_only_fields)

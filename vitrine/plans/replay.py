@@ -42,13 +42,16 @@ def site_of(url_col) -> F.Column:
     return U.host_of(url_col)
 
 
-def listing_urls(categories: DataFrame, sites: DataFrame) -> DataFrame:
-    """``category_id, category_url, host, page, url`` for pages 1..bound of active categories."""
+def listing_urls(categories: DataFrame, sites: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """``category_id, category_url, host, page, url`` for pages 1..bound of active categories.
+
+    The bound is ``max_pages`` or that of the category's site.
+    """
     s = broadcast_if_small(sites.select(F.col("host").alias("site_host"), "max_pages_per_category"))
     cats = categories.filter(F.col("is_active")).select("category_id", F.col("url").alias("category_url"))
     cats = cats.withColumn("host", site_of(F.col("category_url")))
     cats = cats.join(s, cats["host"] == s["site_host"], "left")
-    bound = F.coalesce("max_pages_per_category", F.lit(DEFAULT_PAGE_BOUND))
+    bound = F.coalesce("max_pages_per_category", F.lit(DEFAULT_PAGE_BOUND)) if max_pages is None else F.lit(max_pages)
     pages = cats.select(
         "category_id", "category_url", "host",
         F.explode(F.when(bound >= 1, F.sequence(F.lit(1), bound)).otherwise(F.array().cast("array<int>"))).alias("page"),
@@ -184,14 +187,19 @@ def product_observations(spark: SparkSession, root: str, rejects: str | None = N
     return named.select("page_id", "url", "category_url", *[c for c in OBSERVATION_COLUMNS if c not in ("page_id", "url")])
 
 
+def stored_products(t: Tables, urls: DataFrame, respect_robots: bool, lookups: Lookups | None = None) -> DataFrame:
+    """Observations of the latest good page of each of the distinct ``url, host`` rows (nameless ones flagged)."""
+    found = resolve_pages(t, urls, respect_robots, lookups)
+    parsed = E.parsed_pages_by_id(t, found, E.PRODUCT_PARSE, outer=("full_desc",), with_code=True)
+    obs = observe(parsed.join(found.select("page_id"), "page_id", "left_semi"))
+    return obs.join(found.select("page_id", "html_chars"), "page_id")
+
+
 def product_observations_for(
     t: Tables, seen: DataFrame, respect_robots: bool, lookups: Lookups | None = None
 ) -> DataFrame:
-    """Observations of the latest good page of each seen product URL (nameless ones flagged)."""
-    found = resolve_pages(t, seen, respect_robots, lookups)
-    parsed = E.parsed_pages_by_id(t, found, E.PRODUCT_PARSE, outer=("full_desc",), with_code=True)
-    obs = observe(parsed.join(found.select("page_id"), "page_id", "left_semi"))
-    obs = obs.join(found.select("page_id", "html_chars"), "page_id")
+    """:func:`stored_products` of the seen product URLs, with the place that led to each."""
+    obs = stored_products(t, seen, respect_robots, lookups)
     return obs.join(seen.select("url", "category_id", "category_url", "page", "position"), "url")
 
 
@@ -287,13 +295,8 @@ class ProductCrawl:
         lists = self.walked.filter(F.col("page_id").isNull()).join(taken, ["category_id", "page"], "left_semi")
         products = self.seen.join(taken, ["category_id", "page"], "left_semi").join(
             self.saved_obs.select("url"), "url", "left_anti")
-        nameless = self.obs.filter(~F.col("has_name")).select("url", F.lit("no_name").alias("found"))
-        needed = lists.select("url", F.lit("listing").alias("stage")).unionByName(
-            products.select("url", F.lit("product").alias("stage"))).groupBy("url").agg(F.min("stage").alias("stage"))
-        blocked = blocked_urls(self.t, needed).select("url", F.lit("disallowed").alias("refused")).distinct()
-        reason = F.coalesce("refused", "found", F.lit("missing"))
-        return needed.join(blocked, "url", "left").join(nameless, "url", "left").select(
-            site_of(F.col("url")).alias("host"), "url", "stage", reason.alias("reason"))
+        return with_reasons(self.t, lists.select("url", F.lit("listing").alias("stage")).unionByName(
+            products.select("url", F.lit("product").alias("stage"))), self.obs)
 
     def finish(self) -> DataFrame:
         """Save what is left, write error rows and the run summary, and return the saved products."""
@@ -313,6 +316,15 @@ class ProductCrawl:
         )
 
 
+def with_reasons(t: Tables, needed: DataFrame, obs: DataFrame) -> DataFrame:
+    """``host, url, stage, reason`` of needed pages (``url, stage``) that gave nothing; the first stage of a url counts."""
+    needed = needed.groupBy("url").agg(F.min("stage").alias("stage"))
+    nameless = obs.filter(~F.col("has_name")).select("url", F.lit("no_name").alias("found")).distinct()
+    blocked = blocked_urls(t, needed).select("url", F.lit("disallowed").alias("refused")).distinct()
+    return needed.join(blocked, "url", "left").join(nameless, "url", "left").select(
+        site_of(F.col("url")).alias("host"), "url", "stage", F.coalesce("refused", "found", F.lit("missing")).alias("reason"))
+
+
 def write_products(t: Tables, obs: DataFrame, store: CatalogStore) -> None:
     """Merge observations into the store's products, specifications, images and price history."""
     prior = store.read("products").withColumnRenamed("id", "product_id") if store.exists("products") else t.catalog_products
