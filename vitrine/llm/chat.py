@@ -2,9 +2,7 @@
 
 A conversation of several people is rendered once per participant: that
 speaker becomes the assistant, the others become users with their names, and
-only the assistant's words are marked for training.  Long conversations are
-rendered in parts of a bounded number of turns, so one that holds a large share
-of all turns is spread over tasks.
+only the assistant's words are marked for training.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from vitrine.llm.common import table
 BEGIN, END = "<|im_start|>", "<|im_end|>"
 #: Roles that instruct the dialogue and take no part in it.
 INSTRUCTIONS = ("system",)
-TURNS_PER_PART = 64
 
 RENDERED = "text string, spans array<struct<begin:int,end:int>>"
 
@@ -45,23 +42,17 @@ def render(turns: list[dict], speaker: str | None, instructions=INSTRUCTIONS) ->
     return "".join(out), spans
 
 
-def perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART, instructions=INSTRUCTIONS) -> DataFrame:
-    """``conv_id, speaker, part, turns, text, spans``: each part of each conversation once per participant.
+def perspectives(turns: DataFrame, instructions=INSTRUCTIONS) -> DataFrame:
+    """``conv_id, speaker, turns, text, spans``: each conversation once per participant.
 
     ``turns`` has ``conv_id, turn, role, text``; a role is a participant's name.
-    A part holds the turns numbered from ``part * turns_per_part``; parts in
-    which the speaker is silent are rendered too, with no spans, so a speaker's
-    parts put together are the whole dialogue.  Turns with equal numbers are
-    ordered by role and text, repeated rows count once, and each turn without a
-    number is a part of its own, numbered below zero.  A null text is empty and a
-    null role is a participant without a name.  Conversations of instructions
-    only give no row.
+    Turns with equal numbers are ordered by role and text, those without a number
+    come first, and repeated rows count once.  A null text is empty, a null role is a
+    participant without a name, and turns without a conversation make up one.
+    Conversations of instructions only give no row.
     """
-    part = F.when(F.col("turn").isNull(), -1 - F.shiftrightunsigned(F.xxhash64("role", "text"), 1)).otherwise(
-        F.floor(F.col("turn") / turns_per_part)
-    )
-    said = turns.select("conv_id", part.alias("part"), F.struct("turn", "role", "text").alias("said")).distinct()
-    parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("said"))
+    said = turns.select("conv_id", F.struct("turn", "role", "text").alias("said")).distinct()
+    dialogues = said.groupBy("conv_id").agg(F.sort_array(F.collect_list("said")).alias("said"))
     speakers = (
         turns.where(F.col("role").isNull() | ~F.col("role").isin(*instructions))
         .select(F.col("conv_id").alias("_conv"), F.col("role").alias("speaker"))
@@ -78,9 +69,9 @@ def perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART, instruc
         return pa.StructArray.from_arrays([pa.array([t for t, _ in found], pa.string()), pa.array(spans, span)], ["text", "spans"])
 
     return (
-        parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv")))
-        .select("conv_id", "speaker", "part", F.size("said").alias("turns"), rendered("said", "speaker").alias("r"))
-        .select("conv_id", "speaker", "part", "turns", "r.text", "r.spans")
+        dialogues.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv")))
+        .select("conv_id", "speaker", F.size("said").alias("turns"), rendered("said", "speaker").alias("r"))
+        .select("conv_id", "speaker", "turns", "r.text", "r.spans")
     )
 
 
