@@ -197,7 +197,8 @@ def repeated_bytes(docs: DataFrame, least: int = LEAST_BYTES) -> tuple[DataFrame
         split = wholes.join(shared, "middle", "left_semi").select("first.doc_id", F.col("first.start").alias("start"))
         offsets = F.explode(F.sequence(F.lit(0), F.lit(width - 1), F.lit(narrower)))
         starts = split.withColumn("by", offsets).select("doc_id", (F.col("start") + F.col("by")).alias("start"))
-        opened = settled(_with_starts(suspects, starts))
+        # Only the starts are kept; the texts are joined to them when they are cut.
+        opened = _with_starts(suspects, settled(starts))
         wholes.unpersist()
         width = narrower
 
