@@ -31,6 +31,8 @@ LEAST_BYTES = 100
 LEAD = 50
 #: Strings that a run covers at each step of the comparison, after the first.
 NARROWER = (9, 1)
+#: A run of more than one in so many rows is frequent.
+FREQUENT_RUNS = 2000
 BYTES_AT_ONCE = 1 << 18
 ROWS_AT_ONCE = 1 << 15
 
@@ -165,6 +167,19 @@ def _with_starts(texts: DataFrame, starts: DataFrame) -> DataFrame:
     return texts.select("doc_id", "text").join(grouped, F.col("doc_id") == F.col("_doc")).drop("_doc")
 
 
+def _joined(runs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``runs`` with the first place of their equals.
+
+    A run with a large share of all rows would fill one task of a shuffle join.
+    There can be no more than ``FREQUENT_RUNS`` of these, so they are broadcast.
+    """
+    keys = ["middle", "whole"]
+    often = F.col("n") * FREQUENT_RUNS > runs.count()
+    frequent = F.broadcast(repeated.where(often).drop("n"))
+    rest = runs.join(frequent.select(*keys), keys, "left_anti").join(repeated.where(~often).drop("n"), keys)
+    return runs.join(frequent, keys).unionByName(rest)
+
+
 def repeated_bytes(docs: DataFrame, least: int = LEAST_BYTES) -> tuple[DataFrame, DataFrame]:
     """Documents that may have repeats (``doc_id, text`` with packed texts), and where repeats of some ``length`` begin in them (``doc_id, begins, length``)."""
 
@@ -184,8 +199,8 @@ def repeated_bytes(docs: DataFrame, least: int = LEAST_BYTES) -> tuple[DataFrame
         runs = _runs(opened, width, least).persist()
         place = F.struct("doc_id", "start")
         wholes = runs.groupBy("middle", "whole").agg(F.min(place).alias("first"), F.count("*").alias("n")).persist()
-        repeated = wholes.where("n > 1").drop("n")
-        later = runs.join(repeated, ["middle", "whole"]).where(place != F.col("first"))
+        repeated = wholes.where("n > 1")
+        later = _joined(runs, repeated).where(place != F.col("first"))
         found = later.groupBy("doc_id").agg(F.collect_list("start").alias("begins"))
         found = settled(found.withColumn("length", F.lit(width - 1 + least)))
         runs.unpersist()
