@@ -165,8 +165,11 @@ def read_blocks(data: bytes, table: Frequencies, part: slice = slice(None)):
         at += HEAD_BYTES + size + 1
 
 
-def document_tokens(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF_DOCUMENT) -> DataFrame:
-    """``doc_id, ids`` in ascending order of doc_id, nulls first; ``ids`` are little-endian unsigned 32-bit integers."""
+def document_tokens(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF_DOCUMENT, id_bytes: int = 4) -> DataFrame:
+    """``doc_id, ids`` in ascending order of doc_id, nulls first; ``ids`` are little-endian unsigned integers of ``id_bytes``.
+
+    Documents are tokenized where they lie, and only then put in order.
+    """
 
     def tokenize(batches):
         import pyarrow as pa
@@ -175,35 +178,34 @@ def document_tokens(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF_D
         for batch in batches:
             for at in range(0, batch.num_rows, DOCS_AT_ONCE):
                 part = batch.slice(at, DOCS_AT_ONCE)
-                ids = [words.of(text or "") + end for text in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                ids = [np.frombuffer(words.of(text or "") + end, "<u4") for text in part.column(2).to_pylist()]
+                packed = pa.array([x.astype(f"<u{id_bytes}").tobytes() for x in ids], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), packed], ["doc_id", "row", "ids"])
 
     # The row's own number parts rows that share an id, so that they need not lie in one task.
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.monotonically_increasing_id().alias("row"))
-    # As many parts as the input has: each task learns the words of its texts anew, so smaller ones cost more.
-    parts = max(docs.rdd.getNumPartitions(), 1)
-    ordered = rows.repartitionByRange(parts, "doc_id", "row").sortWithinPartitions("doc_id", "row")
-    return ordered.select("doc_id", "text").mapInArrow(tokenize, "doc_id bigint, ids binary")
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.monotonically_increasing_id().alias("row"), "text")
+    tokens = checkpointed(rows.mapInArrow(tokenize, "doc_id bigint, row bigint, ids binary"))
+    return tokens.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row").select("doc_id", "ids")
 
 
-def write_archive(tokens: DataFrame, folder: str) -> None:
+def write_archive(tokens: DataFrame, folder: str, id_bytes: int = 4) -> None:
     """Write ``tokens`` (``doc_id, ids``, in order) as an archive to the new ``folder``.
 
     Ids are counted first.  The driver receives a count per different id and one
     per partition, never ids of documents.
     """
-    spark = tokens.sparkSession
+    spark, kind = tokens.sparkSession, f"<u{id_bytes}"
     tokens = checkpointed(tokens).withColumn("part", F.spark_partition_id())
 
     def count(batches):
         import pyarrow as pa
 
         total, part = np.zeros(0, np.int64), 0
-        for batch in batches:
-            for ids, part in zip(batch.column(1), batch.column(2).to_pylist()):
-                now = np.bincount(np.frombuffer(ids.as_py(), "<u4"), minlength=len(total))
-                now[: len(total)] += total
-                total = now
+        for batch in filter(len, batches):
+            part = batch.column(2)[0].as_py()
+            now = np.bincount(np.frombuffer(b"".join(batch.column(1).to_pylist()), kind), minlength=len(total))
+            now[: len(total)] += total
+            total = now
         found = np.flatnonzero(total)
         columns = [pa.array(np.full(len(found), part, np.int32)), pa.array(found), pa.array(total[found])]
         yield pa.RecordBatch.from_arrays(columns, ["part", "token", "n"])
@@ -224,7 +226,7 @@ def write_archive(tokens: DataFrame, folder: str) -> None:
         for batch in batches:
             for doc_id, ids, part in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 start = starts[part] if start is None else start
-                docs.append((doc_id, np.frombuffer(ids.as_py(), "<u4")))
+                docs.append((doc_id, np.frombuffer(ids.as_py(), kind)))
                 size += len(docs[-1][1])
                 if size >= BLOCK_TOKENS:
                     yield packed()
@@ -268,7 +270,11 @@ def archive_documents(spark: SparkSession, folder: str, to: str | None = None) -
     null text is empty; rows that share a doc_id stay apart and follow each
     other; other columns are ignored.
     """
+    from tokenizers import Tokenizer
+
     to = to or f"{checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
-    write_archive(document_tokens(table(spark, folder, "documents"), read_tokenizer()), to)
+    tokenizer = read_tokenizer()
+    id_bytes = 2 if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else 4
+    write_archive(document_tokens(table(spark, folder, "documents"), tokenizer, id_bytes=id_bytes), to, id_bytes)
     size = (F.octet_length("ids") / 4).cast("bigint")
     return read_archive(spark, to).select("doc_id", "start", size.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
