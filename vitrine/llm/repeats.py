@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import settled, table
+from vitrine.llm.common import Scratch, checkpointed, settled, table
 
 LEAST_BYTES = 100
 LEAD = 50
@@ -159,12 +159,36 @@ def _runs(texts: DataFrame, width: int, least: int) -> DataFrame:
     return texts.select("doc_id", "text", "starts").mapInArrow(cut, f"middle bigint, whole bigint, doc_id {kind}, start bigint")
 
 
-def _with_starts(texts: DataFrame, starts: DataFrame) -> DataFrame:
-    """``texts`` that have any ``starts``, with them as an array no longer than the text."""
-    grouped = starts.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("start").alias("starts"))
+def _by_document(starts: DataFrame) -> DataFrame:
+    """The ``starts`` of each document as an array no longer than its text."""
+    return starts.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("start").alias("starts"))
+
+
+def _with_starts(texts: DataFrame, grouped: DataFrame) -> DataFrame:
+    """``texts`` that have any starts, with them."""
     return texts.select("doc_id", "text").join(grouped, F.col("doc_id") == F.col("_doc")).drop("_doc")
 
 
+def _compared(texts: DataFrame, width: int, narrower: int | None, least: int) -> tuple[DataFrame, DataFrame | None]:
+    """Where runs that repeat an earlier one begin, and the starts of the ``narrower`` runs to compare next."""
+    runs = _runs(texts, width, least).persist()
+    place = F.struct("doc_id", "start")
+    wholes = runs.groupBy("middle", "whole").agg(F.min(place).alias("first"), F.count("*").alias("n")).persist()
+    later = runs.join(wholes.where("n > 1").drop("n"), ["middle", "whole"]).where(place != F.col("first"))
+    found = later.groupBy("doc_id").agg(F.collect_list("start").alias("begins"))
+    found = settled(found.withColumn("length", F.lit(width - 1 + least)))
+    runs.unpersist()
+    starts = None
+    if narrower:
+        shared = wholes.groupBy("middle").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        split = wholes.join(shared, "middle", "left_semi").select("first.doc_id", F.col("first.start").alias("start"))
+        offsets = F.explode(F.sequence(F.lit(0), F.lit(width - 1), F.lit(narrower)))
+        starts = split.withColumn("by", offsets).select("doc_id", (F.col("start") + F.col("by")).alias("start"))
+        starts = checkpointed(_by_document(starts))
+    wholes.unpersist()
+    return found, starts
+
+
 def repeated_bytes(docs: DataFrame, least: int = LEAST_BYTES) -> tuple[DataFrame, DataFrame]:
     """Documents that may have repeats (``doc_id, text`` with packed texts), and where repeats of some ``length`` begin in them (``doc_id, begins, length``)."""
 
@@ -178,28 +202,14 @@ def repeated_bytes(docs: DataFrame, least: int = LEAST_BYTES) -> tuple[DataFrame
     width = least - LEAD + 1
     starts = repeated_suffixes(docs, least).withColumn("start", F.col("start") - (width - 1))
     texts = docs.select("doc_id", packed(F.col("text").cast("binary")).alias("text"))
-    suspects = opened = settled(_with_starts(texts, starts))
-    ranges = None
-    for narrower in (*NARROWER, None):
-        runs = _runs(opened, width, least).persist()
-        place = F.struct("doc_id", "start")
-        wholes = runs.groupBy("middle", "whole").agg(F.min(place).alias("first"), F.count("*").alias("n")).persist()
-        repeated = wholes.where("n > 1").drop("n")
-        later = runs.join(repeated, ["middle", "whole"]).where(place != F.col("first"))
-        found = later.groupBy("doc_id").agg(F.collect_list("start").alias("begins"))
-        found = settled(found.withColumn("length", F.lit(width - 1 + least)))
-        runs.unpersist()
-        ranges = found if ranges is None else ranges.union(found)
-        if narrower is None:
-            wholes.unpersist()
-            return suspects, ranges
-        shared = wholes.groupBy("middle").agg(F.count("*").alias("kinds")).where("kinds > 1")
-        split = wholes.join(shared, "middle", "left_semi").select("first.doc_id", F.col("first.start").alias("start"))
-        offsets = F.explode(F.sequence(F.lit(0), F.lit(width - 1), F.lit(narrower)))
-        starts = split.withColumn("by", offsets).select("doc_id", (F.col("start") + F.col("by")).alias("start"))
-        opened = settled(_with_starts(suspects, starts))
-        wholes.unpersist()
-        width = narrower
+    suspects = settled(_with_starts(texts, _by_document(starts)))
+    ranges, starts = _compared(suspects, width, NARROWER[0], least)
+    for width, narrower in zip(NARROWER, (*NARROWER[1:], None)):
+        opened = Scratch(_with_starts(suspects, starts))
+        found, starts = _compared(opened.rows, width, narrower, least)
+        opened.remove()
+        ranges = ranges.union(found)
+    return suspects, ranges
 
 
 def remaining(text: bytes, begins, ends) -> tuple[int, int, bytes]:
