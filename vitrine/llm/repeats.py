@@ -31,6 +31,8 @@ LEAST_BYTES = 100
 LEAD = 50
 #: Strings that a run covers at each step of the comparison, after the first.
 NARROWER = (9, 1)
+#: A run of more than one in so many rows is frequent.
+FREQUENT_RUNS = 2000
 BYTES_AT_ONCE = 1 << 18
 ROWS_AT_ONCE = 1 << 15
 
@@ -169,12 +171,25 @@ def _with_starts(texts: DataFrame, grouped: DataFrame) -> DataFrame:
     return texts.select("doc_id", "text").join(grouped, F.col("doc_id") == F.col("_doc")).drop("_doc")
 
 
+def _with_first_places(runs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``runs`` that have equals, with the ``first`` place of these.
+
+    A run with a large share of all rows would fill one task of a shuffle join.
+    There can be no more than ``FREQUENT_RUNS`` of these, so they are broadcast.
+    """
+    keys = ["middle", "whole"]
+    often = F.col("n") * FREQUENT_RUNS > runs.count()
+    frequent = F.broadcast(repeated.where(often).drop("n"))
+    rest = runs.join(frequent.select(*keys), keys, "left_anti").join(repeated.where(~often).drop("n"), keys)
+    return runs.join(frequent, keys).unionByName(rest)
+
+
 def _compared(texts: DataFrame, width: int, narrower: int | None, least: int) -> tuple[DataFrame, DataFrame | None]:
     """Where runs that repeat an earlier one begin, and the starts of the ``narrower`` runs to compare next."""
     runs = _runs(texts, width, least).persist()
     place = F.struct("doc_id", "start")
     wholes = runs.groupBy("middle", "whole").agg(F.min(place).alias("first"), F.count("*").alias("n")).persist()
-    later = runs.join(wholes.where("n > 1").drop("n"), ["middle", "whole"]).where(place != F.col("first"))
+    later = _with_first_places(runs, wholes.where("n > 1")).where(place != F.col("first"))
     found = later.groupBy("doc_id").agg(F.collect_list("start").alias("begins"))
     found = settled(found.withColumn("length", F.lit(width - 1 + least)))
     runs.unpersist()
