@@ -325,64 +325,49 @@ def child_tables(spark: SparkSession, root: str, store_folder: str | None = None
 # ------------------------------------------------------------ category tree
 
 
-def tree(categories: DataFrame, max_depth: int | None = None) -> DataFrame:
-    """Parent, child count, depth, root path and cycle flag per category.
-
-    Each round of a self-join extends every unfinished path by one parent,
-    so the number of rounds is the tree's depth.  A path that reaches a
-    category it already passed is on or below a cycle and stops.  Each
-    round's state is checkpointed so the lineage stays short.
+def root_paths(nodes: DataFrame) -> DataFrame:
+    """``node, top, names, in_cycle`` for ``nodes`` of distinct ``node`` with the node ``up`` from it and a ``name``.
+
+    ``names`` leads from the ``top`` node down to the node itself.  ``up`` must be
+    a node, or null at a top.  Every round joins each unfinished path to that
+    of the node it has reached, so paths double and the rounds grow with the
+    logarithm of the depth.  Since a node of some depth has others of every smaller
+    depth above it, a round that finishes no path leaves only nodes on or below a cycle.
     """
-    spark = categories.sparkSession
+    state = checkpointed(nodes.select("node", "up", F.col("node").alias("top"), F.array("name").alias("names")))
+    left = state.where("up is not null").count()
+    while left:
+        above = state.select(
+            F.col("node").alias("up"), F.col("up").alias("next"), F.col("top").alias("next_top"), F.col("names").alias("before")
+        )
+        state = checkpointed(
+            state.join(above, "up", "left").select(
+                "node", F.col("next").alias("up"), F.coalesce("next_top", "top").alias("top"),
+                F.when(F.col("up").isNull(), F.col("names")).otherwise(F.concat("before", "names")).alias("names"),
+            )
+        )
+        before, left = left, state.where("up is not null").count()
+        if left == before:
+            break
+    return state.select("node", "top", "names", F.col("up").isNotNull().alias("in_cycle"))
+
+
+def tree(categories: DataFrame) -> DataFrame:
+    """Parent, child count, depth, root path and cycle flag per category."""
     cats = categories.select("category_id", "parent_id", "name").dropDuplicates(["category_id"])
     ids = cats.select(F.col("category_id").alias("pid"))
-    found = cats.join(ids, cats["parent_id"] == ids["pid"], "left").select(
-        "category_id", "parent_id", "name", F.col("pid").isNotNull().alias("parent_found")
-    )
+    found = cats.join(ids, cats["parent_id"] == ids["pid"], "left")
     children = cats.filter(F.col("parent_id").isNotNull()).groupBy(F.col("parent_id").alias("category_id")).agg(
         F.count(F.lit(1)).alias("children")
     )
-    limit = max_depth or cats.count()
-    state = found.select(
-        "category_id",
-        F.when(F.col("parent_found"), F.col("parent_id")).alias("cur"),
-        F.array("name").alias("names"),
-        F.array("category_id").alias("seen"),
-        F.lit(1).alias("depth"),
-        F.lit(False).alias("cyc"),
-    )
-    parents = found.select(F.col("category_id").alias("cur"), F.col("name").alias("pname"),
-                           F.when(F.col("parent_found"), F.col("parent_id")).alias("next"))
-    rounds = 0
-    while rounds < limit:
-        if state.filter(F.col("cur").isNotNull()).limit(1).count() == 0:
-            break
-        step = state.join(parents, "cur", "left")
-        live = F.col("cur").isNotNull()
-        loop = live & F.array_contains("seen", F.col("cur"))
-        grow = live & ~loop
-        state = checkpointed(step.select(
-            "category_id",
-            F.when(grow, F.col("next")).alias("cur"),
-            F.when(grow, F.concat(F.array("pname"), F.col("names"))).otherwise(F.col("names")).alias("names"),
-            F.when(grow, F.array_append("seen", F.col("cur"))).otherwise(F.col("seen")).alias("seen"),
-            F.when(grow, F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"),
-            (F.col("cyc") | loop).alias("cyc"),
-        ))
-        rounds += 1
-    bad = F.col("cyc") | F.col("cur").isNotNull()
-    out = state.select(
-        "category_id",
-        F.when(~bad, F.col("depth")).cast("int").alias("depth"),
-        F.when(~bad, F.array_join("names", " > ")).alias("path"),
-        bad.alias("in_cycle"),
-    )
+    paths = root_paths(found.select(F.col("category_id").alias("node"), F.col("pid").alias("up"), "name"))
+    good = ~F.col("in_cycle")
     return (
-        found.select("category_id", "parent_id", "parent_found")
-        .join(out, "category_id")
+        found.select("category_id", "parent_id", F.col("pid").isNotNull().alias("parent_found"))
+        .join(paths.withColumnRenamed("node", "category_id"), "category_id")
         .join(children, "category_id", "left")
         .select("category_id", "parent_id", "parent_found", F.coalesce("children", F.lit(0)).cast("bigint").alias("children"),
-                "depth", "path", "in_cycle")
+                F.when(good, F.size("names")).alias("depth"), F.when(good, F.array_join("names", " > ")).alias("path"), "in_cycle")
     )
 
 
