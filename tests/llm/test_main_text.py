@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from vitrine.llm.main_text import extract_text, main_text
@@ -52,6 +54,13 @@ def test_articles(name):
     assert main_text(html) == want
 
 
+def test_badly_closed_pages_take_time_in_proportion():
+    html = f"<div class=related-work><b>{LONG}</i></section>" * 20000
+    begun = time.process_time()
+    assert main_text(html) == " ".join([LONG] * 20000)
+    assert time.process_time() - begun < 60
+
+
 def test_every_row_has_a_result(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain words"), (4, "u", "<nav>x</nav>"), (4, "u", "<nav>x</nav>")]
     rows.append((5, "u", "<article>" + f"<p>{LONG}</p>" * 20000 + "</article>"))

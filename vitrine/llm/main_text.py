@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,19 +67,36 @@ REGION_SHARE = 0.9
 SMOOTHING = (1.0, math.exp(-0.5), math.exp(-2.0))
 
 
+class _Open(NamedTuple):
+    """An open element, with what its open ancestors and itself amount to."""
+
+    tag: str = ""
+    #: The innermost container, and the innermost element whose name leaves open whether it is article text.
+    container: int = 0
+    doubt: int = 0
+    in_article: bool = False
+    in_heading: bool = False
+    in_title: bool = False
+
+
 class _Lines(HTMLParser):
-    """Lines of a page as (text, tags since the last line, enclosing containers, whether it is a main heading, linked characters)."""
+    """Lines of a page as (text, tags since the last line, innermost container, whether it is a main heading, linked characters).
+
+    Elements are numbered in page order, and lines name only the innermost one;
+    ``containers`` and ``doubts`` lead from there to the outer ones.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int]] = [("", 0)]
+        self.open = [_Open()]
+        self.opened: Counter[str] = Counter()
         self.skipping = 0
         self.elements = 0
-        self.lines: list[tuple[str, int, list[int], bool, int]] = []
+        self.lines: list[tuple[str, int, int, bool, int]] = []
+        self.containers: dict[int, int] = {}
         self.articles: set[int] = set()
-        # Unlinked less linked characters of elements whose names leave open whether they are article text.
-        self.doubtful: dict[int, int] = {}
-        self.doubts: list[list[int]] = []
+        self.doubts: dict[int, int] = {}
+        self.doubted: list[int] = []
         self.text: list[str] = []
         self.tags = 0
         self.linking = 0
@@ -86,11 +105,9 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            around = [i for t, i in self.open if not i or t in CONTAINERS]
-            self.lines.append((text, self.tags, around, any(t == "h1" for t, _ in self.open), self.linked))
-            self.doubts.append([i for _, i in self.open if i in self.doubtful] if self.doubtful else [])
-            for element in self.doubts[-1]:
-                self.doubtful[element] += len(text) - 2 * self.linked
+            inner = self.open[-1]
+            self.lines.append((text, self.tags, inner.container, inner.in_title, self.linked))
+            self.doubted.append(inner.doubt)
             self.tags = 0
         self.text.clear()
         self.linked = 0
@@ -101,10 +118,25 @@ class _Lines(HTMLParser):
             self.end_line()
         if tag in VOID:
             return
-        if tag == "p" and self.open[-1][0] == "p" or tag == "li" and self.open[-1][0] == "li":
+        if tag == self.open[-1].tag and tag in ("p", "li"):
             self._close(len(self.open) - 1)
         self.elements += 1
-        self.open.append((tag, self.elements))
+        outer = self.open[-1]
+        container = outer.container
+        if tag in CONTAINERS:
+            container = self.elements
+            self.containers[container] = outer.container
+        self.opened[tag] += 1
+        self.open.append(
+            _Open(
+                tag,
+                container,
+                outer.doubt,
+                outer.in_article or tag in ("article", "main"),
+                outer.in_heading or tag in HEADINGS,
+                outer.in_title or tag == "h1",
+            )
+        )
         if tag in ("article", "main"):
             self.articles.add(self.elements)
         if tag == "a" and not self.linking:
@@ -117,7 +149,7 @@ class _Lines(HTMLParser):
     def _is_apart(self, tag, attrs) -> bool:
         if tag in SKIPPED:
             return True
-        inside = any(t in ("article", "main") for t, _ in self.open[:-1])
+        inside = self.open[-2].in_article
         if tag == "header" and not inside:
             return True
         found = {k: v or "" for k, v in attrs}
@@ -127,7 +159,7 @@ class _Lines(HTMLParser):
             return False
         apart = SKIPPED_NAMES - TITLE_NAMES if inside or tag in ("article", "main") else SKIPPED_NAMES
         names = found.get("class", "").split()
-        if not any(t in HEADINGS for t, _ in self.open):
+        if not self.open[-1].in_heading:
             names += found.get("id", "").split()
         for name in names:
             words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
@@ -135,22 +167,24 @@ class _Lines(HTMLParser):
                 continue
             if all(w in SKIPPED_NAMES or w in PLACING for w in words):
                 return True
-            if tag not in INLINE:
-                self.doubtful[self.elements] = 0
+            if tag not in INLINE and self.elements not in self.doubts:
+                self.doubts[self.elements] = self.open[-1].doubt
+                self.open[-1] = self.open[-1]._replace(doubt=self.elements)
         return False
 
     def handle_endtag(self, tag):
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
+        for at in range(len(self.open) - 1, 0, -1) if self.opened[tag] else ():
+            if self.open[at].tag == tag:
                 self._close(at)
                 break
-            if tag in INLINE and self.open[at][0] not in INLINE:
+            if tag in INLINE and self.open[at].tag not in INLINE:
                 break
 
     def _close(self, at: int) -> None:
+        self.opened.subtract(element.tag for element in self.open[at:])
         del self.open[at:]
         if self.skipping > at:
             self.skipping = 0
@@ -192,29 +226,48 @@ def _threshold(values: list[float]) -> float:
     return at
 
 
+def _totals(amounts, outer: dict[int, int]) -> Counter[int]:
+    """Sums of the ``(element, amount)`` pairs in every element, inner elements included."""
+    sums: Counter[int] = Counter()
+    for element, amount in amounts:
+        sums[element] += amount
+    for element in reversed(outer):  # inner elements come after outer ones
+        sums[outer[element]] += sums[element]
+    return sums
+
+
 def main_text(html: str | None) -> str:
     """The article of a page; white space is one space within a block and between blocks."""
     page = _Lines()
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = [line for line, doubts in zip(page.lines, page.doubts) if all(page.doubtful[e] >= 0 for e in doubts)]
+    unlinked_less_linked = _totals(
+        ((doubt, len(line[0]) - 2 * line[4]) for line, doubt in zip(page.lines, page.doubted)), page.doubts
+    )
+    left_out = {0: False}
+    for element, outer in page.doubts.items():
+        left_out[element] = left_out[outer] or unlinked_less_linked[element] < 0
+    lines = [line for line, doubt in zip(page.lines, page.doubted) if not left_out[doubt]]
     if not lines:
         return ""
     density = _smoothed([len(text) / max(1, tags) for text, tags, *_ in lines])
     least = _threshold(density)
-    held: dict[int, int] = {}
-    for (text, _, around, *_), d in zip(lines, density):
-        for element in around if d >= least else ():
-            held[element] = held.get(element, 0) + len(text)
-    # Elements are numbered in page order, so the last that holds enough is the innermost.
+    held = _totals(((line[2], len(line[0])) for line, d in zip(lines, density) if d >= least), page.containers)
+    # The last element that holds enough is the innermost.
     region = max(e for e, chars in held.items() if chars >= REGION_SHARE * held[0])
-    around = next(line[2] for line in lines if region in line[2])
-    region = next((e for e in reversed(around[: around.index(region) + 1]) if e in page.articles), region)
-    begins = next(i for i, line in enumerate(lines) if region in line[2])
+    path = [region]
+    while path[-1]:
+        path.append(page.containers[path[-1]])
+    region = next((e for e in path if e in page.articles), region)
     # The blocks beside the region are the outermost elements that do not hold it.
-    holders = set(around[: around.index(region)])
-    blocks = [next((e for e in line[2] if e not in holders), None) for line in lines]
+    holders = set(path[path.index(region) + 1 :])
+    block_of: dict[int, int | None] = {0: None if region else 0}
+    for element, outer in page.containers.items():
+        above = block_of[outer]
+        block_of[element] = above if above is not None else None if element in holders else element
+    blocks = [block_of[line[2]] for line in lines]
+    begins = blocks.index(region)
     unlinked: dict[int | None, int] = {None: 0}
     for (text, *_, linked), block in zip(lines, blocks):
         if block is not None:
