@@ -63,3 +63,17 @@ def test_without_labels_or_documents(spark):
     model = toxicity.fit(docs, labels)
     assert [r.predicted for r in toxicity.toxicity(docs, model).collect()] == [0]
     assert toxicity.toxicity(docs.limit(0), model).count() == 0
+
+
+@pytest.mark.parametrize("before", ["", "b" * 90, "ab cd " * 13 + "e"])
+def test_words_are_scored_whole_wherever_a_long_text_is_cut(monkeypatch, before):
+    rng = np.random.default_rng(4)
+    model = toxicity.Model(rng.normal(size=1 << toxicity.BUCKET_BITS))
+    texts = ["ab", before + "".join(rng.choice(list("abcdef"), 400)) + "\nlast ones", "", "cd " * 100]
+    whole, shares = model.strengths(texts), [toxicity.gram_shares(t) for t in texts]
+    for size in (7, 64, 91):
+        monkeypatch.setattr(toxicity, "PART_CHARS", size)
+        assert np.allclose(model.strengths(texts), whole, atol=1e-12)
+        for text, (buckets, share) in zip(texts, shares):
+            again = toxicity.gram_shares(text)
+            assert np.array_equal(again[0], buckets) and np.array_equal(again[1], share)

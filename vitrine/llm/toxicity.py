@@ -32,44 +32,35 @@ SCALE = 30.0
 RIDGE = 0.1
 
 
-def _parts(text: str):
-    """``text`` in pieces of bounded length, cut at spaces where there are any."""
-    at = 0
-    while len(text) - at > PART_CHARS:
-        cut = text.rfind(" ", at + 1, at + PART_CHARS)
-        cut = cut if cut > 0 else at + PART_CHARS
-        yield text[at:cut]
-        at = cut
-    yield text[at:]
-
-
-def _grams(parts: list[str]):
-    """For each n-gram size: the bucket at every character of the joined ``parts``, and whether an n-gram starts there.
-
-    Also returns where each part starts and the border before each word.  An
-    n-gram may have a border as its first or last character, not inside.
+def _stretches(text: str):
+    """The n-grams that start in each ``PART_CHARS`` characters of ``text``, which is lower-case with a border at both ends.
+
+    Gives, for each n-gram size, the bucket at every character and whether an
+    n-gram starts there, and then whether a word does, at the border before it.
+    An n-gram may have a border as its first or last character, not inside.
     """
     import numpy as np
 
-    padded = [f" {p.lower()} " for p in parts]
-    starts = np.cumsum([0, *map(len, padded[:-1])])
-    codes = np.frombuffer("".join(padded).encode("utf-32-le", "replace"), np.uint32)
     letter = np.array([chr(i).isalnum() or i == 255 for i in range(256)])
-    border = ~letter[np.minimum(codes, 255)]
-    codes = np.where(border, 32, codes).astype(np.uint64)
-    count = np.concatenate([[0], np.cumsum(border)])
     step, spread = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
-    found, hashed = [], codes.copy()
-    for size in range(2, max(SIZES) + 1):
-        n = len(codes) - size + 1
-        if n <= 0:
-            break
-        hashed = hashed[:n] * step + codes[size - 1 :]
-        if size in SIZES:
-            inside = count[size - 1 : size - 1 + n] == count[1 : n + 1]
-            found.append(((hashed * spread) >> np.uint64(64 - BUCKET_BITS), inside))
-    words = np.flatnonzero(border[:-1] & ~border[1:])
-    return found, starts, words
+    for at in range(0, len(text), PART_CHARS):
+        # The last n-grams reach into the next stretch.
+        part = text[at : at + PART_CHARS + max(SIZES) - 1]
+        codes = np.frombuffer(part.encode("utf-32-le", "replace"), np.uint32)
+        border = ~letter[np.minimum(codes, 255)]
+        codes = np.where(border, 32, codes).astype(np.uint64)
+        count = np.concatenate([[0], np.cumsum(border)])
+        found, hashed = [], codes.copy()
+        for size in range(2, max(SIZES) + 1):
+            n = len(codes) - size + 1
+            if n <= 0:
+                break
+            hashed = hashed[:n] * step + codes[size - 1 :]
+            if size in SIZES:
+                inside = count[size - 1 : size - 1 + n] == count[1 : n + 1]
+                buckets = (hashed * spread) >> np.uint64(64 - BUCKET_BITS)
+                found.append((buckets[:PART_CHARS], inside[:PART_CHARS]))
+        yield found, np.append(border[:-1] & ~border[1:], False)[:PART_CHARS]
 
 
 def gram_shares(text: str):
@@ -77,8 +68,8 @@ def gram_shares(text: str):
     import numpy as np
 
     counts = np.zeros(1 << BUCKET_BITS, np.int64)
-    for part in _parts(text):
-        for buckets, valid in _grams([part])[0]:
+    for found, _ in _stretches(f" {text.lower()} "):
+        for buckets, valid in found:
             counts += np.bincount(buckets[valid].astype(np.int64), minlength=len(counts))
     at = np.flatnonzero(counts)
     return at.astype(np.int32), (counts[at] / max(1, counts.sum())).astype(np.float32)
@@ -97,32 +88,41 @@ class Model:
         import numpy as np
 
         strongest = np.zeros(len(texts))
-        parts, owners, size = [], [], 0
+        first, size = 0, 0
         for i, text in enumerate(texts):
-            for part in _parts(text):
-                if parts and size + len(part) > PART_CHARS:
-                    self._raise(strongest, parts, owners)
-                    parts, owners, size = [], [], 0
-                parts.append(part)
-                owners.append(i)
-                size += len(part)
-        if parts:
-            self._raise(strongest, parts, owners)
+            if size and size + len(text) > PART_CHARS:
+                strongest[first:i] = self._strongest(texts[first:i])
+                first, size = i, 0
+            size += len(text)
+        if texts:
+            strongest[first:] = self._strongest(texts[first:])
         return strongest
 
-    def _raise(self, strongest, parts, owners) -> None:
+    def _strongest(self, texts: list[str]):
         import numpy as np
 
-        found, starts, words = _grams(parts)
-        if not len(words):
-            return
-        pulls = np.zeros(len(found[0][0]) + SIZES[0])
-        grams = np.zeros(len(pulls))
-        for buckets, valid in found:
-            pulls[: len(buckets)] += np.where(valid, self.pull[buckets], 0)
-            grams[: len(buckets)] += valid
-        each = np.add.reduceat(pulls, words) / np.maximum(np.add.reduceat(grams, words), 1)
-        np.maximum.at(strongest, np.asarray(owners)[np.searchsorted(starts, words, "right") - 1], each)
+        padded = [f" {t.lower()} " for t in texts]
+        ends = np.cumsum([len(t) for t in padded])
+        strongest = np.zeros(len(texts))
+        # The word that the last stretch ended in: whose it is, its pulls and its n-grams so far.
+        open_word = np.zeros(3)
+        at = 0
+        for found, begins in _stretches("".join(padded)):
+            pulls, grams = np.zeros(len(begins)), np.zeros(len(begins))
+            for buckets, valid in found:
+                pulls[: len(buckets)] += np.where(valid, self.pull[buckets], 0)
+                grams[: len(buckets)] += valid
+            word = np.cumsum(begins)
+            pulls, grams = np.bincount(word, pulls), np.bincount(word, grams)
+            pulls[0] += open_word[1]
+            grams[0] += open_word[2]
+            owners = np.append(int(open_word[0]), np.searchsorted(ends, at + np.flatnonzero(begins), "right"))
+            np.maximum.at(strongest, owners[:-1], pulls[:-1] / np.maximum(grams[:-1], 1))
+            open_word = np.array([owners[-1], pulls[-1], grams[-1]])
+            at += len(begins)
+        last = int(open_word[0])
+        strongest[last] = max(strongest[last], open_word[1] / max(open_word[2], 1))
+        return strongest
 
     def scores(self, texts: list[str]):
         """Score between 0 and 1 of each text."""
