@@ -39,9 +39,10 @@ def test_finds_what_comparing_all_pairs_finds(spark):
     assert len(want) > 100 and set(got) == want and len(got) == len(want)
     kept = {r.doc_id for r in decontamination.drop_contaminated(made, bench).collect()}
     assert kept == {d for d, _ in docs} - {d for d, *_ in want}
-    blocks = decontamination.contained_items(bench, block_bytes=1000)
-    found = made.select("doc_id", blocks("text").alias("hits")).collect()
-    assert {(r.doc_id, h.item_id) for r in found for h in r.hits} == {w[:2] for w in want}
+    # A benchmark that is searched in several blocks gives the same.
+    found = decontamination.contaminated(made, bench, block_bytes=6000).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted(w[:2] for w in want)
+    assert {r.doc_id for r in decontamination.drop_contaminated(made, bench, block_bytes=6000).collect()} == kept
 
 
 def test_finds_every_short_item_in_long_documents():

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
-from vitrine.llm.common import table
+from vitrine.llm.common import checkpointed, table
 
 SHINGLE_WORDS = 5
 LEAST_CONTAINED = 0.8
@@ -175,8 +175,11 @@ class Searcher:
         return results
 
 
-def contained_items(benchmark: DataFrame, least: float = LEAST_CONTAINED, block_bytes: int = BLOCK_BYTES):
-    """A function from a text column to an array of ``item_id, shingles, found`` of the items it contains.
+def item_searches(benchmark: DataFrame, least: float = LEAST_CONTAINED, block_bytes: int = BLOCK_BYTES):
+    """For each block of the benchmark: a function from a text column to its items in the text, and whether it is the last.
+
+    The function gives an array of ``item_id, shingles, found``.  Blocks are made one by one, so that the
+    driver holds one if the caller is done with a block before it asks for the next.
 
     An item is contained when at least ``least`` of its distinct five-word
     shingles occur anywhere in the text, case and punctuation aside.  An item of
@@ -190,7 +193,6 @@ def contained_items(benchmark: DataFrame, least: float = LEAST_CONTAINED, block_
     kind = pa.list_(pa.struct(list(zip(NAMES, (to_arrow_type(id_type), pa.int32(), pa.int32())))))
 
     def search(block: int):
-        # One block of the benchmark at a time passes through the driver.
         mine = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
 
         @F.arrow_udf(from_arrow_type(kind))
@@ -202,18 +204,24 @@ def contained_items(benchmark: DataFrame, least: float = LEAST_CONTAINED, block_
 
         return find
 
-    searches = [search(b) for b in range(blocks)]
-    return lambda text: searches[0](text) if blocks == 1 else F.concat(*[s(text) for s in searches])
+    return ((search(b), b + 1 == blocks) for b in range(blocks))
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_CONTAINED) -> DataFrame:
+def contaminated(
+    docs: DataFrame, benchmark: DataFrame, least: float = LEAST_CONTAINED, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """``doc_id, item_id, item_shingles, found_shingles, containment`` for each item that a row of ``docs`` contains.
 
     Clean documents give no row.  Other columns are ignored.
     """
-    find = contained_items(benchmark, least)
+    found = None
+    for find, last in item_searches(benchmark, least, block_bytes):
+        hits = docs.select("doc_id", F.explode(find("text")).alias("hit"))
+        if not (last and found is None):
+            hits = checkpointed(hits)
+        found = hits if found is None else found.union(hits)
     hit = F.col("hit")
-    return docs.select("doc_id", F.explode(find("text")).alias("hit")).select(
+    return found.select(
         "doc_id",
         hit.item_id.alias("item_id"),
         hit.shingles.alias("item_shingles"),
@@ -227,6 +235,10 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with all columns, less the documents that contain a benchmark item."""
-    return docs.where(F.size(contained_items(benchmark)("text")) == 0)
+    for find, last in item_searches(benchmark, block_bytes=block_bytes):
+        docs = docs.where(F.size(find("text")) == 0)
+        if not last:
+            docs = checkpointed(docs)
+    return docs
