@@ -169,16 +169,6 @@ def test_featured_products_keep_duplicates(spark, root):
         (1, "Featured Product", "https://shop.example/tivi/item-1"), (2, "X", "https://shop.example/tivi/item-1")]
 
 
-def test_html_folder_source(spark, tmp_path):
-    site = tmp_path / "site" / "tivi"
-    site.mkdir(parents=True)
-    (site / "item-1.html").write_text(P1, encoding="utf-8")
-    (site / "notes.txt").write_text("not a page", encoding="utf-8")
-    rows = E.read_html_tree(spark, str(tmp_path / "site")).collect()
-    assert [(r.url, r.html) for r in rows] == [("tivi/item-1.html", P1)]
-    assert rows[0].page_id is not None and rows[0].fetched_at is not None
-
-
 def test_nodes_of_links_and_metadata(spark, table_dir):
     html = (
         "<title>Tivi</title><meta name=description content=All><link rel=canonical href=/tivi>"

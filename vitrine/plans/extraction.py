@@ -248,13 +248,18 @@ def link_labels(spark: SparkSession, root: str) -> DataFrame:
     ))))
 
 
+def with_category_links(parsed: DataFrame) -> DataFrame:
+    """``parsed`` with the deduplicated, labelled category links of each page in the array ``cands``."""
+    df = parsed.withColumn("cands", LK.category_link_rows())
+    df = LK.keep_first_per_key(df, "cands", lambda c: c["url"])
+    df = df.withColumn("cands", F.filter("cands", lambda c: F.length(c["name"]) > 2))
+    return LK.keep_first_per_key(df, "cands", lambda c: c["name"])
+
+
 def home_category_links(parsed: DataFrame) -> DataFrame:
     """Category links of parsed home pages: ``page_id, position, name, url, selector_used``."""
     df = parsed.filter(LK.is_home_url(F.col("url"))).select("page_id", "host", "fetched_at", "url", "base", "nodes")
-    df = df.withColumn("cands", LK.category_link_rows())
-    df = LK.keep_first_per_key(df, "cands", lambda c: c["url"])
-    df = df.withColumn("cands", F.filter("cands", lambda c: F.length(c["name"]) > 2))
-    df = LK.keep_first_per_key(df, "cands", lambda c: c["name"])
+    df = with_category_links(df)
     return df.select(
         "page_id", "host", "fetched_at", F.col("url").alias("page_url"),
         F.posexplode("cands").alias("pos", "c"),
@@ -393,24 +398,3 @@ def read_pages(spark: SparkSession, root: str, quarantine: str | None = None) ->
     path = quarantine or os.path.join(checkpoint_dir(spark), f"quarantine-{uuid.uuid4().hex}")
     rows.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(path)
     return rows.filter(F.col("reason").isNull()).select("page_id", "url", "host", "fetched_at", "html_chars")
-
-
-def read_html_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored pages from a folder tree of UTF-8 ``.html`` files.
-
-    ``url`` is the file's path below ``folder`` and ``page_id`` a stable hash
-    of it; ``fetched_at`` is the file's modification time.
-    """
-    df = (
-        spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.html").text(folder)
-        .select(F.col("value").alias("html"), F.col("_metadata.file_path").alias("path"),
-                F.col("_metadata.file_modification_time").alias("mtime"))
-    )
-    tail = folder.rstrip("/").split("/")[-1] + "/"
-    url = F.substring_index("path", tail, -1)
-    return df.select(
-        F.xxhash64("path").alias("page_id"), url.alias("url"), F.lit("local").alias("host"),
-        F.col("mtime").cast("timestamp_ntz").alias("fetched_at"), F.lit(200).alias("status_code"),
-        F.lit("text/html").alias("content_type"), "html",
-    )
