@@ -1,5 +1,7 @@
 import os
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from tokenizers import Tokenizer
 
 from vitrine.llm import packing, token_archive
 from vitrine.llm.token_archive import Frequencies
+from vitrine.plans.sizing import checkpoint_dir, checkpointed
 
 
 def frequencies(ids):
@@ -78,6 +81,27 @@ def test_archive_holds_every_document_in_order(spark, tmp_path, monkeypatch):
     assert len([f for f in os.listdir(f"{to}/blocks") if f.startswith("part-")]) > 1
 
 
+def test_ids_are_stored_once_on_the_way(spark, tmp_path):
+    docs = spark.range(300).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 500), i -> hash(id, i)), ' ') AS text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    scratch = Path(urlparse(checkpoint_dir(spark)).path)
+    stored = lambda: sum(f.stat().st_size for f in scratch.rglob("part-*"))
+    tokens = token_archive.document_tokens(docs, packing.read_tokenizer(), id_bytes=2)
+    sizes = [stored()]
+    checkpointed(tokens)
+    sizes.append(stored())
+    token_archive.write_archive(token_archive.document_tokens(docs, packing.read_tokenizer(), id_bytes=2), str(tmp_path / "archive"), 2)
+    sizes.append(stored())
+    assert sizes[2] - sizes[1] < 1.5 * (sizes[1] - sizes[0])
+
+
+def test_rows_of_one_id_lie_in_several_parts(spark):
+    rows = spark.range(0, 4000, 1, 4).selectExpr("IF(id < 3000, NULL, id) AS doc_id", "id AS row")
+    later = token_archive.later_parts(rows)
+    assert len(later) == 3 and later == sorted(later)
+    assert sum(not has_id for has_id, *_ in later) >= 2
+
+
 def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     docs.write.parquet(str(tmp_path / "documents.parquet"))

@@ -30,13 +30,14 @@ from __future__ import annotations
 import struct
 import uuid
 import zlib
+from bisect import bisect_right
 from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.common import checkpointed, table
+from vitrine.llm.common import checkpointed, settled, table
 from vitrine.llm.packing import DOCS_AT_ONCE, END_OF_DOCUMENT, WordIds, read_tokenizer
 from vitrine.plans.sizing import checkpoint_dir
 
@@ -165,11 +166,28 @@ def read_blocks(data: bytes, table: Frequencies, part: slice = slice(None)):
         at += HEAD_BYTES + size + 1
 
 
+def place(doc_id: int | None, row: int) -> tuple[bool, int, int]:
+    """Sorts as Spark sorts ``doc_id, row``: nulls first."""
+    return doc_id is not None, doc_id or 0, row
+
+
+def later_parts(rows: DataFrame) -> list[tuple[bool, int, int]]:
+    """Where to cut ``rows`` (``doc_id, row``) into about as many even parts as they are read in: the first place of every part but one."""
+    parts = rows.repartitionByRange(max(rows.rdd.getNumPartitions(), 1), "doc_id", "row").withColumn("part", F.spark_partition_id())
+    firsts = parts.groupBy("part").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.*")
+    return sorted(place(*first) for first in firsts.collect())[1:]
+
+
 def document_tokens(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF_DOCUMENT, id_bytes: int = 4) -> DataFrame:
     """``doc_id, ids`` in ascending order of doc_id, nulls first; ``ids`` are little-endian unsigned integers of ``id_bytes``.
 
-    Documents are tokenized where they lie, and only then put in order.
+    Documents are tokenized where they lie, and only then put in order.  The
+    parts of that order are chosen from the document ids beforehand: Spark's own
+    choice would tokenize everything once more, or need all ids stored for it.
     """
+    # The row's own number parts rows that share an id, so that they need not lie in one task.
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.monotonically_increasing_id().alias("row"), "text")
+    later = later_parts(rows.select("doc_id", "row"))
 
     def tokenize(batches):
         import pyarrow as pa
@@ -177,15 +195,15 @@ def document_tokens(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF_D
         words, end = WordIds(tokenizer_json), end_id.to_bytes(4, "little")
         for batch in batches:
             for at in range(0, batch.num_rows, DOCS_AT_ONCE):
-                part = batch.slice(at, DOCS_AT_ONCE)
-                ids = [np.frombuffer(words.of(text or "") + end, "<u4") for text in part.column(2).to_pylist()]
+                some = batch.slice(at, DOCS_AT_ONCE)
+                ids = [np.frombuffer(words.of(text or "") + end, "<u4") for text in some.column(2).to_pylist()]
                 packed = pa.array([x.astype(f"<u{id_bytes}").tobytes() for x in ids], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), packed], ["doc_id", "row", "ids"])
+                places = map(place, some.column(0).to_pylist(), some.column(1).to_pylist())
+                parts = pa.array([bisect_right(later, p) for p in places], pa.int32())
+                yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), packed, parts], ["doc_id", "row", "ids", "part"])
 
-    # The row's own number parts rows that share an id, so that they need not lie in one task.
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.monotonically_increasing_id().alias("row"), "text")
-    tokens = checkpointed(rows.mapInArrow(tokenize, "doc_id bigint, row bigint, ids binary"))
-    return tokens.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row").select("doc_id", "ids")
+    tokens = rows.mapInArrow(tokenize, "doc_id bigint, row bigint, ids binary, part int")
+    return tokens.repartitionById(len(later) + 1, "part").sortWithinPartitions("doc_id", "row").select("doc_id", "ids")
 
 
 def write_archive(tokens: DataFrame, folder: str, id_bytes: int = 4) -> None:
@@ -210,7 +228,8 @@ def write_archive(tokens: DataFrame, folder: str, id_bytes: int = 4) -> None:
         columns = [pa.array(np.full(len(found), part, np.int32)), pa.array(found), pa.array(total[found])]
         yield pa.RecordBatch.from_arrays(columns, ["part", "token", "n"])
 
-    counted = checkpointed(tokens.mapInArrow(count, "part int, token bigint, n bigint"))
+    # From here on only the stored ids are read, not the shuffle that ordered them.
+    counted = settled(tokens.mapInArrow(count, "part int, token bigint, n bigint"))
     sizes = dict(counted.groupBy("part").agg(F.sum("n")).collect())
     starts = dict(zip(sorted(sizes), accumulate([sizes[p] for p in sorted(sizes)], initial=0)))
     by_token = dict(counted.groupBy("token").agg(F.sum("n")).collect())
